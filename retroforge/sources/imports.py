@@ -128,3 +128,47 @@ FROM (SELECT DISTINCT ON (rxn_id) * FROM raw_reactions
       WHERE mapped_rxn IS NOT NULL
         AND (confidence IS NULL OR isnan(confidence) OR confidence >= 0.1))
 """
+
+
+def reaction_rows(spark: SparkSession, data_dir: str, cutoff: float = 0.1) -> DataFrame:
+    """Imported reactions with the raw columns later steps need.
+
+    ``id, source, date, year, rsmi, classification, document_id, loaded_at``:
+    one row per accepted record id, source and class cleaned as on import.
+    """
+    rows = imported_reactions(spark, data_dir, cutoff)
+    return rows.select(
+        F.col("rxn_id").alias("id"),
+        S.clean_source("source").alias("source"),
+        S.year_date("year").alias("date"),
+        F.col("year"),
+        F.col("mapped_rxn").alias("rsmi"),
+        S.clean_class("classification").alias("classification"),
+        F.col("document_id"),
+        F.col("loaded_at"),
+    )
+
+
+# DuckDB: accepted raw rows, one per record id, with the reaction hash.  Used
+# by the reference SQL of many queries as a common table expression.
+ACCEPTED_ROWS_SQL = """
+accepted AS (
+  SELECT DISTINCT ON (rxn_id) * FROM raw_reactions
+  WHERE mapped_rxn IS NOT NULL
+    AND (confidence IS NULL OR isnan(confidence) OR confidence >= 0.1)
+),
+rx AS (
+  SELECT rxn_id AS id, lower(trim(source)) AS source, year, document_id, loaded_at,
+         mapped_rxn AS rsmi,
+         CASE WHEN classification IS NULL OR trim(classification) = '' THEN '0.0 Unrecognized'
+              ELSE trim(classification) END AS classification,
+         array_to_string(list_sort(list_transform(
+             list_filter(string_split(split_part(mapped_rxn, '>', 1), '.'), lambda x: x <> ''),
+             lambda x: regexp_replace(x, ':[0-9]+\\]', ']', 'g'))), '.')
+         || '>>' ||
+         array_to_string(list_sort(list_transform(
+             list_filter(string_split(regexp_extract(mapped_rxn, '[^>]*$'), '.'), lambda x: x <> ''),
+             lambda x: regexp_replace(x, ':[0-9]+\\]', ']', 'g'))), '.') AS reaction_hash
+  FROM accepted
+)
+"""
