@@ -26,22 +26,29 @@ def seeded_hash(seed: int, *cols) -> Column:
 
 
 def group_rank(df: DataFrame, keys: list[str], order: Column, tiebreak: str, buckets: int = 64,
-               rank_col: str = "rank", size_col: str = "group_size") -> DataFrame:
+               rank_col: str = "rank", size_col: str = "group_size", bucket: Column | None = None) -> DataFrame:
     """Add a 0-based rank of each row within its ``keys`` group and the group size.
 
     Rows are ordered by ``(bucket, order)`` where ``bucket = pmod(order, buckets)``;
     ``order`` should be a seeded hash of the row key; ``tiebreak`` (a unique
     row key) orders rows whose hashes collide.  With
     ``keys`` empty the rank is global.
+
+    ``bucket`` replaces the hash bucket with an order-preserving one (such as a
+    prefix of ``order``); the rank is then exactly the position by ``order``.
     """
-    work = df.withColumn("_ord", order).withColumn("_bucket", F.pmod(F.col("_ord"), F.lit(buckets)).cast("int"))
+    work = df.withColumn("_ord", order)
+    if bucket is None:
+        work = work.withColumn("_bucket", F.pmod(F.col("_ord"), F.lit(buckets)).cast("int"))
+    else:
+        work = work.withColumn("_bucket", bucket)
     group_cols = list(keys) + ["_bucket"]
     counts = work.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
     if keys:
         w = Window.partitionBy(*keys).orderBy("_bucket")
         wall = Window.partitionBy(*keys)
     else:
-        # The count table has at most ``buckets`` rows here, so one partition is fine.
+        # The count table has one row per bucket here, so one partition is fine.
         w = Window.orderBy("_bucket")
         wall = Window.partitionBy()
     offsets = counts.select(
@@ -53,3 +60,15 @@ def group_rank(df: DataFrame, keys: list[str], order: Column, tiebreak: str, buc
     out = ranked.join(offsets, on=group_cols, how="inner")
     return (out.withColumn(rank_col, (F.col("_offset") + F.col("_rn")).cast("long"))
             .drop("_ord", "_bucket", "_rn", "_offset"))
+
+
+def sorted_codes(values: DataFrame, col: str, code_col: str = "code", prefix: int = 3) -> DataFrame:
+    """Dense 0-based codes of the distinct values of ``col`` in byte order.
+
+    Values are ranked inside buckets named by their first ``prefix``
+    characters, which keep byte order, so no single task sorts all values.
+    """
+    distinct = values.select(col).filter(F.col(col).isNotNull()).distinct()
+    ranked = group_rank(distinct, [], F.col(col), col, rank_col=code_col, size_col="_n_codes",
+                        bucket=F.substring(F.col(col), 1, prefix))
+    return ranked.select(col, F.col(code_col).cast("int").alias(code_col))
