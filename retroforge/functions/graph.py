@@ -3,7 +3,8 @@
 A molecule text is tokenized with one regular expression and then folded with
 ``aggregate`` into a struct that behaves like a small stack machine: ``(``
 pushes the current atom, ``)`` pops it, ring-closure labels pair up through a
-list of open labels, and every atom bonds to the current atom.  The result is
+list of open labels, and every atom bonds to the current atom.  The large
+expressions live in ``functions.sqlfuncs`` as session SQL functions.  The result is
 per-molecule arrays of atoms and bonds, computed inside the executor JVM with
 no Python workers and no shuffle.  Connectivity is taken as written; no
 chemical perception (valence, aromaticity, implicit hydrogens) is attempted.
@@ -19,12 +20,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from retroforge.functions import smiles as S
+from retroforge.functions import sqlfuncs
 
 # One SMILES token: bracket atom, bare organic atom, ring label, branch or bond mark.
 TOKEN_PATTERN = r"(\[[^\]]*\]|Cl|Br|[BCNOPSFIbcnops*]|%[0-9]{2}|[0-9]|[()=#:/\\$~-])"
 
-BOND_SCHEMA = "array<struct<a:int,b:int,sym:string>>"
-OPEN_SCHEMA = "array<struct<lab:string,atom:int,sym:string>>"
 
 # Bond marks and the order they denote; an unmarked bond is aromatic between
 # two aromatic atoms and single otherwise; '/' and '\' are single bonds.
@@ -45,92 +45,15 @@ def let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def _token_kind(t: Column) -> Column:
-    """0 atom, 1 ring label, 2 '(', 3 ')', 4 bond mark."""
-    return (F.when(_is_atom(t), F.lit(0)).when(_is_ring(t), F.lit(1))
-            .when(t == F.lit("("), F.lit(2)).when(t == F.lit(")"), F.lit(3)).otherwise(F.lit(4)))
-
-
-def _is_atom(t: Column) -> Column:
-    return t.rlike(r"^(\[|[A-Za-z*])")
-
-
-def _is_ring(t: Column) -> Column:
-    return t.rlike(r"^(%|[0-9])")
-
-
-def _step(acc: Column, t: Column) -> Column:
-    return let(_token_kind(t), lambda kind: _step_kind(acc, t, kind))
-
-
-def _step_kind(acc: Column, t: Column, kind: Column) -> Column:
-    n, prev, stack = acc["n"], acc["prev"], acc["stack"]
-    sym, opened, bonds, bad = acc["sym"], acc["open"], acc["bonds"], acc["bad"]
-    is_atom, is_ring = kind == 0, kind == 1
-    is_open, is_close = kind == 2, kind == 3
-    depth = F.size(stack)
-    partner = F.try_element_at(F.filter(opened, lambda o: o["lab"] == t), F.lit(1))
-    found = partner.isNotNull()
-    ring_sym = F.when(sym != F.lit(""), sym).otherwise(partner["sym"])
-    chain_bond = F.array(F.struct(prev.alias("a"), n.alias("b"), sym.alias("sym")))
-    ring_bond = F.array(F.struct(F.least(partner["atom"], prev).alias("a"),
-                                 F.greatest(partner["atom"], prev).alias("b"),
-                                 ring_sym.alias("sym")))
-    new_open_entry = F.array(F.struct(t.alias("lab"), prev.alias("atom"), sym.alias("sym")))
-    return F.struct(
-        F.when(is_atom, n + 1).otherwise(n).alias("n"),
-        F.when(is_atom, n)
-         .when(is_close & (depth > 0), F.try_element_at(stack, F.lit(-1)))
-         .otherwise(prev).alias("prev"),
-        F.when(is_open, F.concat(stack, F.array(prev)))
-         .when(is_close & (depth > 0), F.slice(stack, 1, depth - 1))
-         .otherwise(stack).alias("stack"),
-        F.when(is_atom | is_ring, F.lit(""))
-         .when(is_open | is_close, sym)
-         .otherwise(t).alias("sym"),
-        F.when(is_ring & found, F.filter(opened, lambda o: o["lab"] != t))
-         .when(is_ring & (prev >= 0), F.concat(opened, new_open_entry))
-         .otherwise(opened).alias("open"),
-        F.when(is_atom & (prev >= 0), F.concat(bonds, chain_bond))
-         .when(is_ring & found, F.concat(bonds, ring_bond))
-         .otherwise(bonds).alias("bonds"),
-        (bad | (is_close & (depth == 0)) | (is_ring & (prev < 0)) | (is_open & (prev < 0))).alias("bad"),
-    )
-
-
-def _finish(acc: Column) -> Column:
-    malformed = acc["bad"] | (F.size(acc["stack"]) > 0) | (F.size(acc["open"]) > 0)
-    return F.struct(
-        malformed.alias("malformed"),
-        F.when(malformed, F.array().cast(BOND_SCHEMA)).otherwise(acc["bonds"]).alias("bonds"),
-    )
-
-
 def parse_molecule(mol) -> Column:
     """Graph of one molecule text.
 
-    Returns ``struct<atoms: array<string>, aromatic: array<boolean>,
-    maps: array<int>, malformed: boolean, bonds: array<struct<a, b, order>>>``
-    where atom indices are 0-based positions in ``atoms`` and ``a < b``.  An
-    unbalanced parenthesis or an unpaired ring label makes the molecule
-    malformed, and a malformed molecule has no bonds.
+    ``struct<atoms: array<string>, aromatic: array<boolean>, maps: array<int>,
+    malformed: boolean, bonds: array<struct<a, b, order>>>`` with 0-based atom
+    indices and ``a < b``.  An unbalanced parenthesis or an unpaired ring
+    label makes the molecule malformed, and a malformed molecule has no bonds.
     """
-    m = _c(mol)
-    toks = tokens(m)
-    init = F.struct(
-        F.lit(0).alias("n"), F.lit(-1).alias("prev"),
-        F.array().cast("array<int>").alias("stack"), F.lit("").alias("sym"),
-        F.array().cast(OPEN_SCHEMA).alias("open"), F.array().cast(BOND_SCHEMA).alias("bonds"),
-        F.lit(False).alias("bad"))
-    parsed = F.aggregate(toks, init, _step, _finish)
-    atoms = S.atom_tokens(m, with_wildcard=True)
-    aromatic = F.transform(atoms, atom_is_aromatic)
-    maps = F.transform(atoms, atom_map_number)
-    bonds = F.transform(parsed["bonds"], lambda b: F.struct(
-        b["a"].alias("a"), b["b"].alias("b"),
-        bond_order(b["sym"], F.element_at(aromatic, b["a"] + 1), F.element_at(aromatic, b["b"] + 1)).alias("order")))
-    return F.struct(atoms.alias("atoms"), aromatic.alias("aromatic"), maps.alias("maps"),
-                    parsed["malformed"].alias("malformed"), bonds.alias("bonds"))
+    return sqlfuncs.call("parse_molecule", _c(mol))
 
 
 def bond_order(sym: Column, arom_a: Column, arom_b: Column) -> Column:
@@ -181,25 +104,23 @@ def atom_chirality(tok: Column) -> Column:
 
 def molecule_graphs(field) -> Column:
     """Parsed graphs of every molecule of a reaction field, in order."""
-    return F.transform(S.molecules(field), parse_molecule)
+    return parse_molecules(S.molecules(field))
+
+
+def parse_molecules(mols) -> Column:
+    """Parsed graphs of an array of molecule texts."""
+    return sqlfuncs.call("parse_molecules", _c(mols))
 
 
 def keyed_bonds(graph: Column) -> Column:
-    """Bonds of one parsed molecule whose atoms both carry map numbers, keyed by
-    the ordered map-number pair ``lo-hi``, with their bond order."""
-    def one(b):
-        ma = F.element_at(graph["maps"], b["a"] + 1)
-        mb = F.element_at(graph["maps"], b["b"] + 1)
-        key = F.concat_ws("-", F.least(ma, mb).cast("string"), F.greatest(ma, mb).cast("string"))
-        return F.struct(F.when(ma.isNotNull() & mb.isNotNull(), key).alias("key"),
-                        ma.alias("ma"), mb.alias("mb"), b["order"].alias("order"),
-                        b["a"].alias("a"), b["b"].alias("b"))
-    return F.transform(graph["bonds"], one)
+    """Bonds of one parsed molecule with ``key`` = ordered map-number pair
+    ``lo-hi`` (null unless both atoms are mapped), map numbers, order and atoms."""
+    return sqlfuncs.call("keyed_bonds", graph)
 
 
 def side_bonds(graphs: Column) -> Column:
-    """All bonds of a list of molecule graphs, with map-number keys."""
-    return F.flatten(F.transform(graphs, keyed_bonds))
+    """All keyed bonds of a list of molecule graphs."""
+    return sqlfuncs.call("side_bonds", graphs)
 
 
 def side_maps(graphs: Column) -> Column:
@@ -208,27 +129,6 @@ def side_maps(graphs: Column) -> Column:
 
 
 def shortest_path(bonds: Column, src: Column, dst: Column, n_atoms: Column) -> Column:
-    """Edges on the shortest path from ``src`` to ``dst`` when the direct
-    edges between them are removed; null when they are not connected.
-
-    Breadth-first search folded over at most ``n_atoms`` levels; a level stops
-    expanding once the target is reached or the frontier is empty.
-    """
-    def neighbours(v):
-        edges = F.filter(bonds, lambda e: ((e["a"] == v) | (e["b"] == v))
-                         & ~(((e["a"] == src) & (e["b"] == dst)) | ((e["a"] == dst) & (e["b"] == src))))
-        return F.transform(edges, lambda e: F.when(e["a"] == v, e["b"]).otherwise(e["a"]))
-
-    init = F.struct(F.array(src).alias("seen"), F.array(src).alias("frontier"), F.lit(-1).alias("dist"))
-
-    def expand(acc, i, nxt):
-        return F.struct(F.array_union(acc["seen"], nxt).alias("seen"), nxt.alias("frontier"),
-                        F.when(F.array_contains(nxt, dst), i).otherwise(F.lit(-1)).alias("dist"))
-
-    def level(acc, i):
-        done = (acc["dist"] >= 0) | (F.size(acc["frontier"]) == 0)
-        nxt = F.array_except(F.array_distinct(F.flatten(F.transform(acc["frontier"], neighbours))), acc["seen"])
-        return F.when(done, acc).otherwise(let(nxt, lambda x: expand(acc, i, x)))
-
-    steps = F.sequence(F.lit(1), F.greatest(n_atoms, F.lit(1)))
-    return F.aggregate(steps, init, level, lambda acc: F.when(acc["dist"] >= 0, acc["dist"]))
+    """Edges on the shortest path from ``src`` to ``dst`` with the direct
+    edges between them removed; null when they are not connected."""
+    return sqlfuncs.call("shortest_path", bonds, src, dst, n_atoms)

@@ -206,3 +206,8 @@ def ring_count(mol) -> Column:
 
 def total_rings(field) -> Column:
     return F.aggregate(F.transform(molecules(field), ring_count), F.lit(0), lambda a, x: a + x)
+
+
+def substring_before_last(col, sep: str) -> Column:
+    """Text before the last ``sep`` (a single character); empty when absent."""
+    return F.regexp_extract(_c(col), r"(?s)^(.*)" + "\\" + sep + r"[^" + "\\" + sep + r"]*$", 1)

@@ -1,0 +1,185 @@
+"""Graph expressions registered once per session as SQL functions.
+
+The molecule parser and the per-reaction graph metrics are large
+higher-order expressions.  Registered as temporary SQL functions, they are
+parsed once by the JVM and inlined into each plan at analysis time, so a
+query that uses them many times costs one function call each to build.  The
+bodies are native Spark SQL: no Python runs at execution time.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+BOND = "STRUCT<a: INT, b: INT, `order`: STRING>"
+GRAPH = f"STRUCT<atoms: ARRAY<STRING>, aromatic: ARRAY<BOOLEAN>, maps: ARRAY<INT>, malformed: BOOLEAN, bonds: ARRAY<{BOND}>>"
+KEYED = "STRUCT<key: STRING, ma: INT, mb: INT, `order`: STRING, a: INT, b: INT>"
+
+# Bodies are SQL text templates; functions are composed by substituting
+# argument expressions (SQL functions cannot be called on lambda variables).
+
+def parse_body(mol: str) -> str:
+    """A molecule text read as SMILES writes it.  Tokens are folded by a small
+    stack machine: '(' pushes the current atom, ')' pops it, ring labels pair
+    through a list of open labels, every atom bonds to the current atom."""
+    return r"""transform(array(named_struct(
+    'atoms', regexp_extract_all(MOL, '(\\[[^\\]]*\\]|Cl|Br|[BCNOPSFIbcnops*])', 1),
+    'parsed', aggregate(
+      regexp_extract_all(MOL, '(\\[[^\\]]*\\]|Cl|Br|[BCNOPSFIbcnops*]|%[0-9]{2}|[0-9]|[()=#:/\\\\$~-])', 1),
+      named_struct('n', 0, 'prev', -1, 'stack', cast(array() AS ARRAY<INT>), 'sym', '',
+                   'open', cast(array() AS ARRAY<STRUCT<lab: STRING, atom: INT, sym: STRING>>),
+                   'bonds', cast(array() AS ARRAY<STRUCT<a: INT, b: INT, sym: STRING>>), 'bad', false),
+      (pacc, ptok) -> transform(array(CASE WHEN ptok RLIKE '^(\\[|[A-Za-z*])' THEN 0 WHEN ptok RLIKE '^(%|[0-9])' THEN 1
+                                       WHEN ptok = '(' THEN 2 WHEN ptok = ')' THEN 3 ELSE 4 END),
+        pk -> transform(array(try_element_at(filter(pacc.open, po -> po.lab = ptok), 1)), pp -> named_struct(
+          'n', CASE WHEN pk = 0 THEN pacc.n + 1 ELSE pacc.n END,
+          'prev', CASE WHEN pk = 0 THEN pacc.n
+                       WHEN pk = 3 AND size(pacc.stack) > 0 THEN try_element_at(pacc.stack, -1) ELSE pacc.prev END,
+          'stack', CASE WHEN pk = 2 THEN concat(pacc.stack, array(pacc.prev))
+                        WHEN pk = 3 AND size(pacc.stack) > 0 THEN slice(pacc.stack, 1, size(pacc.stack) - 1)
+                        ELSE pacc.stack END,
+          'sym', CASE WHEN pk IN (0, 1) THEN '' WHEN pk IN (2, 3) THEN pacc.sym ELSE ptok END,
+          'open', CASE WHEN pk = 1 AND pp IS NOT NULL THEN filter(pacc.open, po -> po.lab != ptok)
+                       WHEN pk = 1 AND pacc.prev >= 0
+                         THEN concat(pacc.open, array(named_struct('lab', ptok, 'atom', pacc.prev, 'sym', pacc.sym)))
+                       ELSE pacc.open END,
+          'bonds', CASE WHEN pk = 0 AND pacc.prev >= 0
+                          THEN concat(pacc.bonds, array(named_struct('a', pacc.prev, 'b', pacc.n, 'sym', pacc.sym)))
+                        WHEN pk = 1 AND pp IS NOT NULL
+                          THEN concat(pacc.bonds, array(named_struct('a', least(pp.atom, pacc.prev),
+                                 'b', greatest(pp.atom, pacc.prev),
+                                 'sym', CASE WHEN pacc.sym != '' THEN pacc.sym ELSE pp.sym END)))
+                        ELSE pacc.bonds END,
+          'bad', pacc.bad OR (pk = 3 AND size(pacc.stack) = 0) OR (pk IN (1, 2) AND pacc.prev < 0)))[0])[0],
+      pacc -> named_struct('malformed', pacc.bad OR size(pacc.stack) > 0 OR size(pacc.open) > 0,
+                           'bonds', pacc.bonds)))),
+  ps -> named_struct(
+    'atoms', ps.atoms,
+    'aromatic', transform(ps.atoms, px -> px RLIKE '^(\\[[0-9]*[a-z]|[a-z])'),
+    'maps', transform(ps.atoms, px -> CASE WHEN px RLIKE ':[0-9]+\\]$'
+                                           THEN cast(regexp_extract(px, ':([0-9]+)\\]$', 1) AS INT) END),
+    'malformed', ps.parsed.malformed,
+    'bonds', transform(filter(ps.parsed.bonds, pb -> NOT ps.parsed.malformed), pb -> named_struct(
+      'a', pb.a, 'b', pb.b, 'order',
+      CASE pb.sym WHEN '=' THEN 'double' WHEN '#' THEN 'triple' WHEN '$' THEN 'quadruple' WHEN ':' THEN 'aromatic'
+           WHEN '' THEN CASE WHEN element_at(ps.atoms, pb.a + 1) RLIKE '^(\\[[0-9]*[a-z]|[a-z])'
+                              AND element_at(ps.atoms, pb.b + 1) RLIKE '^(\\[[0-9]*[a-z]|[a-z])'
+                             THEN 'aromatic' ELSE 'single' END
+           ELSE 'single' END))))[0]""".replace("MOL", mol)
+
+
+def keyed_body(g: str) -> str:
+    """Bonds of one molecule graph keyed by the ordered map-number pair 'lo-hi'
+    (null key unless both atoms are mapped)."""
+    return """transform(GR.bonds, kb -> transform(array(named_struct(
+    'ma', element_at(GR.maps, kb.a + 1), 'mb', element_at(GR.maps, kb.b + 1))), km -> named_struct(
+  'key', CASE WHEN km.ma IS NOT NULL AND km.mb IS NOT NULL
+              THEN concat(cast(least(km.ma, km.mb) AS STRING), '-', cast(greatest(km.ma, km.mb) AS STRING)) END,
+  'ma', km.ma, 'mb', km.mb, 'order', kb.`order`, 'a', kb.a, 'b', kb.b))[0])""".replace("GR", g)
+
+
+def side_bonds_body(gs: str) -> str:
+    return f"flatten(transform({gs}, sg -> {keyed_body('sg')}))"
+
+
+def shortest_path_body(bonds: str, src: str, dst: str, n: str) -> str:
+    """Breadth-first search from src to dst with the direct src-dst edges
+    removed: edges on the shortest path, or null when not connected."""
+    return """aggregate(sequence(1, greatest(NN, 1)),
+  named_struct('seen', array(SRC), 'frontier', array(SRC), 'dist', -1),
+  (bacc, bi) -> CASE WHEN bacc.dist >= 0 OR size(bacc.frontier) = 0 THEN bacc ELSE
+    transform(array(array_except(array_distinct(flatten(transform(bacc.frontier, bv -> transform(
+        filter(BONDS, be -> (be.a = bv OR be.b = bv)
+                            AND NOT ((be.a = SRC AND be.b = DST) OR (be.a = DST AND be.b = SRC))),
+        be -> CASE WHEN be.a = bv THEN be.b ELSE be.a END)))), bacc.seen)),
+      bnxt -> named_struct('seen', array_union(bacc.seen, bnxt), 'frontier', bnxt,
+                           'dist', CASE WHEN array_contains(bnxt, DST) THEN bi ELSE -1 END))[0] END,
+  bacc -> CASE WHEN bacc.dist >= 0 THEN bacc.dist END)""".replace("BONDS", bonds).replace(
+        "SRC", src).replace("DST", dst).replace("NN", n)
+
+
+PARSE_MOLECULE = (f"CREATE OR REPLACE TEMPORARY FUNCTION retroforge_parse_molecule(mol STRING) RETURNS {GRAPH} "
+                  f"RETURN {parse_body('mol')}")
+
+PARSE_MOLECULES = (f"CREATE OR REPLACE TEMPORARY FUNCTION retroforge_parse_molecules(mols ARRAY<STRING>) "
+                   f"RETURNS ARRAY<{GRAPH}> RETURN transform(mols, mm -> {parse_body('mm')})")
+
+KEYED_BONDS = (f"CREATE OR REPLACE TEMPORARY FUNCTION retroforge_keyed_bonds(g {GRAPH}) RETURNS ARRAY<{KEYED}> "
+               f"RETURN {keyed_body('g')}")
+
+SIDE_BONDS = (f"CREATE OR REPLACE TEMPORARY FUNCTION retroforge_side_bonds(gs ARRAY<{GRAPH}>) "
+              f"RETURNS ARRAY<{KEYED}> RETURN {side_bonds_body('gs')}")
+
+SHORTEST_PATH = (f"CREATE OR REPLACE TEMPORARY FUNCTION retroforge_shortest_path(bonds ARRAY<{BOND}>, src INT, "
+                 f"dst INT, n INT) RETURNS INT RETURN {shortest_path_body('bonds', 'src', 'dst', 'n')}")
+
+# Formed, broken and changed bonds between the input side (reactants and
+# reagents) and the product side, and whether map numbers are unique.
+BOND_CHANGES = f"""
+CREATE OR REPLACE TEMPORARY FUNCTION retroforge_bond_changes(rg ARRAY<{GRAPH}>, pg ARRAY<{GRAPH}>)
+RETURNS STRUCT<n_formed: INT, n_broken: INT, n_changed: INT, n_dynamic: INT, maps_unique: BOOLEAN>
+RETURN transform(array(named_struct('rb', {side_bonds_body('rg')}, 'pb', {side_bonds_body('pg')},
+    'rm', filter(flatten(transform(rg, cg -> cg.maps)), cm -> cm IS NOT NULL),
+    'pm', filter(flatten(transform(pg, cg -> cg.maps)), cm -> cm IS NOT NULL))),
+  cs -> transform(array(named_struct(
+      'rk', filter(transform(cs.rb, cb -> cb.key), ck -> ck IS NOT NULL),
+      'pk', filter(transform(cs.pb, cb -> cb.key), ck -> ck IS NOT NULL))), ckk -> transform(array(named_struct(
+    'f', size(filter(cs.pb, cb -> cb.key IS NOT NULL AND NOT array_contains(ckk.rk, cb.key))),
+    'b', size(filter(cs.rb, cb -> cb.key IS NOT NULL AND NOT array_contains(ckk.pk, cb.key)))
+         + size(filter(cs.rb, cb -> (cb.ma IS NOT NULL AND cb.mb IS NULL AND array_contains(cs.pm, cb.ma))
+                                 OR (cb.mb IS NOT NULL AND cb.ma IS NULL AND array_contains(cs.pm, cb.mb)))),
+    'c', size(filter(cs.pb, cb -> cb.key IS NOT NULL
+                                  AND exists(cs.rb, cx -> cx.key = cb.key AND cx.`order` != cb.`order`))))),
+    cc -> named_struct('n_formed', cc.f, 'n_broken', cc.b, 'n_changed', cc.c, 'n_dynamic', cc.f + cc.b + cc.c,
+                       'maps_unique', size(cs.rm) = size(array_distinct(cs.rm))
+                                      AND size(cs.pm) = size(array_distinct(cs.pm))))[0])[0])[0]
+"""
+
+# Smallest ring closed by a formed bond (a product bond between mapped atoms
+# whose pair is not bonded on the input side): 1 + shortest path without it.
+NEW_RING_SIZE = f"""
+CREATE OR REPLACE TEMPORARY FUNCTION retroforge_new_ring_size(rg ARRAY<{GRAPH}>, pg ARRAY<{GRAPH}>) RETURNS INT
+RETURN transform(array(filter(transform({side_bonds_body('rg')}, nb -> nb.key), nk -> nk IS NOT NULL)),
+  nrk -> array_min(flatten(transform(pg, ng -> filter(transform(
+      filter({keyed_body('ng')}, nb -> nb.key IS NOT NULL AND NOT array_contains(nrk, nb.key)),
+      nb -> {shortest_path_body('ng.bonds', 'nb.a', 'nb.b', 'size(ng.atoms)')} + 1), nx -> nx IS NOT NULL)))))[0]
+"""
+
+# Map numbers of atoms in formed, broken or changed bonds, sorted.
+CENTRE_MAPS = f"""
+CREATE OR REPLACE TEMPORARY FUNCTION retroforge_centre_maps(rg ARRAY<{GRAPH}>, pg ARRAY<{GRAPH}>) RETURNS ARRAY<INT>
+RETURN transform(array(named_struct('rb', {side_bonds_body('rg')}, 'pb', {side_bonds_body('pg')})),
+  xs -> transform(array(named_struct(
+      'rk', filter(transform(xs.rb, xb -> xb.key), xk -> xk IS NOT NULL),
+      'pk', filter(transform(xs.pb, xb -> xb.key), xk -> xk IS NOT NULL))),
+    xkk -> array_sort(array_distinct(filter(flatten(transform(concat(
+        filter(xs.pb, xb -> xb.key IS NOT NULL AND NOT array_contains(xkk.rk, xb.key)),
+        filter(xs.rb, xb -> (xb.key IS NOT NULL AND NOT array_contains(xkk.pk, xb.key))
+                            OR ((xb.ma IS NULL) != (xb.mb IS NULL))),
+        filter(xs.pb, xb -> xb.key IS NOT NULL AND exists(xs.rb, xx -> xx.key = xb.key AND xx.`order` != xb.`order`))),
+      xb -> array(xb.ma, xb.mb))), xm -> xm IS NOT NULL))))[0])[0]
+"""
+
+DEFINITIONS = [PARSE_MOLECULE, PARSE_MOLECULES, KEYED_BONDS, SIDE_BONDS, SHORTEST_PATH, BOND_CHANGES,
+               NEW_RING_SIZE, CENTRE_MAPS]
+
+_registered: set[int] = set()
+
+
+def ensure_registered(spark: SparkSession | None = None) -> SparkSession:
+    """Register the functions in the session (once per session)."""
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        raise RuntimeError("no active Spark session")
+    key = id(spark._jsparkSession)
+    if key not in _registered or not spark.catalog.functionExists("retroforge_parse_molecule"):
+        for ddl in DEFINITIONS:
+            spark.sql(ddl)
+        _registered.add(key)
+    return spark
+
+
+def call(name: str, *cols) -> Column:
+    ensure_registered()
+    return F.call_function(f"retroforge_{name}", *[F.col(c) if isinstance(c, str) else c for c in cols])

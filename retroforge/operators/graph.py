@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from retroforge.functions import graph as G
 from retroforge.functions import smiles as S
+from retroforge.functions import sqlfuncs
 from retroforge.sources.imports import reaction_rows
 
 ROLES = ("reactant", "reagent", "product")
@@ -78,7 +79,7 @@ def with_graphs(df: DataFrame, col: str = "rsmi") -> DataFrame:
     """Add ``_rg`` (reactant and reagent molecule graphs) and ``_pg`` (product graphs)."""
     r = _c(col)
     inputs = F.concat(S.molecules(S.reactant_field(r)), S.molecules(S.reagent_field(r)))
-    return df.withColumn("_rg", F.transform(inputs, G.parse_molecule)) \
+    return df.withColumn("_rg", G.parse_molecules(inputs)) \
              .withColumn("_pg", G.molecule_graphs(S.product_field(r)))
 
 
@@ -86,27 +87,9 @@ def _keys(bonds: Column) -> Column:
     return F.filter(F.transform(bonds, lambda b: b["key"]), lambda k: k.isNotNull())
 
 
-def bond_change_columns(rg: Column, pg: Column) -> dict:
-    """Formed, broken and changed bond counts and map uniqueness."""
-    rb, pb = G.side_bonds(rg), G.side_bonds(pg)
-    return G.let(F.struct(rb.alias("rb"), pb.alias("pb"), _keys(rb).alias("rk"), _keys(pb).alias("pk"),
-                          G.side_maps(rg).alias("rm"), G.side_maps(pg).alias("pm")),
-                 _bond_change_struct)
-
-
-def _bond_change_struct(s: Column) -> Column:
-    rb, pb, rk, pk, rm, pm = s["rb"], s["pb"], s["rk"], s["pk"], s["rm"], s["pm"]
-    formed = F.size(F.filter(pb, lambda b: b["key"].isNotNull() & ~F.array_contains(rk, b["key"])))
-    broken_keyed = F.size(F.filter(rb, lambda b: b["key"].isNotNull() & ~F.array_contains(pk, b["key"])))
-    broken_leaving = F.size(F.filter(rb, lambda b: (b["ma"].isNotNull() & b["mb"].isNull()
-                                                     & F.array_contains(pm, b["ma"]))
-                                     | (b["mb"].isNotNull() & b["ma"].isNull() & F.array_contains(pm, b["mb"]))))
-    changed = F.size(F.filter(pb, lambda b: b["key"].isNotNull() & F.exists(
-        rb, lambda x: (x["key"] == b["key"]) & (x["order"] != b["order"]))))
-    broken = broken_keyed + broken_leaving
-    unique = (F.size(rm) == F.size(F.array_distinct(rm))) & (F.size(pm) == F.size(F.array_distinct(pm)))
-    return F.struct(formed.alias("n_formed"), broken.alias("n_broken"), changed.alias("n_changed"),
-                    (formed + broken + changed).alias("n_dynamic"), unique.alias("maps_unique"))
+def bond_change_columns(rg: Column, pg: Column) -> Column:
+    """``struct<n_formed, n_broken, n_changed, n_dynamic, maps_unique>``."""
+    return sqlfuncs.call("bond_changes", rg, pg)
 
 
 def bond_changes(df: DataFrame, col: str = "rsmi") -> DataFrame:
@@ -136,13 +119,7 @@ def ring_counts(df: DataFrame, col: str = "rsmi") -> DataFrame:
 
 def new_ring_size(rg: Column, pg: Column) -> Column:
     """Smallest ring closed by a formed bond in the product graph, else null."""
-    def per_molecule(g, rk):
-        formed = F.filter(G.keyed_bonds(g), lambda b: b["key"].isNotNull() & ~F.array_contains(rk, b["key"]))
-        sizes = F.transform(formed, lambda b: G.shortest_path(g["bonds"], b["a"], b["b"], F.size(g["atoms"])) + 1)
-        return F.filter(sizes, lambda x: x.isNotNull())
-
-    return G.let(_keys(G.side_bonds(rg)),
-                 lambda rk: F.array_min(F.flatten(F.transform(pg, lambda g: per_molecule(g, rk)))))
+    return sqlfuncs.call("new_ring_size", rg, pg)
 
 
 def new_rings(df: DataFrame, col: str = "rsmi") -> DataFrame:
@@ -219,19 +196,7 @@ def stereo_changes(df: DataFrame, col: str = "rsmi") -> DataFrame:
 
 def _centre_maps(rg: Column, pg: Column) -> Column:
     """Map numbers of atoms in formed, broken or changed bonds."""
-    rb, pb = G.side_bonds(rg), G.side_bonds(pg)
-
-    def body(s):
-        rk, pk = _keys(s["rb"]), _keys(s["pb"])
-        formed = F.filter(s["pb"], lambda b: b["key"].isNotNull() & ~F.array_contains(rk, b["key"]))
-        broken = F.filter(s["rb"], lambda b: (b["key"].isNotNull() & ~F.array_contains(pk, b["key"]))
-                          | (b["ma"].isNull() != b["mb"].isNull()))
-        changed = F.filter(s["pb"], lambda b: b["key"].isNotNull() & F.exists(
-            s["rb"], lambda x: (x["key"] == b["key"]) & (x["order"] != b["order"])))
-        ends = F.flatten(F.transform(F.concat(formed, broken, changed), lambda b: F.array(b["ma"], b["mb"])))
-        return F.array_sort(F.array_distinct(F.filter(ends, lambda m: m.isNotNull())))
-
-    return G.let(F.struct(rb.alias("rb"), pb.alias("pb")), body)
+    return sqlfuncs.call("centre_maps", rg, pg)
 
 
 # ---- fingerprints and keys ------------------------------------------------------
