@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retroforge.functions import smiles as S
+from retroforge.session import cut_lineage
 from retroforge.sources.imports import ACCEPTED_ROWS_SQL, reaction_rows
 from retroforge.sources.tables import read_table
 
@@ -161,7 +162,7 @@ def stereo_source_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from retroforge.operators.graph import stereo_changes
     from retroforge.operators.molecules import annotate_molecules
     from retroforge.operators.reactions import stereo_presence
-    rows = hashed_rows(spark, data_dir)
+    rows = cut_lineage(hashed_rows(spark, data_dir))
     props = read_table(spark, data_dir, "molecule_props")
     flags = (rows.join(stereo_presence(rows), "id").join(stereo_changes(rows), "id")
              .join(annotate_molecules(rows, props).select("id", "potential_stereo", "meso_product"), "id"))

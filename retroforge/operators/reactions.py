@@ -47,7 +47,12 @@ def isotope_info(df: DataFrame, col: str = "rsmi") -> DataFrame:
 def assign_roles(df: DataFrame, col: str = "rsmi") -> DataFrame:
     """Pool reactants and reagents; molecules sharing a map number with the
     products become reactants, the others reagents, order and repeats kept."""
-    r = F.col(col)
+    return df.select("id", assign_roles_expr(col).alias("rsmi"))
+
+
+def assign_roles_expr(col) -> F.Column:
+    """Reaction text with roles reassigned (see ``assign_roles``)."""
+    r = F.col(col) if isinstance(col, str) else col
     pool = F.concat(S.molecules(S.reactant_field(r)), S.molecules(S.reagent_field(r)))
     products = S.molecules(S.product_field(r))
     prod_maps = S.map_numbers(S.product_field(r))
@@ -57,14 +62,18 @@ def assign_roles(df: DataFrame, col: str = "rsmi") -> DataFrame:
 
     reactants = F.filter(pool, lambda m: F.coalesce(shares(m), F.lit(False)))
     reagents = F.filter(pool, lambda m: ~F.coalesce(shares(m), F.lit(False)))
-    rsmi = F.concat(F.array_join(reactants, "."), F.lit(">"), F.array_join(reagents, "."), F.lit(">"),
+    return F.concat(F.array_join(reactants, "."), F.lit(">"), F.array_join(reagents, "."), F.lit(">"),
                     F.array_join(products, "."))
-    return df.select("id", rsmi.alias("rsmi"))
 
 
 def remove_extra_atom_mapping(df: DataFrame, col: str = "rsmi") -> DataFrame:
     """Delete map numbers before the last '>' that the product does not carry."""
-    r = F.col(col)
+    return df.select("id", remove_extra_atom_mapping_expr(col).alias("rsmi"))
+
+
+def remove_extra_atom_mapping_expr(col) -> F.Column:
+    """Reaction text without input map numbers missing from the product."""
+    r = F.col(col) if isinstance(col, str) else col
     has_arrow = r.contains(">")
     head = F.regexp_extract(r, r"(?s)^(.*)>[^>]*$", 1)
     product = S.product_field(r)
@@ -74,8 +83,7 @@ def remove_extra_atom_mapping(df: DataFrame, col: str = "rsmi") -> DataFrame:
         p.rlike(r"^\[.*:[0-9]+\]$")
         & ~F.array_contains(prod_maps, F.regexp_extract(p, r":([0-9]+)\]$", 1)),
         F.regexp_replace(p, r":[0-9]+\]$", "]")).otherwise(p))
-    rsmi = F.when(has_arrow, F.concat(F.array_join(cleaned, ""), F.lit(">"), product)).otherwise(r)
-    return df.select("id", rsmi.alias("rsmi"))
+    return F.when(has_arrow, F.concat(F.array_join(cleaned, ""), F.lit(">"), product)).otherwise(r)
 
 
 def remove_unchanged_products(df: DataFrame, col: str = "rsmi") -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retroforge.functions import graph as G
 from retroforge.functions import smiles as S
 from retroforge.operators import curation as C
 from retroforge.operators import graph as GO
@@ -21,6 +22,7 @@ from retroforge.operators import reactions as R
 from retroforge.operators import splits as SP
 from retroforge.operators import templates as TL
 from retroforge.operators.profiles import with_reaction_hash
+from retroforge.session import cut_lineage
 from retroforge.sources.imports import reaction_rows
 from retroforge.sources.tables import read_table
 
@@ -38,7 +40,8 @@ def annotate_reactions(rows: DataFrame, props: DataFrame) -> DataFrame:
                        S.strip_mass_numbers("rsmi").alias("_t"))
     first = M.drop_invalid_molecules(base.select("id", F.col("_t").alias("rsmi")), props) \
              .select("id", F.col("rsmi").alias("_t1"), F.col("bad_molecules"), F.col("lost_reactant").alias("_lost1"))
-    step = base.join(first, "id")
+    base = cut_lineage(base)
+    step = cut_lineage(base.join(first, "id"))
     roles = R.assign_roles(step.select("id", F.col("_t1").alias("rsmi")))
     extra = R.remove_extra_atom_mapping(roles)
     second = M.drop_invalid_molecules(extra, props).select(
@@ -49,7 +52,7 @@ def annotate_reactions(rows: DataFrame, props: DataFrame) -> DataFrame:
     kept_products = F.filter(S.molecules(S.product_field(t2)), lambda p: ~F.array_contains(
         S.unmap_all(F.concat(S.molecules(S.reactant_field(t2)), S.molecules(S.reagent_field(t2)))), S.unmap(p)))
     processed = F.concat(S.substring_before_last(t2, ">"), F.lit(">"), F.array_join(kept_products, "."))
-    step = step.withColumn("rsmi_processed", F.when(t2.contains(">"), processed).otherwise(t2))
+    step = cut_lineage(step.withColumn("rsmi_processed", F.when(t2.contains(">"), processed).otherwise(t2)))
     p = F.col("rsmi_processed")
     counts = R.component_counts(p)
     stats = R.atom_statistics(step.select("id", F.col("rsmi_processed").alias("rsmi")))
@@ -79,20 +82,20 @@ def curate_reactions(rows: DataFrame, props: DataFrame, min_size_q: float = 0.03
     Returns ``corpus`` (one row per reaction hash), ``all_rows`` (every
     selected row before de-duplication), ``provenance`` and ``attrition``.
     """
-    rows = with_reaction_hash(rows)
-    stage1 = C.structural_filter(rows, props)
-    survivors = rows.join(stage1.filter("passed").select("id"), "id", "left_semi")
+    rows = cut_lineage(with_reaction_hash(rows))
+    stage1 = cut_lineage(C.structural_filter(rows, props))
+    survivors = cut_lineage(rows.join(stage1.filter("passed").select("id"), "id", "left_semi"))
     content = C.content_filter(survivors, props).select("id", F.col("rejected").alias("content_rejected"))
     band = C.quantile_band_filter(survivors, min_size_q, max_size_q).select("id", F.col("keep").alias("in_band"))
     rare = C.rare_token_filter(survivors).select("id", F.col("rejected").alias("rare_rejected"))
     sib = C.sibling_filter(survivors).select("id").withColumn("_keep_sib", F.lit(True))
-    stage2 = (survivors.select("id").join(content, "id").join(band, "id").join(rare, "id")
-              .join(sib, "id", "left")
-              .withColumn("sibling_rejected", F.col("_keep_sib").isNull()).drop("_keep_sib"))
+    stage2 = cut_lineage(survivors.select("id").join(content, "id").join(band, "id").join(rare, "id")
+                         .join(sib, "id", "left")
+                         .withColumn("sibling_rejected", F.col("_keep_sib").isNull()).drop("_keep_sib"))
     keep = stage2.filter(~F.col("content_rejected") & F.col("in_band") & ~F.col("rare_rejected")
                          & ~F.col("sibling_rejected")).select("id")
     selected = survivors.join(keep, "id", "left_semi")
-    selected = GO.ring_forming_columns(selected)
+    selected = cut_lineage(GO.ring_forming_columns(selected))
     provenance = C.provenance_index(selected)
     relabelled = C.relabel_and_dedup(selected)
     corpus = relabelled.join(selected.select("id", "rsmi", "source", "date", "ring_breaker"), "id")
@@ -111,7 +114,7 @@ def build_template_library(rows: DataFrame, props: DataFrame, runs: DataFrame, r
     rows of curated reactions with at least ``min_support`` rows per
     template.  ``in_ring_library`` marks kept, ring-forming rows.
     """
-    curated = curate_reactions(rows, props)["corpus"]
+    curated = cut_lineage(curate_reactions(rows, props)["corpus"])
     cur_runs = runs.join(curated.select(F.col("id").alias("rxn_id")), "rxn_id", "left_semi")
     selected = TL.select_templates(cur_runs, raw, min_support)
     out = selected.join(curated.select(F.col("id").alias("rxn_id"), "reaction_hash", "classification",
@@ -141,7 +144,8 @@ def assign_stereo_bucket(flags: DataFrame) -> DataFrame:
 
 
 def stereo_flags(rows: DataFrame, props: DataFrame) -> DataFrame:
-    return (rows.join(R.stereo_presence(rows), "id").join(GO.stereo_changes(rows), "id")
+    rows = cut_lineage(rows)
+    return cut_lineage(rows.join(R.stereo_presence(rows), "id").join(GO.stereo_changes(rows), "id")
             .join(M.annotate_molecules(rows, props).select("id", "potential_stereo", "meso_product"), "id"))
 
 
@@ -165,7 +169,7 @@ def build_stereo_library(rows: DataFrame, props: DataFrame, runs: DataFrame, raw
     then relabelling and de-duplication, template join, mirror-image
     augmentation of reagent-controlled templates, quality and support."""
     selected = curate_reactions(rows, props)["all_rows"]
-    bucketed = assign_stereo_bucket(stereo_flags(selected.drop("ring_made_size", "ring_change"), props))
+    bucketed = cut_lineage(assign_stereo_bucket(stereo_flags(selected.drop("ring_made_size", "ring_change"), props)))
     dedup = C.relabel_and_dedup(bucketed)
     lib = dedup.join(bucketed.select("id", "stereo_bucket"), "id")
     with_templates = lib.join(TL.library_rows(runs).withColumnRenamed("rxn_id", "id"), "id")
@@ -207,7 +211,7 @@ def build_tagged_datasets(rows: DataFrame, props: DataFrame) -> DataFrame:
     ``tagged`` (tagged product as source, reactants as target) and
     ``autotag`` (untagged product as source, tagged product as target)."""
     valid = M.annotate_molecules(rows, props).filter("reactants_valid").select("id")
-    tagged = GO.tag_disconnections(rows.join(valid, "id", "left_semi")).filter(F.col("n_tagged") > 0)
+    tagged = cut_lineage(GO.tag_disconnections(rows.join(valid, "id", "left_semi")).filter(F.col("n_tagged") > 0))
     first = tagged.select("id", F.lit("tagged").alias("dataset"), F.col("tagged_product").alias("products"),
                           F.col("reactants").alias("reactants"))
     second = tagged.select("id", F.lit("autotag").alias("dataset"), F.col("tagged_product").alias("products"),
@@ -218,28 +222,25 @@ def build_tagged_datasets(rows: DataFrame, props: DataFrame) -> DataFrame:
 # ---- configured step lists --------------------------------------------------------
 
 def _step_registry() -> dict[str, Callable[..., DataFrame]]:
-    """Named row-level steps usable in a configuration; each maps a DataFrame
-    with ``id`` and ``rsmi`` to one with the same key and a new ``rsmi``."""
-    def keep_rsmi(fn):
-        def run(df, **kw):
-            out = fn(df, **kw)
-            return df.drop("rsmi").join(out.select("id", "rsmi"), "id")
-        return run
-
-    def strip_isotopes(df):
-        return df.withColumn("rsmi", S.strip_mass_numbers("rsmi"))
+    """Named row-level steps usable in a configuration.  Each rewrites the
+    ``rsmi`` column in place (one projection, no join) or filters rows.
 
-    def remove_atom_mapping(df):
-        return df.withColumn("rsmi", S.unmap("rsmi"))
+    The step's input is bound once (``let``), so chained steps that collapse
+    into one projection do not repeat each other's work.
+    """
+    def rewrite(expr_fn):
+        def run(df, col: str = "rsmi"):
+            return df.withColumn(col, G.let(F.col(col), expr_fn))
+        return run
 
     def query(df, expr: str):
         return df.filter(F.expr(expr))
 
     return {
-        "strip_isotopes": strip_isotopes,
-        "assign_roles": keep_rsmi(R.assign_roles),
-        "remove_extra_atom_mapping": keep_rsmi(R.remove_extra_atom_mapping),
-        "remove_atom_mapping": remove_atom_mapping,
+        "strip_isotopes": rewrite(S.strip_mass_numbers),
+        "assign_roles": rewrite(R.assign_roles_expr),
+        "remove_extra_atom_mapping": rewrite(R.remove_extra_atom_mapping_expr),
+        "remove_atom_mapping": rewrite(S.unmap),
         "query": query,
     }
 
