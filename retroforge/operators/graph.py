@@ -347,14 +347,21 @@ def tag_disconnections(df: DataFrame, col: str = "rsmi") -> DataFrame:
     centre = _centre_maps(F.col("_rg"), F.col("_pg"))
     prod = S.product_field(col)
     pieces = F.regexp_extract_all(prod, F.lit(r"(\[[^\]]*\]|[^\[]+|\[)"), 1)
-    tagged = F.array_join(F.transform(pieces, lambda p: F.when(
-        p.rlike(r":[0-9]+\]$") & F.array_contains(F.col("centre"), G.atom_map_number(p)),
-        F.regexp_replace(p, r":[0-9]+\]$", ":1]")).otherwise(S.unmap(p))), "")
+
+    def tag(c):
+        def one(p):
+            site = p.rlike(r":[0-9]+\]$") & F.array_contains(c, G.atom_map_number(p))
+            return F.struct(F.when(site, F.regexp_replace(p, r":[0-9]+\]$", ":1]")).otherwise(S.unmap(p)).alias("t"),
+                            site.alias("site"))
+        marked = F.transform(pieces, one)
+        return F.struct(F.array_join(F.transform(marked, lambda m: m["t"]), "").alias("tagged_product"),
+                        F.size(F.filter(marked, lambda m: m["site"])).alias("n_tagged"))
+
     work = g.select("id", F.col(col), centre.alias("centre"))
-    return work.select("id", tagged.alias("tagged_product"), S.unmap(prod).alias("product"),
-                       S.unmap(S.reactant_field(col)).alias("reactants"),
-                       F.size(F.filter(pieces, lambda p: p.rlike(r":[0-9]+\]$")
-                                       & F.array_contains(F.col("centre"), G.atom_map_number(p)))).alias("n_tagged"))
+    # The centre is bound once per row, not re-evaluated for every atom token.
+    out = work.select("id", G.let(F.col("centre"), tag).alias("tg"), S.unmap(prod).alias("product"),
+                      S.unmap(S.reactant_field(col)).alias("reactants"))
+    return out.select("id", "tg.tagged_product", "product", "reactants", "tg.n_tagged")
 
 
 # ---- jobs -----------------------------------------------------------------------
