@@ -133,12 +133,20 @@ def ring_forming_columns(df: DataFrame, col: str = "rsmi") -> DataFrame:
     """Add ``ring_made_size``, ``ring_change`` and ``ring_breaker``.
 
     Ring-forming (a ring breaker when read backwards): a formed bond closes a
-    ring of 3 to 7 atoms and the total ring count rises.
+    ring of 3 to 7 atoms and the total ring count rises.  Malformed molecules
+    contribute neither bonds nor rings here.
     """
     g = with_graphs(df, col)
-    rc = ring_count_columns(col)
+
+    def rings(field, graphs):
+        # Ring-closure pairs of each well-formed molecule; malformed ones count none.
+        per = F.transform(S.molecules(field), lambda m, i: F.when(
+            F.element_at(graphs, i + 1)["malformed"], F.lit(0)).otherwise(S.ring_count(m)))
+        return F.aggregate(per, F.lit(0), lambda a, x: a + x)
+
+    change = rings(S.product_field(col), F.col("_pg")) - rings(S.reactant_field(col), F.col("_rg"))
     out = g.withColumn("ring_made_size", new_ring_size(F.col("_rg"), F.col("_pg")).cast("int")) \
-           .withColumn("ring_change", rc["ring_change"]).drop("_rg", "_pg")
+           .withColumn("ring_change", change.cast("int")).drop("_rg", "_pg")
     return out.withColumn("ring_breaker", F.coalesce(
         F.col("ring_made_size").between(3, 7) & (F.col("ring_change") >= 1), F.lit(False)))
 

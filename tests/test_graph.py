@@ -104,3 +104,16 @@ def test_fingerprint_is_order_independent(spark):
     df = spark.createDataFrame([("a", "C>>c1ccccc1CO"), ("b", "C>>OCc1ccccc1")], "id string, rsmi string")
     bits = {r.id: r.bits for r in GO.circular_fingerprint(df).collect()}
     assert bits["a"] == bits["b"] and all(0 <= b < 2048 for b in bits["a"])
+
+
+def test_ring_forming_matches_brute_force(rows):
+    df, texts = rows
+    got = {r.id: (r.ring_made_size, r.ring_change, r.ring_breaker) for r in GO.flag_ring_forming(df).collect()}
+    want = {}
+    for rid, t in texts.items():
+        r, _g, p = B.fields(t)
+        change = (sum(B.ring_pairs(m) for m in B.molecules(p) if not B.parse(m)[2])
+                  - sum(B.ring_pairs(m) for m in B.molecules(r) if not B.parse(m)[2]))
+        size = B.new_ring_size(t)
+        want[rid] = (size, change, size is not None and 3 <= size <= 7 and change >= 1)
+    assert got == want
