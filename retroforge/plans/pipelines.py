@@ -23,7 +23,7 @@ from retroforge.operators import splits as SP
 from retroforge.operators import templates as TL
 from retroforge.operators.profiles import with_reaction_hash
 from retroforge.session import cut_lineage
-from retroforge.sources.imports import reaction_rows
+from retroforge.sources.imports import ACCEPTED_ROWS_SQL, reaction_rows
 from retroforge.sources.tables import read_table
 
 
@@ -197,9 +197,12 @@ def build_sequence_dataset(rows: DataFrame, props: DataFrame, frac: float = 0.9,
     r = F.col("rsmi")
     three = rows.filter(S.count_char(r, ">") == 2)
     fields = F.split(r, ">")
-    pairs = three.select("id", S.unmap(fields[0]).alias("reactants"),
-                         F.nullif(S.unmap(fields[1]), F.lit("")).alias("reagents"),
-                         S.unmap(fields[2]).alias("products"), "rsmi")
+    def rejoin(field):
+        return F.array_join(S.molecules(S.unmap(field)), ".")
+
+    pairs = three.select("id", rejoin(fields[0]).alias("reactants"),
+                         F.nullif(rejoin(fields[1]), F.lit("")).alias("reagents"),
+                         rejoin(fields[2]).alias("products"), "rsmi")
     occ = M.molecule_occurrences(pairs.select("id", "rsmi")).filter(F.col("field").isin(0, 2))
     bad = occ.join(props.filter(~F.col("valid")).select("smiles"), "smiles", "left_semi").select("id").distinct()
     valid = pairs.join(bad, "id", "left_anti").drop("rsmi")
@@ -322,3 +325,26 @@ def apply_steps_job(spark: SparkSession, d: str) -> DataFrame:
 def write_sequence_dataset(df: DataFrame, path: str) -> None:
     """Tab-separated text with header and the ``set`` column."""
     (df.write.mode("overwrite").option("header", True).option("sep", "\t").option("escape", '"').csv(path))
+
+
+# Reference SQL (DuckDB) for the text columns of the sequence dataset; the
+# set assignment is a seeded random choice and is checked by its sizes.
+SEQUENCE_PAIRS_SQL = f"""
+WITH {ACCEPTED_ROWS_SQL},
+three AS (SELECT id, string_split(rsmi, '>') AS f FROM rx WHERE len(string_split(rsmi, '>')) = 3),
+mols AS (
+  SELECT id, unnest(list_concat(list_filter(string_split(f[1], '.'), lambda x: x <> ''),
+                                list_filter(string_split(f[3], '.'), lambda x: x <> ''))) AS m
+  FROM three
+),
+bad AS (SELECT DISTINCT id FROM mols JOIN molecule_props p
+        ON p.smiles = regexp_replace(m, ':[0-9]+\\]', ']', 'g') AND NOT p.valid)
+SELECT id,
+  array_to_string(list_filter(string_split(regexp_replace(f[1], ':[0-9]+\\]', ']', 'g'), '.'), lambda x: x <> ''), '.')
+    AS reactants,
+  nullif(array_to_string(list_filter(string_split(regexp_replace(f[2], ':[0-9]+\\]', ']', 'g'), '.'),
+                                     lambda x: x <> ''), '.'), '') AS reagents,
+  array_to_string(list_filter(string_split(regexp_replace(f[3], ':[0-9]+\\]', ']', 'g'), '.'), lambda x: x <> ''), '.')
+    AS products
+FROM three WHERE id NOT IN (SELECT id FROM bad)
+"""
