@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from retroforge.functions import smiles as S
 from retroforge.functions.ordering import sorted_codes
 from retroforge.operators.profiles import attach_totals
+from retroforge.session import cut_lineage
 from retroforge.sources.tables import read_table
 
 OCCURRENCE_BINS = [(1, "0-5", 0, 5), (2, "5-10", 5, 10), (3, "10-20", 10, 20), (4, "20-50", 20, 50),
@@ -253,7 +254,9 @@ def augment_flipped(lib: DataFrame) -> DataFrame:
 def ring_library(selected: DataFrame, ring_flags: DataFrame) -> DataFrame:
     """Kept rows whose reaction forms a ring; support is not recounted."""
     kept = selected.filter(F.col("library") == "kept")
-    rings = ring_flags.filter("ring_breaker").select(F.col("id").alias("rxn_id"))
+    # Materialised before filtering, so the filter is not pushed into the graph expressions.
+    rings = cut_lineage(ring_flags.select("id", "ring_breaker")).filter("ring_breaker") \
+        .select(F.col("id").alias("rxn_id"))
     return kept.join(rings, "rxn_id", "left_semi").select("rxn_id", "template_hash", "support")
 
 
