@@ -147,13 +147,18 @@ def strip_mass_numbers(col) -> Column:
     return F.regexp_replace(_c(col), r"\[[0-9]+", "[")
 
 
+def strip_space(col) -> Column:
+    """Text without white space of any kind around it."""
+    return F.regexp_replace(_c(col), r"^\s+|\s+$", "")
+
+
 def clean_source(col) -> Column:
-    return F.lower(F.trim(_c(col)))
+    return F.lower(strip_space(col))
 
 
 def clean_class(col) -> Column:
     """Trimmed class; null or blank reads as the unrecognized class."""
-    t = F.trim(_c(col))
+    t = strip_space(col)
     return F.when(t.isNull() | (t == ""), F.lit(UNRECOGNIZED)).otherwise(t)
 
 

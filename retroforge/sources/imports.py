@@ -107,8 +107,8 @@ def custom_source_job(spark: SparkSession, data_dir: str) -> DataFrame:
     def importer(path_dir: str) -> DataFrame:
         raw = read_table(spark, path_dir, "raw_reactions")
         rows = accepted_raw(raw)
-        return rows.select(F.col("rxn_id").alias("id"), F.lower(F.trim("source")).alias("source"),
-                           F.make_date(F.col("year"), F.lit(1), F.lit(1)).alias("date"),
+        return rows.select(F.col("rxn_id").alias("id"), S.clean_source("source").alias("source"),
+                           F.when(F.col("year") >= 1, F.make_date(F.col("year"), F.lit(1), F.lit(1))).alias("date"),
                            F.col("mapped_rxn").alias("rsmi"),
                            S.clean_class("classification").alias("classification"),
                            F.col("year").alias("unused_year"))
