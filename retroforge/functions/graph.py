@@ -1,66 +1,127 @@
-"""Molecule graphs read from SMILES text with native Spark expressions.
-
-A molecule text is tokenized with one regular expression and then folded with
-``aggregate`` into a struct that behaves like a small stack machine: ``(``
-pushes the current atom, ``)`` pops it, ring-closure labels pair up through a
-list of open labels, and every atom bonds to the current atom.  The large
-expressions live in ``functions.sqlfuncs`` as session SQL functions.  The result is
-per-molecule arrays of atoms and bonds, computed inside the executor JVM with
-no Python workers and no shuffle.  Connectivity is taken as written; no
-chemical perception (valence, aromaticity, implicit hydrogens) is attempted.
-
-Per-reaction graph questions (bond changes, new rings, fingerprints) are then
-answered with higher-order array functions over these per-row structures, so
-a corpus of any size runs as one narrow map stage.
+"""Molecule and reaction graphs as columns.
+
+``structure`` reads a text once, in time linear in its length.  The functions
+here run it over Arrow batches inside each task and return everything asked of
+one text together, so a corpus of any size is one narrow map stage without a
+shuffle.  Questions about single atom tokens are native Spark expressions.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from retroforge.functions import smiles as S
-from retroforge.functions import sqlfuncs
-
-# One SMILES token: bracket atom, bare organic atom, ring label, branch or bond mark.
-TOKEN_PATTERN = r"(\[[^\]]*\]|Cl|Br|[BCNOPSFIbcnops*]|%[0-9]{2}|[0-9]|[()=#:/\\$~-])"
-
-
-# Bond marks and the order they denote; an unmarked bond is aromatic between
-# two aromatic atoms and single otherwise; '/' and '\' are single bonds.
-BOND_ORDERS = {"=": "double", "#": "triple", "$": "quadruple", ":": "aromatic"}
+from retroforge.functions import structure as ST
 
 
 def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def tokens(mol) -> Column:
-    return F.regexp_extract_all(_c(mol), F.lit(TOKEN_PATTERN), 1)
-
-
 def let(value: Column, body) -> Column:
     """Evaluate ``value`` once and pass it to ``body`` (a local binding for
     higher-order expressions, which would otherwise repeat the computation)."""
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def parse_molecule(mol) -> Column:
-    """Graph of one molecule text.
+def text_function(function, result: pa.DataType):
+    """A column function that applies ``function`` to each text of a batch; null reads as empty."""
+    def run(texts: pa.Array) -> pa.Array:
+        return pa.array([function(t or "") for t in texts.to_pylist()], result)
+
+    return F.arrow_udf(run, from_arrow_type(result))
+
+
+BONDS = pa.struct([
+    ("malformed", pa.bool_()),
+    ("bonds", pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32()), ("order", pa.string())])))])
+
+CHANGES = pa.struct([
+    ("n_formed", pa.int32()), ("n_broken", pa.int32()), ("n_changed", pa.int32()), ("n_dynamic", pa.int32()),
+    ("maps_unique", pa.bool_()), ("malformed", pa.bool_()), ("centre", pa.list_(pa.int64())),
+    ("ring_made_size", pa.int32()), ("ring_change", pa.int32()), ("ring_breaker", pa.bool_())])
+
+STEREO = pa.struct([
+    ("stereo_centre_changes", pa.int32()), ("stereo_centre_created", pa.bool_()),
+    ("stereo_centre_removed", pa.bool_()), ("stereo_centre_outside", pa.bool_())])
+
+SIGNATURE = pa.struct([("template", pa.string()), ("error", pa.string())])
+
+
+def is_ring_forming(found: ST.Changes) -> bool:
+    """A formed bond closes a ring of 3 to 7 atoms and there are more rings than before."""
+    return 3 <= len(found.ring) <= 7 and found.ring_change >= 1
+
+
+def _bonds(text: str) -> tuple:
+    m = ST.read_molecule(text)
+    return m.malformed, m.bonds
+
+
+def _changes(text: str) -> tuple:
+    c = ST.compare_sides(*ST.read_reaction(text))
+    return (c.n_formed, c.n_broken, c.n_changed, c.n_formed + c.n_broken + c.n_changed, c.maps_unique, c.malformed,
+            c.centre, len(c.ring) or None, c.ring_change, is_ring_forming(c))
+
+
+def _stereo(text: str) -> tuple:
+    reactants, reagents, products = ST.read_reaction(text)
+    s = ST.stereo_changes(reactants + reagents, products)
+    moved = s.created + s.inverted
+    outside = bool(moved) and not set(moved) <= set(ST.compare_sides(reactants, reagents, products).centre)
+    return len(s.created + s.removed + s.inverted), bool(s.created), bool(s.removed), outside
+
+
+def _environments(field: str, radius: int) -> list[int]:
+    found = {h for m in field.split(".") if m
+             for ring in ST.atom_environments(ST.read_molecule(m), radius) for h in ring}
+    return sorted(found)
 
-    ``struct<atoms: array<string>, aromatic: array<boolean>, maps: array<int>,
-    malformed: boolean, bonds: array<struct<a, b, order>>>`` with 0-based atom
-    indices and ``a < b``.  An unbalanced parenthesis or an unpaired ring
-    label makes the molecule malformed, and a malformed molecule has no bonds.
-    """
-    return sqlfuncs.call("parse_molecule", _c(mol))
 
+def _signature(text: str, radius: int) -> tuple:
+    reactants, reagents, products = ST.read_reaction(text)
+    c = ST.compare_sides(reactants, reagents, products)
+    error = ("malformed molecule" if c.malformed else "repeated map numbers" if not c.maps_unique
+             else "no changed bond" if not c.centre else None)
+    if error:
+        return None, error
+    ring = is_ring_forming(c)
+    seeds = set(c.centre) | ({n for n in c.ring if n is not None} if ring else set())
+    sides = [ST.centre_signature(side, seeds, 0 if ring else radius, ring) for side in (products, reactants + reagents)]
+    return ">>".join(sides), None
 
-def bond_order(sym: Column, arom_a: Column, arom_b: Column) -> Column:
-    expr = F.when(sym == F.lit(""), F.when(arom_a & arom_b, F.lit("aromatic")).otherwise(F.lit("single")))
-    for mark, name in BOND_ORDERS.items():
-        expr = expr.when(sym == F.lit(mark), F.lit(name))
-    return expr.otherwise(F.lit("single"))
+
+def molecule_bonds(mol) -> Column:
+    """``struct<malformed, bonds: array<struct<a, b, order>>>`` of a molecule text,
+    atoms counted from 0; a malformed molecule has no bonds."""
+    return text_function(_bonds, BONDS)(_c(mol))
+
+
+def reaction_changes(rxn) -> Column:
+    """Everything that a reaction text tells of bonds and rings, as one struct (see ``CHANGES``)."""
+    return text_function(_changes, CHANGES)(_c(rxn))
+
+
+def stereo_flags(rxn) -> Column:
+    """How many stereocentres change, and whether some are created, removed or outside the reaction centre."""
+    return text_function(_stereo, STEREO)(_c(rxn))
+
+
+def environments(field, radius: int = 2) -> Column:
+    """Distinct hashes of the surroundings of every atom of a reaction field, up to ``radius`` bonds."""
+    return text_function(lambda t: _environments(t, radius), pa.list_(pa.int64()))(_c(field))
+
+
+def centre_signature(rxn, radius: int = 1) -> Column:
+    """``struct<template, error>``: the atoms around a reaction's changed bonds, product side first."""
+    return text_function(lambda t: _signature(t, radius), SIGNATURE)(_c(rxn))
+
+
+def molecule_key(mol) -> Column:
+    """Structure key of a molecule text, free of atom order and map numbers."""
+    return text_function(ST.molecule_key, pa.string())(_c(mol))
 
 
 def atom_is_aromatic(tok: Column) -> Column:
@@ -100,35 +161,3 @@ def atom_chirality(tok: Column) -> Column:
     """'@' or '@@' inside a bracket atom, else null."""
     mark = F.regexp_extract(tok, r"^\[[^\]]*?(@@|@)", 1)
     return F.nullif(mark, F.lit(""))
-
-
-def molecule_graphs(field) -> Column:
-    """Parsed graphs of every molecule of a reaction field, in order."""
-    return parse_molecules(S.molecules(field))
-
-
-def parse_molecules(mols) -> Column:
-    """Parsed graphs of an array of molecule texts."""
-    return sqlfuncs.call("parse_molecules", _c(mols))
-
-
-def keyed_bonds(graph: Column) -> Column:
-    """Bonds of one parsed molecule with ``key`` = ordered map-number pair
-    ``lo-hi`` (null unless both atoms are mapped), map numbers, order and atoms."""
-    return sqlfuncs.call("keyed_bonds", graph)
-
-
-def side_bonds(graphs: Column) -> Column:
-    """All keyed bonds of a list of molecule graphs."""
-    return sqlfuncs.call("side_bonds", graphs)
-
-
-def side_maps(graphs: Column) -> Column:
-    """All map numbers (non-null) of a list of molecule graphs, with repeats."""
-    return F.filter(F.flatten(F.transform(graphs, lambda g: g["maps"])), lambda m: m.isNotNull())
-
-
-def shortest_path(bonds: Column, src: Column, dst: Column, n_atoms: Column) -> Column:
-    """Edges on the shortest path from ``src`` to ``dst`` with the direct
-    edges between them removed; null when they are not connected."""
-    return sqlfuncs.call("shortest_path", bonds, src, dst, n_atoms)

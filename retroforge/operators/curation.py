@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retroforge.functions import graph as G
 from retroforge.functions import smiles as S
 from retroforge.operators import graph as GO
 from retroforge.operators.molecules import molecule_occurrences
@@ -62,10 +63,8 @@ def content_filter(rows: DataFrame, props: DataFrame, max_dynamic: int = 10, max
     """Stage two, row-local rules: ``n_dynamic``, ``max_rings`` and ``rejected``."""
     r = F.col(col)
     h = S.reaction_hash(r)
-    g = GO.with_graphs(rows.select("id", col, "classification"), col)
-    bc = GO.bond_change_columns(F.col("_rg"), F.col("_pg"))
     rc = GO.ring_count_columns(col)
-    base = g.select("id", "classification", bc.alias("bc"), rc["max_rings"].alias("max_rings"),
+    base = rows.select("id", "classification", G.reaction_changes(col).alias("bc"), rc["max_rings"].alias("max_rings"),
                     (F.substring_index(h, ">>", 1) == F.substring_index(h, ">>", -1)).alias("same_sides"),
                     r.contains("*").alias("wildcard"))
     radicals = molecule_occurrences(rows, col).join(

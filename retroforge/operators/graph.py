@@ -1,13 +1,11 @@
 """Corpus-wide structure jobs over reaction graphs.
 
-Every reaction row is parsed into per-molecule atom and bond arrays
-(``retroforge.functions.graph``) and the structural questions of curation are
-answered row by row with higher-order array functions: bond changes between
-mapped atoms, ring counts, rings closed by formed bonds, stereo changes,
-circular fingerprints and reaction-centre signatures.  Each of these is a
-narrow transformation: no shuffle, no Python worker, and linear in the corpus.
-Only ``atom_table``, ``bond_table`` and ``molecule_keys`` change the row
-grain (explode, or distinct molecules).
+Every reaction text is read once (``retroforge.functions.graph``) for all
+structural questions of curation: bond changes between mapped atoms, rings
+closed by formed bonds, stereo changes, circular fingerprints and
+reaction-centre signatures.  Each is a narrow map over Arrow batches: no
+shuffle, and linear in the corpus.  Only ``atom_table``, ``bond_table`` and
+``molecule_keys`` change the row grain (explode, or distinct molecules).
 
 Connectivity is taken as written, without chemical perception, so keys and
 fingerprints are not interchangeable with those of a chemistry toolkit.
@@ -20,7 +18,6 @@ from pyspark.sql import functions as F
 
 from retroforge.functions import graph as G
 from retroforge.functions import smiles as S
-from retroforge.functions import sqlfuncs
 from retroforge.sources.imports import reaction_rows
 
 ROLES = ("reactant", "reagent", "product")
@@ -64,7 +61,7 @@ def bond_table(df: DataFrame, col: str = "rsmi") -> DataFrame:
     """One row per bond as written; a malformed molecule gives one row with
     ``malformed`` true and null atoms."""
     mols = _molecule_rows(df, col).select("id", "role", F.col("mol").cast("int").alias("mol"),
-                                          G.parse_molecule("smiles").alias("g"))
+                                          G.molecule_bonds("smiles").alias("g"))
     null_bond = F.array(F.struct(F.lit(None).cast("int").alias("a"), F.lit(None).cast("int").alias("b"),
                                  F.lit(None).cast("string").alias("order")))
     bonds = F.when(F.col("g.malformed"), null_bond).otherwise(F.col("g.bonds"))
@@ -75,26 +72,9 @@ def bond_table(df: DataFrame, col: str = "rsmi") -> DataFrame:
 
 # ---- per-reaction graph metrics -----------------------------------------------
 
-def with_graphs(df: DataFrame, col: str = "rsmi") -> DataFrame:
-    """Add ``_rg`` (reactant and reagent molecule graphs) and ``_pg`` (product graphs)."""
-    r = _c(col)
-    inputs = F.concat(S.molecules(S.reactant_field(r)), S.molecules(S.reagent_field(r)))
-    return df.withColumn("_rg", G.parse_molecules(inputs)) \
-             .withColumn("_pg", G.molecule_graphs(S.product_field(r)))
-
-
-def _keys(bonds: Column) -> Column:
-    return F.filter(F.transform(bonds, lambda b: b["key"]), lambda k: k.isNotNull())
-
-
-def bond_change_columns(rg: Column, pg: Column) -> Column:
-    """``struct<n_formed, n_broken, n_changed, n_dynamic, maps_unique>``."""
-    return sqlfuncs.call("bond_changes", rg, pg)
-
-
 def bond_changes(df: DataFrame, col: str = "rsmi") -> DataFrame:
-    g = with_graphs(df, col)
-    out = g.select("id", bond_change_columns(F.col("_rg"), F.col("_pg")).alias("c"))
+    """Bonds formed, broken and changed between mapped atoms, and whether map numbers are unique."""
+    out = df.select("id", G.reaction_changes(col).alias("c"))
     return out.select("id", "c.n_formed", "c.n_broken", "c.n_changed", "c.n_dynamic", "c.maps_unique")
 
 
@@ -117,15 +97,9 @@ def ring_counts(df: DataFrame, col: str = "rsmi") -> DataFrame:
     return df.select("id", *[v.alias(k) for k, v in cols.items()])
 
 
-def new_ring_size(rg: Column, pg: Column) -> Column:
-    """Smallest ring closed by a formed bond in the product graph, else null."""
-    return sqlfuncs.call("new_ring_size", rg, pg)
-
-
 def new_rings(df: DataFrame, col: str = "rsmi") -> DataFrame:
-    g = with_graphs(df, col)
-    size = new_ring_size(F.col("_rg"), F.col("_pg"))
-    out = g.select("id", size.cast("int").alias("ring_made_size"))
+    """Whether a formed bond closes a ring in the product, and the size of the smallest."""
+    out = df.select("id", G.reaction_changes(col)["ring_made_size"].alias("ring_made_size"))
     return out.select("id", F.col("ring_made_size").isNotNull().alias("ring_bond_made"), "ring_made_size")
 
 
@@ -136,19 +110,8 @@ def ring_forming_columns(df: DataFrame, col: str = "rsmi") -> DataFrame:
     ring of 3 to 7 atoms and the total ring count rises.  Malformed molecules
     contribute neither bonds nor rings here.
     """
-    g = with_graphs(df, col)
-
-    def rings(field, graphs):
-        # Ring-closure pairs of each well-formed molecule; malformed ones count none.
-        per = F.transform(S.molecules(field), lambda m, i: F.when(
-            F.element_at(graphs, i + 1)["malformed"], F.lit(0)).otherwise(S.ring_count(m)))
-        return F.aggregate(per, F.lit(0), lambda a, x: a + x)
-
-    change = rings(S.product_field(col), F.col("_pg")) - rings(S.reactant_field(col), F.col("_rg"))
-    out = g.withColumn("ring_made_size", new_ring_size(F.col("_rg"), F.col("_pg")).cast("int")) \
-           .withColumn("ring_change", change.cast("int")).drop("_rg", "_pg")
-    return out.withColumn("ring_breaker", F.coalesce(
-        F.col("ring_made_size").between(3, 7) & (F.col("ring_change") >= 1), F.lit(False)))
+    return df.select("*", G.reaction_changes(col).alias("_c")).select(
+        *df.columns, "_c.ring_made_size", "_c.ring_change", "_c.ring_breaker")
 
 
 def flag_ring_forming(df: DataFrame, col: str = "rsmi") -> DataFrame:
@@ -157,191 +120,55 @@ def flag_ring_forming(df: DataFrame, col: str = "rsmi") -> DataFrame:
 
 # ---- stereo -------------------------------------------------------------------
 
-def _chiral_atoms(graphs: Column) -> Column:
-    """``array<struct<map, mark>>`` of mapped atoms with their chirality mark."""
-    def per(g):
-        atoms = g["atoms"]
-        return F.transform(F.filter(F.sequence(F.lit(1), F.greatest(F.size(atoms), F.lit(1))),
-                                    lambda i: (i <= F.size(atoms)) & F.element_at(g["maps"], i).isNotNull()),
-                           lambda i: F.struct(F.element_at(g["maps"], i).alias("map"),
-                                              F.coalesce(G.atom_chirality(F.element_at(atoms, i)),
-                                                         F.lit("")).alias("mark")))
-    return F.flatten(F.transform(graphs, per))
-
-
 def stereo_changes(df: DataFrame, col: str = "rsmi") -> DataFrame:
-    """Chirality marks of mapped atoms compared across the reaction.
+    """Chirality of mapped atoms compared across the reaction.
 
     A centre is created when a product atom has a mark its reactant atom
-    (same map number) lacks, removed in the opposite case, and changed when
-    both have different marks.  ``stereo_centre_outside`` is true when a
-    created or changed centre lies outside the reaction centre (atoms of
-    formed, broken or changed bonds).  Marks are compared as written, without
-    normalizing for neighbour order.
+    (same map number) lacks, removed in the opposite case, and inverted when
+    both have marks that differ after correcting for the order in which
+    neighbours are written.  A neighbour that is replaced keeps its place; with
+    more replaced, the orders cannot be compared and no change is counted.
+    ``stereo_centre_outside``: a created or inverted centre has no changed bond.
     """
-    g = with_graphs(df, col)
-    ra, pa = _chiral_atoms(F.col("_rg")), _chiral_atoms(F.col("_pg"))
-    centre = _centre_maps(F.col("_rg"), F.col("_pg"))
-
-    def stats(s):
-        pairs = F.transform(s["pa"], lambda p: F.struct(
-            p["map"].alias("map"), p["mark"].alias("pmark"),
-            F.coalesce(F.try_element_at(F.filter(s["ra"], lambda x: x["map"] == p["map"]), F.lit(1))["mark"],
-                       F.lit("")).alias("rmark")))
-        created = F.filter(pairs, lambda p: (p["pmark"] != F.lit("")) & (p["rmark"] == F.lit("")))
-        removed = F.filter(pairs, lambda p: (p["pmark"] == F.lit("")) & (p["rmark"] != F.lit("")))
-        changed = F.filter(pairs, lambda p: p["pmark"] != p["rmark"])
-        moved = F.filter(pairs, lambda p: (p["pmark"] != F.lit("")) & (p["pmark"] != p["rmark"]))
-        outside = F.exists(moved, lambda p: ~F.array_contains(s["centre"], p["map"]))
-        return F.struct(F.size(changed).alias("stereo_centre_changes"),
-                        (F.size(created) > 0).alias("stereo_centre_created"),
-                        (F.size(removed) > 0).alias("stereo_centre_removed"),
-                        outside.alias("stereo_centre_outside"))
-
-    out = g.select("id", G.let(F.struct(ra.alias("ra"), pa.alias("pa"), centre.alias("centre")), stats).alias("s"))
-    return out.select("id", "s.*")
-
-
-def _centre_maps(rg: Column, pg: Column) -> Column:
-    """Map numbers of atoms in formed, broken or changed bonds."""
-    return sqlfuncs.call("centre_maps", rg, pg)
+    return df.select("id", G.stereo_flags(col).alias("s")).select("id", "s.*")
 
 
 # ---- fingerprints and keys ------------------------------------------------------
 
-def _atom_invariant(tok: Column, degree: Column, with_chirality: bool) -> Column:
-    parts = [S.token_element(tok), G.atom_is_aromatic(tok).cast("string"), G.atom_charge(tok).cast("string"),
-             F.coalesce(G.atom_hydrogens(tok), F.lit(-1)).cast("string"), degree.cast("string")]
-    if with_chirality:
-        parts.append(F.coalesce(G.atom_chirality(tok), F.lit("")))
-    return F.xxhash64(F.concat_ws("|", *parts))
-
-
-def _neighbour_lists(g: Column) -> Column:
-    """For each atom (1-based position), its ``(neighbour index, bond order)`` list."""
-    n = F.size(g["atoms"])
-    return F.transform(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))), lambda i: F.transform(
-        F.filter(g["bonds"], lambda b: (b["a"] == i) | (b["b"] == i)),
-        lambda b: F.struct(F.when(b["a"] == i, b["b"]).otherwise(b["a"]).alias("j"), b["order"].alias("o"))))
-
-
-def refined_ids(g: Column, rounds: int, with_chirality: bool = False) -> Column:
-    """Atom identifiers after ``rounds`` of neighbourhood hashing, every round kept.
-
-    Round 0 hashes each atom's own invariants (element, aromaticity, charge,
-    explicit hydrogens, degree; map numbers excluded); round k hashes the
-    previous identifier with the sorted ``(bond order, neighbour identifier)``
-    list, which is independent of atom order.  Returns ``array<array<long>>``
-    indexed by round.
-    """
-    def body(nb):
-        n = F.size(g["atoms"])
-        idx = F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0)))
-        init = F.filter(F.transform(idx, lambda i: F.when(i < n, _atom_invariant(
-            F.element_at(g["atoms"], i + 1), F.size(F.element_at(nb, i + 1)), with_chirality))),
-            lambda x: x.isNotNull())
-
-        def step(acc, _r):
-            prev = F.element_at(acc, -1)
-            nxt = F.transform(prev, lambda h, i: F.xxhash64(h, F.array_sort(F.transform(
-                F.element_at(nb, i + 1), lambda e: F.struct(e["o"], F.element_at(prev, e["j"] + 1))))))
-            return F.concat(acc, F.array(nxt))
-
-        return F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), F.array(init), step)
-
-    return G.let(_neighbour_lists(g), body)
-
-
-def circular_fingerprint_column(field, radius: int = 2, bits: int = 2048, chirality: bool = False) -> Column:
-    """Sorted set bits of a hashed circular fingerprint of all molecules of a field."""
-    graphs = G.molecule_graphs(field)
-    per_mol = F.transform(graphs, lambda g: F.flatten(refined_ids(g, radius, chirality)))
-    ids = F.flatten(per_mol)
-    return F.array_sort(F.array_distinct(F.transform(ids, lambda h: F.pmod(h, F.lit(bits)).cast("int"))))
-
-
-def circular_fingerprint(df: DataFrame, col: str = "rsmi", radius: int = 2, bits: int = 2048,
-                         chirality: bool = False) -> DataFrame:
-    """Product fingerprint per reaction: ``id, bits (array<int>), n_bits``."""
-    fp = circular_fingerprint_column(S.product_field(col), radius, bits, chirality)
-    out = df.select("id", fp.alias("bits"))
+def circular_fingerprint(df: DataFrame, col: str = "rsmi", radius: int = 2, bits: int = 2048) -> DataFrame:
+    """Product fingerprint per reaction: ``id, bits (sorted array<int>), n_bits``."""
+    hashes = G.environments(S.product_field(col), radius)
+    out = df.select("id", hashes.alias("h")).select("id", F.array_sort(F.array_distinct(
+        F.transform("h", lambda h: F.pmod(h, F.lit(bits)).cast("int")))).alias("bits"))
     return out.withColumn("n_bits", F.size("bits"))
 
 
-def molecule_key_column(mol, rounds: int = 4) -> Column:
-    """Structure key of one molecule text: the hash of its sorted final atom
-    identifiers, with the atom and bond counts, as 16 hex digits."""
-    def body(g):
-        final = F.element_at(refined_ids(g, rounds, with_chirality=True), -1)
-        return F.lower(F.lpad(F.hex(F.xxhash64(F.array_sort(final), F.size(g["atoms"]), F.size(g["bonds"]))),
-                              16, "0"))
-    return G.let(G.parse_molecule(S.unmap(mol)), body)
-
-
-def molecule_keys(df: DataFrame, col: str = "rsmi", rounds: int = 4) -> DataFrame:
+def molecule_keys(df: DataFrame, col: str = "rsmi") -> DataFrame:
     """One row per distinct unmapped molecule of the corpus with its structure key.
 
     The distinct step is an aggregate with map-side combining, so a molecule
     that occurs in millions of reactions (a solvent) costs one row per task.
     """
     mols = _molecule_rows(df, col).select(S.unmap("smiles").alias("smiles")).distinct()
-    out = mols.select("smiles", molecule_key_column("smiles", rounds).alias("mol_key"),
-                      F.size(S.atom_tokens("smiles", with_wildcard=True)).alias("n_atoms"))
-    return out
+    return mols.select("smiles", G.molecule_key("smiles").alias("mol_key"),
+                       F.size(S.atom_tokens("smiles", with_wildcard=True)).alias("n_atoms"))
 
 
 # ---- reaction centres -----------------------------------------------------------
 
-def _centre_signature(graphs: Column, centre: Column, radius: int) -> Column:
-    """Sorted atom labels within ``radius`` bonds of centre atoms, over all molecules."""
-    def per(g):
-        n = F.size(g["atoms"])
-        idx = F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0)))
-        seeds = F.filter(idx, lambda i: (i < n) & F.array_contains(centre, F.element_at(g["maps"], i + 1)))
-
-        def grow(acc, _r):
-            nb = F.flatten(F.transform(acc, lambda v: F.transform(
-                F.filter(g["bonds"], lambda b: (b["a"] == v) | (b["b"] == v)),
-                lambda b: F.when(b["a"] == v, b["b"]).otherwise(b["a"]))))
-            return F.array_distinct(F.concat(acc, nb))
-
-        region = F.aggregate(F.sequence(F.lit(1), F.lit(radius)), seeds, grow) if radius > 0 else seeds
-        labels = F.transform(region, lambda i: S.unmap(F.element_at(g["atoms"], i + 1)))
-        inner = F.filter(g["bonds"], lambda b: F.array_contains(region, b["a"]) & F.array_contains(region, b["b"]))
-        def bond_label(b):
-            pair = F.array_sort(F.array(S.unmap(F.element_at(g["atoms"], b["a"] + 1)),
-                                        S.unmap(F.element_at(g["atoms"], b["b"] + 1))))
-            return F.concat(F.element_at(pair, 1), F.lit("~"), b["order"], F.lit("~"), F.element_at(pair, 2))
-
-        bond_labels = F.transform(inner, bond_label)
-        return F.when(F.size(region) > 0, F.concat(F.array_join(F.array_sort(labels), ","), F.lit("|"),
-                                                   F.array_join(F.array_sort(bond_labels), ",")))
-
-    return F.array_join(F.array_sort(F.filter(F.transform(graphs, per), lambda x: x.isNotNull())), ".")
-
-
 def centre_templates(df: DataFrame, col: str = "rsmi", radius: int = 1) -> DataFrame:
     """Reaction-centre signature per reaction: ``retro_template`` is
     ``product signature>>reactant signature`` over the atoms within ``radius``
     bonds of changed atoms (map numbers removed, labels sorted), so reactions
-    with the same local change share it.  ``template_hash`` is its SHA-256.
-    ``template_error`` says why no signature exists (malformed molecule,
-    repeated map numbers or no changed bond); the other two are then null.
+    with the same local change share it.  Ring-forming reactions take the changed
+    atoms, the new ring and the heteroatoms bonded to them instead.
+    ``template_hash`` is its SHA-256.  ``template_error`` says why no signature
+    exists (malformed molecule, repeated map numbers or no changed bond); the
+    other two are then null.
     """
-    g = with_graphs(df, col)
-    bc = bond_change_columns(F.col("_rg"), F.col("_pg"))
-    centre = _centre_maps(F.col("_rg"), F.col("_pg"))
-    malformed = F.exists(F.concat(F.col("_rg"), F.col("_pg")), lambda m: m["malformed"])
-    work = g.select("id", "_rg", "_pg", bc.alias("bc"), centre.alias("centre"), malformed.alias("malformed"))
-    error = (F.when(F.col("malformed"), F.lit("malformed molecule"))
-             .when(~F.col("bc.maps_unique"), F.lit("repeated map numbers"))
-             .when(F.size("centre") == 0, F.lit("no changed bond")))
-    template = F.concat(_centre_signature(F.col("_pg"), F.col("centre"), radius), F.lit(">>"),
-                        _centre_signature(F.col("_rg"), F.col("centre"), radius))
-    out = work.select("id", error.alias("template_error"), template.alias("t"))
-    return out.select("id", F.when(F.col("template_error").isNull(), F.col("t")).alias("retro_template"),
-                      F.when(F.col("template_error").isNull(), F.sha2(F.col("t"), 256)).alias("template_hash"),
-                      "template_error")
+    out = df.select("id", G.centre_signature(col, radius).alias("s"))
+    return out.select("id", F.col("s.template").alias("retro_template"),
+                      F.sha2("s.template", 256).alias("template_hash"), F.col("s.error").alias("template_error"))
 
 
 def tag_disconnections(df: DataFrame, col: str = "rsmi") -> DataFrame:
@@ -351,8 +178,6 @@ def tag_disconnections(df: DataFrame, col: str = "rsmi") -> DataFrame:
     removes every other map number; ``product`` is the untagged, unmapped
     product; ``reactants`` the unmapped reactants.
     """
-    g = with_graphs(df, col)
-    centre = _centre_maps(F.col("_rg"), F.col("_pg"))
     prod = S.product_field(col)
     pieces = F.regexp_extract_all(prod, F.lit(r"(\[[^\]]*\]|[^\[]+|\[)"), 1)
 
@@ -365,7 +190,7 @@ def tag_disconnections(df: DataFrame, col: str = "rsmi") -> DataFrame:
         return F.struct(F.array_join(F.transform(marked, lambda m: m["t"]), "").alias("tagged_product"),
                         F.size(F.filter(marked, lambda m: m["site"])).alias("n_tagged"))
 
-    work = g.select("id", F.col(col), centre.alias("centre"))
+    work = df.select("id", F.col(col), G.reaction_changes(col)["centre"].alias("centre"))
     # The centre is bound once per row, not re-evaluated for every atom token.
     out = work.select("id", G.let(F.col("centre"), tag).alias("tg"), S.unmap(prod).alias("product"),
                       S.unmap(S.reactant_field(col)).alias("reactants"))

@@ -117,3 +117,54 @@ def test_ring_forming_matches_brute_force(rows):
         size = B.new_ring_size(t)
         want[rid] = (size, change, size is not None and 3 <= size <= 7 and change >= 1)
     assert got == want
+
+
+@pytest.mark.parametrize("rsmi, expected", [
+    # One centre written in two ways.
+    ("[CH3:1][C@:2]([F:3])([Cl:4])[Br:5]>>[F:3][C@@:2]([CH3:1])([Cl:4])[Br:5]", (0, False, False, False)),
+    # A true inversion, with the same neighbour order.
+    ("[CH3:1][C@:2]([F:3])([Cl:4])[Br:5]>>[CH3:1][C@@:2]([F:3])([Cl:4])[Br:5]", (1, False, False, True)),
+    # An implicit hydrogen follows the atom before it, or comes first, which is one swap.
+    ("[CH3:1][C@H:2]([F:3])[Cl:4]>>[C@@H:2]([CH3:1])([F:3])[Cl:4]", (0, False, False, False)),
+    ("[CH3:1][C@H:2]([F:3])[Cl:4]>>[C@H:2]([CH3:1])([F:3])[Cl:4]", (1, False, False, True)),
+    # A ring label stands for the atom that closes the ring.
+    ("[CH3:1][C@H:2]1[CH2:3][O:4]1>>[CH3:1][C@@H:2]1[O:4][CH2:3]1", (0, False, False, False)),
+    # A leaving group is replaced in its place: kept, then inverted.
+    ("[CH3:1][C@H:2]([F:3])Br.[OH2:6]>>[CH3:1][C@H:2]([F:3])[OH:6]", (0, False, False, False)),
+    ("[CH3:1][C@H:2]([F:3])Br.[OH2:6]>>[CH3:1][C@@H:2]([F:3])[OH:6]", (1, False, False, False)),
+    ("[CH3:1][C:2](=[O:3])[F:4]>>[CH3:1][C@H:2]([OH:3])[F:4]", (1, True, False, False)),
+    ("[CH3:1][C@H:2]([OH:3])[F:4]>>[CH3:1][C:2](=[O:3])[F:4]", (1, False, True, False)),
+])
+def test_stereo_changes_allow_for_neighbour_order(spark, rsmi, expected):
+    row = GO.stereo_changes(_one(spark, rsmi)).collect()[0]
+    assert tuple(row)[1:] == expected
+
+
+def test_molecule_keys_tell_ring_systems_apart(spark):
+    texts = ["C1CCC2CCCCC2C1", "C1CCCC1C1CCCC1", "C12CCCCC1CCCC2", "F[C@H](Cl)Br", "Cl[C@@H](F)Br", "F[C@@H](Cl)Br"]
+    df = spark.createDataFrame([(str(i), f"{t}>>C") for i, t in enumerate(texts)], "id string, rsmi string")
+    keys = {r.smiles: r.mol_key for r in GO.molecule_keys(df).collect()}
+    fused, apart, fused_again, left, left_again, right = (keys[t] for t in texts)
+    assert fused == fused_again != apart
+    assert left == left_again != right
+
+
+def test_centre_templates(spark):
+    df = spark.createDataFrame([
+        ("same", "[CH3:1][OH:2].[NH2:9]C>>[CH3:1][OH:2]"),
+        ("swap", "[CH3:1][CH2:2]Br.[OH2:3]>>[CH3:1][CH2:2][OH:3]"),
+        ("again", "[OH2:7].Br[CH2:5][CH3:6]>>[OH:7][CH2:5][CH3:6]"),
+        ("ring", "[CH2:1]([CH2:2][CH2:3][CH2:4][OH:5])Br>>[CH2:1]1[CH2:2][CH2:3][CH2:4][O:5]1"),
+        ("bad", "C(C>>CC"), ("twice", "[CH3:1][CH3:1]>>[CH3:1]")], "id string, rsmi string")
+    rows = {r.id: r for r in GO.centre_templates(df).collect()}
+    assert rows["same"].template_error == "no changed bond" and rows["same"].retro_template is None
+    assert rows["bad"].template_error == "malformed molecule"
+    assert rows["twice"].template_error == "repeated map numbers"
+    assert rows["swap"].template_hash == rows["again"].template_hash is not None
+    # A new ring is in its template as a whole.
+    assert rows["ring"].retro_template.startswith("[CH2],[CH2],[CH2],[CH2],[O]|")
+
+
+def test_tagged_products_mark_changed_atoms(spark):
+    row = GO.tag_disconnections(_one(spark, "[CH3:1][CH2:2]Br.[OH2:3]>>[CH3:1][CH2:2][OH:3]")).collect()[0]
+    assert tuple(row)[1:] == ("[CH3][CH2:1][OH:1]", "[CH3][CH2][OH]", "[CH3][CH2]Br.[OH2]", 2)
