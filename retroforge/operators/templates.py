@@ -10,9 +10,12 @@ materialised row by row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retroforge.functions import graph as G
 from retroforge.functions import smiles as S
 from retroforge.functions.ordering import sorted_codes
 from retroforge.operators.profiles import attach_totals
@@ -260,6 +263,29 @@ def ring_library(selected: DataFrame, ring_flags: DataFrame) -> DataFrame:
     return kept.join(rings, "rxn_id", "left_semi").select("rxn_id", "template_hash", "support")
 
 
+def reshape_columns(df: DataFrame, keep: Sequence[str], names: dict[str, str] | None = None,
+                    constants: dict | None = None) -> DataFrame:
+    """The columns ``keep``, in that order, renamed all at once (so names can be
+    swapped); a column that ``df`` lacks takes its value from ``constants``."""
+    names, constants = names or {}, constants or {}
+    return df.select(*[(F.col(c) if c in df.columns else F.lit(constants[c])).alias(names.get(c, c)) for c in keep])
+
+
+def published_library(selected: DataFrame, raw: DataFrame) -> DataFrame:
+    """The kept library in the layout that model training reads.
+
+    Only reactions of kept rows are read as graphs.
+    """
+    kept = selected.filter(F.col("library") == "kept")
+    texts = raw_by_id(raw.join(kept.select("rxn_id"), "rxn_id", "left_semi")).select(
+        "rxn_id", "mapped_rxn", S.reaction_hash("mapped_rxn").alias("reaction_hash"),
+        S.clean_class("classification").alias("class"), G.reaction_changes("mapped_rxn")["ring_breaker"].alias("ring_breaker"))
+    return reshape_columns(
+        kept.join(texts, "rxn_id"),
+        ["mapped_rxn", "reaction_hash", "class", "ring_breaker", "retro_template", "template_hash"],
+        {"mapped_rxn": "reaction_smiles", "class": "classification"})
+
+
 def split_libraries(selected: DataFrame) -> tuple[DataFrame, DataFrame]:
     return selected.filter(F.col("library") == "kept"), selected.filter(F.col("library") == "discarded")
 
@@ -335,6 +361,10 @@ def ring_library_job(spark: SparkSession, d: str) -> DataFrame:
     return ring_library(select_templates(_runs(spark, d), raw), flag_ring_forming(texts))
 
 
+def published_library_job(spark: SparkSession, d: str) -> DataFrame:
+    return published_library(select_templates(_runs(spark, d), _raw(spark, d)), _raw(spark, d))
+
+
 def write_catalog(catalog: DataFrame, path: str) -> None:
     """The template catalog as JSON records."""
     catalog.write.mode("overwrite").json(path)

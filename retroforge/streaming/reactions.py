@@ -12,8 +12,8 @@
 
 No watermark is set: every late row is applied, and the de-duplication state
 keeps one key per record id (state is partitioned across executors and kept
-in the checkpoint).  The jobs read a folder of Parquet batch files; the file
-source lists new files on every trigger.
+in the checkpoint).  The jobs read Parquet batch files, be the table one file
+or a folder of part files; the file source lists new files on every trigger.
 """
 
 from __future__ import annotations
@@ -29,10 +29,10 @@ from retroforge.sources.imports import confidence_ok, to_imported
 from retroforge.sources.tables import RAW_REACTIONS_SCHEMA
 
 
-def raw_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw reaction batch files of ``folder`` read as a stream with the declared schema."""
-    reader = spark.readStream.schema(RAW_REACTIONS_SCHEMA).option("pathGlobFilter", pattern)
+def raw_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw reaction batch files of ``folder`` (or of all folders and files that it
+    matches as a pattern) read as a stream with the declared schema."""
+    reader = spark.readStream.schema(RAW_REACTIONS_SCHEMA).option("pathGlobFilter", "*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -106,7 +106,7 @@ def dedup_from_groups(groups: DataFrame) -> DataFrame:
 
 def _run(spark: SparkSession, data_dir: str, name: str, starter):
     base = scratch_path(spark, name)
-    query = starter(raw_stream(spark, data_dir, "raw_reactions*.parquet"),
+    query = starter(raw_stream(spark, os.path.join(data_dir, "raw_reactions*.parquet")),
                     os.path.join(base, "out"), os.path.join(base, "checkpoint"))
     query.awaitTermination()
     return os.path.join(base, "out")

@@ -34,6 +34,16 @@ def _stage(folder, names, target):
                 os.link(os.path.join(src, f), os.path.join(target, f"{name}-{f}"))
 
 
+def test_jobs_read_tables_stored_as_folders(spark, sf_tiny, tmp_path):
+    raw = read_table(spark, sf_tiny, "raw_reactions")
+    raw.repartition(3).write.parquet(str(tmp_path / "raw_reactions.parquet"))
+    streamed, batch = ST.stream_import_reactions_job(spark, str(tmp_path)), import_reactions(raw)
+    assert streamed.exceptAll(batch).isEmpty() and batch.exceptAll(streamed).isEmpty()
+    for job in (ST.stream_source_profile_job, ST.stream_dedup_reactions_job):
+        parts, whole = job(spark, str(tmp_path)), job(spark, sf_tiny)
+        assert parts.exceptAll(whole).isEmpty() and whole.exceptAll(parts).isEmpty()
+
+
 def test_import_and_dedup_survive_restart(spark, sf_small, tmp_path):
     raw = read_table(spark, sf_small, "raw_reactions")
     staging, incoming = str(tmp_path / "staging"), str(tmp_path / "incoming")

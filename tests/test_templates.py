@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retroforge.operators import templates as TL
+from retroforge.sources.tables import read_delimited, write_delimited
 from tests.oracle import assert_same
 
 CASES = [
@@ -47,3 +48,18 @@ def test_codes_are_dense(spark, sf_small):
     codes = TL.encode_labels_job(spark, sf_small).select("template_code").distinct()
     n = codes.count()
     assert codes.agg(F.min("template_code"), F.max("template_code")).first() == (0, n - 1)
+
+
+def test_reshape_columns_renames_all_at_once(spark):
+    df = spark.createDataFrame([(1, 2, 3)], "a int, b int, c int")
+    out = TL.reshape_columns(df, ["b", "a", "d"], {"a": "b", "b": "a"}, {"d": "x"})
+    assert out.columns == ["a", "b", "d"] and tuple(out.first()) == (2, 1, "x")
+
+
+def test_published_library_is_written_and_read_back(spark, sf_small, tmp_path):
+    library = TL.published_library_job(spark, sf_small)
+    write_delimited(library, str(tmp_path / "library"))
+    back = read_delimited(spark, str(tmp_path / "library"), library.schema)
+    kept = TL.select_templates_job(spark, sf_small).filter("library = 'kept'")
+    assert back.count() == kept.count() > 0
+    assert back.exceptAll(library).isEmpty()
