@@ -38,10 +38,10 @@ def test_jobs_read_tables_stored_as_folders(spark, sf_tiny, tmp_path):
     raw = read_table(spark, sf_tiny, "raw_reactions")
     raw.repartition(3).write.parquet(str(tmp_path / "raw_reactions.parquet"))
     streamed, batch = ST.stream_import_reactions_job(spark, str(tmp_path)), import_reactions(raw)
-    assert streamed.exceptAll(batch).isEmpty() and batch.exceptAll(streamed).isEmpty()
+    assert streamed.exceptAll(batch).count() == 0 == batch.exceptAll(streamed).count()
     for job in (ST.stream_source_profile_job, ST.stream_dedup_reactions_job):
         parts, whole = job(spark, str(tmp_path)), job(spark, sf_tiny)
-        assert parts.exceptAll(whole).isEmpty() and whole.exceptAll(parts).isEmpty()
+        assert parts.exceptAll(whole).count() == 0 == whole.exceptAll(parts).count()
 
 
 def test_import_and_dedup_survive_restart(spark, sf_small, tmp_path):

@@ -62,4 +62,4 @@ def test_published_library_is_written_and_read_back(spark, sf_small, tmp_path):
     back = read_delimited(spark, str(tmp_path / "library"), library.schema)
     kept = TL.select_templates_job(spark, sf_small).filter("library = 'kept'")
     assert back.count() == kept.count() > 0
-    assert back.exceptAll(library).isEmpty()
+    assert back.exceptAll(library).count() == 0
