@@ -37,11 +37,11 @@ def _stage(folder, names, target):
 def test_jobs_read_tables_stored_as_folders(spark, sf_tiny, tmp_path):
     raw = read_table(spark, sf_tiny, "raw_reactions")
     raw.repartition(3).write.parquet(str(tmp_path / "raw_reactions.parquet"))
-    streamed, batch = ST.stream_import_reactions_job(spark, str(tmp_path)), import_reactions(raw)
-    assert streamed.exceptAll(batch).count() == 0 == batch.exceptAll(streamed).count()
+    streamed = ST.stream_import_reactions_job(spark, str(tmp_path))
+    assert sorted(map(str, streamed.collect())) == sorted(map(str, import_reactions(raw).collect()))
     for job in (ST.stream_source_profile_job, ST.stream_dedup_reactions_job):
         parts, whole = job(spark, str(tmp_path)), job(spark, sf_tiny)
-        assert parts.exceptAll(whole).count() == 0 == whole.exceptAll(parts).count()
+        assert sorted(map(str, parts.collect())) == sorted(map(str, whole.collect()))
 
 
 def test_import_and_dedup_survive_restart(spark, sf_small, tmp_path):
