@@ -164,15 +164,16 @@ def relabel_and_dedup(rows: DataFrame, key: str = "reaction_hash", label: str =
     return out.select(key, F.col("_first_row.id").alias("id"), label, "n_rows")
 
 
-def provenance_index(rows: DataFrame, key: str = "reaction_hash", order=("loaded_at", "id")) -> DataFrame:
-    """Record ids per reaction in load order.
+def provenance_index(rows: DataFrame, key: str | list[str] = "reaction_hash", order=("loaded_at", "id")) -> DataFrame:
+    """Record ids per reaction (or per combination of several key columns) in load order.
 
     The list is the output format; upstream jobs can keep the long form
     ``(reaction_hash, id)`` instead when one reaction is very common.
     """
     item = F.struct(*[F.col(c) for c in order])
-    out = rows.groupBy(key).agg(F.array_sort(F.collect_list(item)).alias("_ids"))
-    return out.select(key, F.transform("_ids", lambda x: x["id"]).alias("ids"),
+    keys = [key] if isinstance(key, str) else key
+    out = rows.groupBy(*keys).agg(F.array_sort(F.collect_list(item)).alias("_ids"))
+    return out.select(*keys, F.transform("_ids", lambda x: x["id"]).alias("ids"),
                       F.size("_ids").alias("n_ids"))
 
 

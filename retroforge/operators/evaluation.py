@@ -11,7 +11,9 @@ so each window partition is small; all metrics are then plain aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retroforge.functions import smiles as S
@@ -96,6 +98,58 @@ def ring_broken(preds: DataFrame, ring_flags: DataFrame, raw: DataFrame) -> Data
     return j.select("rxn_id", breaking.alias("ring_breaking"), broken.alias("ring_broken"))
 
 
+#: Lists of a one-step report and the types of their entries.
+ONE_STEP_FIELDS = {
+    "target": "string", "expected reactants": "string", "found expected": "boolean", "rank of expected": "int",
+    "ring broken": "boolean", "ring breaking": "boolean", "non-applicable": "int"}
+
+
+def one_step_report(matched: DataFrame, rings: DataFrame, raw: DataFrame) -> DataFrame:
+    """``rxn_id`` and the ``ONE_STEP_FIELDS`` of each test reaction.
+
+    ``matched`` and ``rings`` come from ``match_predictions`` and ``ring_broken``.  Texts
+    are null where the raw reaction has none.
+    """
+    texts = raw_by_id(raw).select("rxn_id", S.unmap(S.product_field("mapped_rxn")).alias("target"),
+                                  S.unmap(S.reactant_field("mapped_rxn")).alias("expected reactants"))
+    return matched.join(rings, "rxn_id").join(texts, "rxn_id", "left").select(
+        "rxn_id", "target", "expected reactants", F.col("found").alias("found expected"),
+        F.col("rank_last").alias("rank of expected"), F.col("ring_broken").alias("ring broken"),
+        F.col("ring_breaking").alias("ring breaking"), F.col("non_applicable").alias("non-applicable"))
+
+
+def metric_rows(section: str, one_row: DataFrame) -> DataFrame:
+    """The columns of a one-row table as ``section, metric, value`` rows."""
+    values = one_row.select(*[F.col(c).cast("double").alias(c) for c in one_row.columns])
+    return values.unpivot([], values.columns, "metric", "value").select(F.lit(section).alias("section"), "metric", "value")
+
+
+def percent(flag) -> Column:
+    """Share of true among the values that are not null, as a percentage."""
+    return 100.0 * F.avg((F.col(flag) if isinstance(flag, str) else flag).cast("int"))
+
+
+def model_report(log: DataFrame, one_step: DataFrame, search: DataFrame, recovery: DataFrame) -> DataFrame:
+    """All metrics of a trained model in one table: training, one-step, finding and recovery.
+
+    ``one_step`` comes from ``one_step_report`` and ``recovery`` from
+    ``routes.recovery_report``.  A metric without values is null.
+    """
+    metrics = [c for c in log.columns if c != "epoch"]
+    sections = [
+        metric_rows("training", log.agg(*[F.max_by(m, "epoch").alias(m) for m in metrics])),
+        metric_rows("onestep", one_step.agg(
+            percent("found expected").alias("pct_found"), F.avg("rank of expected").alias("mean_rank"),
+            percent("ring broken").alias("pct_ring_broken"), percent("ring breaking").alias("pct_ring_breaking"),
+            F.avg("non-applicable").alias("mean_non_applicable"))),
+        metric_rows("finding", search.agg(F.avg("first_solution_time").alias("mean_first_solution_time"),
+                                          percent("is_solved").alias("pct_solved"))),
+        metric_rows("recovery", recovery.agg(
+            percent("is solved").alias("pct_solved"), percent("found reference").alias("pct_found_reference"),
+            F.avg("closest to reference").alias("mean_distance"), F.avg("rank of closest").alias("mean_position")))]
+    return reduce(DataFrame.unionByName, sections)
+
+
 METRICS = ("loss", "accuracy", "top10_accuracy", "val_loss", "val_accuracy", "val_top10_accuracy", "lr")
 
 
@@ -158,6 +212,16 @@ def ring_broken_job(spark: SparkSession, d: str) -> DataFrame:
     return ring_broken(preds, flag_ring_forming(texts), raw)
 
 
+def one_step_report_job(spark: SparkSession, d: str) -> DataFrame:
+    return one_step_report(match_predictions_job(spark, d), ring_broken_job(spark, d), read_table(spark, d, "raw_reactions"))
+
+
+def model_report_job(spark: SparkSession, d: str) -> DataFrame:
+    from retroforge.operators.routes import recovery_report_job
+    return model_report(read_table(spark, d, "training_log"), one_step_report_job(spark, d),
+                        read_table(spark, d, "search_runs"), recovery_report_job(spark, d))
+
+
 def training_log_tail_job(spark: SparkSession, d: str) -> DataFrame:
     return training_log_tail(read_table(spark, d, "training_log"))
 
