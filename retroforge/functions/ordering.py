@@ -8,8 +8,8 @@ seed and never depend on partitioning or task scheduling.
 A plain ``row_number()`` over ``Window.partitionBy(group)`` sends a whole group
 to one task; one template or one document may hold a third of the corpus.
 ``group_rank`` instead ranks inside ``(group, bucket)`` sub-groups, where the
-bucket is drawn from the same hash, and adds each bucket's offset within its
-group.  The offsets come from a small table of bucket counts (at most
+bucket is the leading bits of the same hash, and adds each bucket's offset within
+its group; so ranks do not depend on how many buckets there are.  The offsets come from a small table of bucket counts (at most
 ``buckets`` rows per group), so no task ever holds more than about
 ``group size / buckets`` rows.
 """
@@ -25,21 +25,21 @@ def seeded_hash(seed: int, *cols) -> Column:
     return F.xxhash64(F.lit(int(seed)), *[F.col(c) if isinstance(c, str) else c for c in cols])
 
 
-def group_rank(df: DataFrame, keys: list[str], order: Column, tiebreak: str, buckets: int = 64,
+def group_rank(df: DataFrame, keys: list[str], order: Column, tiebreak: str, buckets: int = 4096,
                rank_col: str = "rank", size_col: str = "group_size", bucket: Column | None = None) -> DataFrame:
     """Add a 0-based rank of each row within its ``keys`` group and the group size.
 
-    Rows are ordered by ``(bucket, order)`` where ``bucket = pmod(order, buckets)``;
-    ``order`` should be a seeded hash of the row key; ``tiebreak`` (a unique
-    row key) orders rows whose hashes collide.  With
-    ``keys`` empty the rank is global.
+    ``order`` should be a seeded 64-bit hash of the row key; ``tiebreak`` (a unique
+    row key) orders rows whose hashes collide.  ``buckets`` is a power of two: more
+    of them give smaller tasks in a hot group and the same ranks.  With ``keys``
+    empty the rank is global.
 
     ``bucket`` replaces the hash bucket with an order-preserving one (such as a
     prefix of ``order``); the rank is then exactly the position by ``order``.
     """
     work = df.withColumn("_ord", order)
     if bucket is None:
-        work = work.withColumn("_bucket", F.pmod(F.col("_ord"), F.lit(buckets)).cast("int"))
+        work = work.withColumn("_bucket", F.shiftright(F.col("_ord"), 65 - buckets.bit_length()))
     else:
         work = work.withColumn("_bucket", bucket)
     group_cols = list(keys) + ["_bucket"]

@@ -80,6 +80,24 @@ def map_numbers(col) -> Column:
     return F.regexp_extract_all(_c(col), F.lit(MAP_NUMBER_PATTERN), 1)
 
 
+def carry_map_numbers(mapped, other) -> Column:
+    """The molecule ``other``, written without map numbers, with those of ``mapped``.
+
+    Atoms correspond in the order written.  Where the texts have different numbers of atoms, or
+    a mapped atom stands without brackets in ``other``, the result is ``mapped`` as it is.
+    """
+    number = F.transform(F.regexp_extract_all(_c(mapped), F.lit(ATOM_PATTERN), 1),
+                         lambda t: F.regexp_extract(t, r"(:[0-9]+)\]$", 1))
+    atoms = F.regexp_extract_all(_c(other), F.lit(ATOM_PATTERN), 1)
+    between = F.split(_c(other), ATOM_PATTERN, -1)
+    numbered = F.zip_with(atoms, number, lambda a, n: F.when(n == "", a).otherwise(F.regexp_replace(a, r"\]$", F.concat(n, F.lit("]")))))
+    text = F.concat(between[0], F.array_join(F.zip_with(
+        numbered, F.slice(between, 2, F.greatest(F.size(between) - 1, F.lit(0))), lambda a, b: F.concat(a, b)), ""))
+    fits = (F.size(atoms) == F.size(number)) & ~F.exists(
+        F.zip_with(atoms, number, lambda a, n: (n != "") & ~a.startswith("[")), lambda bare: bare)
+    return F.when(F.coalesce(fits, F.lit(False)), text).otherwise(_c(mapped))
+
+
 def sorted_join(arr) -> Column:
     return F.array_join(F.array_sort(_c(arr)), ".")
 

@@ -39,6 +39,19 @@ def _flag_rows(rows: DataFrame, occ: DataFrame, name: str) -> DataFrame:
 def structural_filter(rows: DataFrame, props: DataFrame, max_reactants: int = 5, max_unmapped: int = 3,
                       max_widows: int = 5, col: str = "rsmi") -> DataFrame:
     """Stage one: component counts, mapping defects and the pass flag."""
+    return structural_rules(rows, props, max_reactants, max_unmapped, max_widows, col).select(
+        "id", "n_reactants", "n_mapped_reactants", "n_products", "n_mapped_products", "unmapped_prod_atoms",
+        "widow_atoms", "passed")
+
+
+def structural_rules(rows: DataFrame, props: DataFrame, max_reactants: int = 5, max_unmapped: int = 3,
+                     max_widows: int = 5, col: str = "rsmi") -> DataFrame:
+    """The columns of ``structural_filter`` and ``invalid_reactant``.
+
+    A reaction that lost a reactant while it was processed (``has_unsanitizable_reactants``,
+    where ``rows`` has that column) counts as one with an invalid reactant.
+    """
+    lost = "has_unsanitizable_reactants" in rows.columns
     r = F.col(col)
     counts = component_counts(r)
     product = S.product_field(r)
@@ -49,18 +62,31 @@ def structural_filter(rows: DataFrame, props: DataFrame, max_reactants: int = 5,
                        unmapped.alias("unmapped_prod_atoms"), widow_atoms(r).alias("widow_atoms"))
     invalid = (molecule_occurrences(rows, col).filter(F.col("field") == 0)
                .join(props.filter(~F.col("valid")).select("smiles"), "smiles", "left_semi"))
+    if lost:
+        invalid = invalid.select("id").unionByName(rows.filter("has_unsanitizable_reactants").select("id"))
     flagged = _flag_rows(base, invalid, "invalid_reactant")
     passed = ~((F.col("n_products") != 1) | (F.col("n_mapped_products") == 0) | (F.col("n_reactants") == 0)
                | (F.col("n_mapped_reactants") == 0) | (F.col("n_mapped_reactants") > max_reactants)
                | (F.col("unmapped_prod_atoms") > max_unmapped) | (F.col("widow_atoms") > max_widows)
                | F.col("invalid_reactant"))
-    return flagged.select("id", "n_reactants", "n_mapped_reactants", "n_products", "n_mapped_products",
-                          "unmapped_prod_atoms", "widow_atoms", passed.alias("passed"))
+    return flagged.withColumn("passed", passed)
 
 
 def content_filter(rows: DataFrame, props: DataFrame, max_dynamic: int = 10, max_rings: int = 12,
                    banned=BANNED_CLASS_PREFIXES, col: str = "rsmi") -> DataFrame:
     """Stage two, row-local rules: ``n_dynamic``, ``max_rings`` and ``rejected``."""
+    return content_rules(rows, props, max_dynamic, max_rings, banned, col).select(
+        "id", "n_dynamic", "max_rings", F.array_contains(F.array(*CONTENT_RULES), True).alias("rejected"))
+
+
+#: Row-local rules of stage two, as flag columns of ``content_rules``.
+CONTENT_RULES = ("same_sides", "wildcard", "radical", "banned_class", "repeated_maps", "too_many_changed_bonds",
+                 "too_many_rings")
+
+
+def content_rules(rows: DataFrame, props: DataFrame, max_dynamic: int = 10, max_rings: int = 12,
+                  banned=BANNED_CLASS_PREFIXES, col: str = "rsmi") -> DataFrame:
+    """``n_dynamic``, ``max_rings`` and a flag for each of ``CONTENT_RULES``."""
     r = F.col(col)
     h = S.reaction_hash(r)
     rc = GO.ring_count_columns(col)
@@ -74,9 +100,10 @@ def content_filter(rows: DataFrame, props: DataFrame, max_dynamic: int = 10, max
     banned_cls = F.lit(False)
     for prefix in banned:
         banned_cls = banned_cls | F.coalesce(cls.startswith(prefix), F.lit(False))
-    rejected = (F.col("same_sides") | F.col("wildcard") | F.col("radical") | banned_cls
-                | ~F.col("bc.maps_unique") | (F.col("bc.n_dynamic") > max_dynamic) | (F.col("max_rings") > max_rings))
-    return flagged.select("id", F.col("bc.n_dynamic").alias("n_dynamic"), "max_rings", rejected.alias("rejected"))
+    return flagged.select("id", F.col("bc.n_dynamic").alias("n_dynamic"), "max_rings", "same_sides", "wildcard", "radical",
+                          banned_cls.alias("banned_class"), (~F.col("bc.maps_unique")).alias("repeated_maps"),
+                          (F.col("bc.n_dynamic") > max_dynamic).alias("too_many_changed_bonds"),
+                          (F.col("max_rings") > max_rings).alias("too_many_rings"))
 
 
 def product_size(col: str = "rsmi") -> F.Column:
@@ -198,8 +225,8 @@ def ring_size_profile(flags: DataFrame) -> DataFrame:
 def rule_attrition(stage1: DataFrame, stage2: DataFrame) -> DataFrame:
     """Rows hit by each selection rule, one row per ``(stage, rule)``.
 
-    ``stage1`` is ``structural_filter`` output; ``stage2`` holds the
-    stage-two flags of stage-one survivors (content, band, rare, sibling).
+    ``stage1`` is ``structural_rules`` output; ``stage2`` holds the stage-two
+    flags of stage-one survivors (``CONTENT_RULES``, band, rare, sibling).
     Rules of one stage overlap, so the counts are not additive.
     """
     s1 = stage1.agg(
@@ -210,13 +237,15 @@ def rule_attrition(stage1: DataFrame, stage2: DataFrame) -> DataFrame:
         F.count_if(F.col("n_mapped_reactants") > 5).alias("too_many_mapped_reactants"),
         F.count_if(F.col("unmapped_prod_atoms") > 3).alias("too_many_unmapped_product_atoms"),
         F.count_if(F.col("widow_atoms") > 5).alias("too_many_widow_atoms"),
+        F.count_if("invalid_reactant").alias("invalid_reactant"),
         F.count_if(~F.col("passed")).alias("any_rule"))
+    content_rejected = F.array_contains(F.array(*CONTENT_RULES), True)
     s2 = stage2.agg(
-        F.count_if("content_rejected").alias("content_rules"),
+        *[F.count_if(rule).alias(rule) for rule in CONTENT_RULES],
         F.count_if(~F.col("in_band")).alias("product_size_band"),
         F.count_if("rare_rejected").alias("rare_element"),
         F.count_if("sibling_rejected").alias("sibling_product"),
-        F.count_if(F.col("content_rejected") | ~F.col("in_band") | F.col("rare_rejected")
+        F.count_if(content_rejected | ~F.col("in_band") | F.col("rare_rejected")
                    | F.col("sibling_rejected")).alias("any_rule"))
     one = [c for c in s1.columns]
     two = [c for c in s2.columns]

@@ -8,18 +8,30 @@ touched once for each of its reactants, however long the chains are.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from retroforge.functions import smiles as S
 from retroforge.operators.profiles import with_reaction_hash
 from retroforge.operators.routes import read_stock, stock_molecules
-from retroforge.session import cut_lineage
+from retroforge.session import scratch_path
 from retroforge.sources.imports import ACCEPTED_ROWS_SQL, reaction_rows
 from retroforge.sources.tables import read_table
 
-#: Levels after which the molecules reached so far are written as one table.
-COMPACT_EVERY = 16
+
+def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """``df`` written below the job's shared folder and read again, its size now known to the optimizer."""
+    df.write.parquet(os.path.join(folder, name))
+    return df.sparkSession.read.schema(df.schema).parquet(os.path.join(folder, name))
+
+
+def levels(like: DataFrame, folder: str, name: str) -> DataFrame:
+    """All levels stored so far as ``name/depth=<n>``, with the columns of one of them and ``depth``."""
+    columns = StructType([*like.schema.fields, StructField("depth", IntegerType())])
+    return like.sparkSession.read.schema(columns).parquet(os.path.join(folder, name))
 
 
 def reaction_sides(reactions: DataFrame) -> DataFrame:
@@ -38,34 +50,35 @@ def mine_routes(reactions: DataFrame, stock: DataFrame) -> DataFrame:
     smallest), ``n_reactions`` (a molecule needed twice is made twice) and ``leaves``
     (the stock molecules it starts from, sorted).
     """
-    sides = cut_lineage(reaction_sides(reactions))
-    needs = cut_lineage(sides.select("reaction_hash", F.explode("reactants").alias("smiles"))
-                        .groupBy("reaction_hash", "smiles").agg(F.count(F.lit(1)).alias("times")))
+    folder = scratch_path(reactions.sparkSession, "mined-routes")
+    sides = stored(reaction_sides(reactions), folder, "sides")
+    needs = stored(sides.select("reaction_hash", F.explode("reactants").alias("smiles"))
+                   .groupBy("reaction_hash", "smiles").agg(F.count(F.lit(1)).alias("times")), folder, "needs")
     gives = sides.select("reaction_hash", F.explode(F.array_distinct("products")).alias("smiles"))
     waiting = needs.groupBy("reaction_hash").agg(F.count(F.lit(1)).alias("missing"))
-    reached = frontier = cut_lineage(stock.select(
-        "smiles", F.lit(0).alias("depth"), F.lit(None).cast("string").alias("reaction_hash"),
-        F.lit(0).cast("long").alias("n_reactions"), F.array("smiles").alias("leaves")).dropDuplicates(["smiles"]))
+    frontier = stored(stock.select("smiles", F.lit(None).cast("string").alias("reaction_hash"),
+                                   F.lit(0).cast("long").alias("n_reactions"), F.array("smiles").alias("leaves"))
+                      .dropDuplicates(["smiles"]), folder, "reached/depth=0")
     depth = 0
     while not frontier.isEmpty():
         depth += 1
+        reached = levels(frontier, folder, "reached")
         arrived = (needs.join(frontier.select("smiles"), "smiles").groupBy("reaction_hash")
                    .agg(F.count(F.lit(1)).alias("arrived")))
-        waiting = cut_lineage(waiting.filter("missing > 0").join(arrived, "reaction_hash", "left").select(
-            "reaction_hash", (F.col("missing") - F.coalesce("arrived", F.lit(0))).alias("missing")))
+        waiting = stored(waiting.filter("missing > 0").join(arrived, "reaction_hash", "left").select(
+            "reaction_hash", (F.col("missing") - F.coalesce("arrived", F.lit(0))).alias("missing")),
+            folder, f"waiting-{depth}")
         last_steps = (gives.join(waiting.filter("missing = 0"), "reaction_hash")
                       .join(reached.select("smiles"), "smiles", "left_anti")
                       .groupBy("smiles").agg(F.min("reaction_hash").alias("reaction_hash")))
         parts = needs.withColumnRenamed("smiles", "reactant").join(
             reached.select(F.col("smiles").alias("reactant"), "n_reactions", "leaves"), "reactant")
-        frontier = cut_lineage(last_steps.join(parts, "reaction_hash").groupBy("smiles", "reaction_hash").agg(
+        frontier = stored(last_steps.join(parts, "reaction_hash").groupBy("smiles", "reaction_hash").agg(
             (F.sum(F.col("times") * F.col("n_reactions")) + 1).alias("n_reactions"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("leaves")))).alias("leaves"))
-            .select("smiles", F.lit(depth).alias("depth"), "reaction_hash", "n_reactions", "leaves"))
-        reached = reached.unionByName(frontier)
-        if depth % COMPACT_EVERY == 0:
-            reached = cut_lineage(reached)
-    return reached.filter("depth > 0")
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("leaves")))).alias("leaves")),
+            folder, f"reached/depth={depth}")
+    return levels(frontier, folder, "reached").filter("depth > 0").select(
+        "smiles", "depth", "reaction_hash", "n_reactions", "leaves")
 
 
 def _node(kind: str, *fields, children) -> F.Column:
@@ -76,25 +89,25 @@ def _node(kind: str, *fields, children) -> F.Column:
 
 def route_texts(routes: DataFrame) -> DataFrame:
     """``smiles`` and ``tree_json`` of each mined route, in the form that route tables hold."""
-    steps = cut_lineage(routes.select(
+    folder = scratch_path(routes.sparkSession, "route-texts")
+    steps = stored(routes.select(
         "smiles", "depth", "reaction_hash",
-        F.posexplode(S.molecules(F.substring_index("reaction_hash", ">>", 1))).alias("position", "reactant")))
+        F.posexplode(S.molecules(F.substring_index("reaction_hash", ">>", 1))).alias("position", "reactant")),
+        folder, "steps")
     leaf = F.to_json(F.struct(F.lit("mol").alias("type"), F.col("reactant").alias("smiles"), F.lit(True).alias("in_stock")))
-    done = routes.select("smiles", F.lit("").alias("tree_json")).limit(0)
+    level = stored(routes.select("smiles", F.lit("").alias("tree_json")).limit(0), folder, "trees/depth=0")
     deepest = steps.agg(F.max("depth")).first()[0] or 0
     for depth in range(1, deepest + 1):
         parts = steps.filter(F.col("depth") == depth).join(
-            done.select(F.col("smiles").alias("reactant"), "tree_json"), "reactant", "left")
+            levels(level, folder, "trees").select(F.col("smiles").alias("reactant"), "tree_json"), "reactant", "left")
         children = F.array_join(F.transform(F.array_sort(F.collect_list(
             F.struct("position", F.coalesce("tree_json", leaf).alias("text")))), lambda c: c["text"]), ",")
-        level = parts.groupBy("smiles", "reaction_hash").agg(children.alias("_children"))
         reaction = _node("reaction", F.col("reaction_hash").alias("smiles"),
                          F.struct("reaction_hash").alias("metadata"), children=F.col("_children"))
         tree = _node("mol", F.col("smiles"), F.lit(False).alias("in_stock"), children=reaction)
-        done = done.unionByName(cut_lineage(level.select("smiles", tree.alias("tree_json"))))
-        if depth % COMPACT_EVERY == 0:
-            done = cut_lineage(done)
-    return done
+        level = stored(parts.groupBy("smiles", "reaction_hash").agg(children.alias("_children"))
+                       .select("smiles", tree.alias("tree_json")), folder, f"trees/depth={depth}")
+    return levels(level, folder, "trees").select("smiles", "tree_json")
 
 
 def mine_routes_job(spark: SparkSession, d: str) -> DataFrame:

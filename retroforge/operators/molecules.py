@@ -71,6 +71,28 @@ def annotate_molecules(df: DataFrame, props: DataFrame, col: str = "rsmi") -> Da
                       F.array_join(F.transform("_n", lambda x: x["s"]), ".").alias("neutral_reactants"))
 
 
+def neutralise_molecules(df: DataFrame, props: DataFrame, col: str = "rsmi") -> DataFrame:
+    """``id`` and the reaction text with molecules replaced by their neutral forms.
+
+    Only reactions that hold a molecule with another neutral form are taken apart; map
+    numbers stay on their atoms.
+    """
+    forms = props.filter(F.col("neutral_smiles") != F.col("smiles")).select("smiles", "neutral_smiles")
+    parts = df.select("id", F.posexplode(F.split(F.col(col), ">")).alias("field", "text"))
+    occ = parts.select("id", "field", F.posexplode_outer(S.molecules("text")).alias("pos", "mapped"))
+    j = occ.withColumn("smiles", S.unmap("mapped")).join(forms, "smiles", "left")
+    charged = j.filter("neutral_smiles IS NOT NULL").select("id").distinct()
+    text = F.when(F.col("neutral_smiles").isNull(), F.col("mapped")) \
+            .otherwise(S.carry_map_numbers("mapped", "neutral_smiles"))
+    fields = (j.join(charged, "id", "left_semi").groupBy("id", "field")
+              .agg(F.array_sort(F.collect_list(F.struct("pos", text.alias("text")))).alias("_m"))
+              .select("id", "field", F.array_join(F.transform("_m", lambda m: m["text"]), ".").alias("text")))
+    whole = fields.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("field", "text"))).alias("_f")) \
+                  .select("id", F.array_join(F.transform("_f", lambda f: f["text"]), ">").alias("_neutral"))
+    return df.select("id", F.col(col).alias("_text")).join(whole, "id", "left").select(
+        "id", F.coalesce("_neutral", "_text").alias("rsmi"))
+
+
 def bad_set(props: DataFrame) -> DataFrame:
     """Molecules the toolkit could not read."""
     return props.filter(~F.col("valid")).select("smiles", F.lit(True).alias("_bad"))

@@ -29,30 +29,46 @@ from retroforge.sources.tables import read_table
 
 # ---- annotation ---------------------------------------------------------------------
 
-def annotate_reactions(rows: DataFrame, props: DataFrame) -> DataFrame:
-    """The annotation chain in order: isotope label and mass numbers removed;
-    unreadable molecules dropped; roles reassigned; extra map numbers
-    removed; unreadable molecules dropped again; unchanged products removed;
-    then component and atom counts, reaction hash, molecule flags, ring
-    counts, new rings and bond changes of the processed text."""
-    base = rows.select("id", "source", "date", "classification", "document_id", "loaded_at", "rsmi",
-                       S.first_isotope("rsmi").alias("isotope"),
-                       S.strip_mass_numbers("rsmi").alias("_t"))
-    first = M.drop_invalid_molecules(base.select("id", F.col("_t").alias("rsmi")), props) \
-             .select("id", F.col("rsmi").alias("_t1"), F.col("bad_molecules"), F.col("lost_reactant").alias("_lost1"))
-    base = cut_lineage(base)
-    step = cut_lineage(base.join(first, "id"))
+def process_reactions(rows: DataFrame, props: DataFrame) -> DataFrame:
+    """Reaction texts made ready for selection.
+
+    In order: isotope label and mass numbers removed; unreadable molecules dropped;
+    roles reassigned; extra map numbers removed; molecules neutralised; unreadable
+    molecules dropped again; unchanged products removed.  All columns of ``rows`` stay;
+    ``rsmi_processed``, ``isotope``, ``bad_molecules``, ``bad_molecules2`` and
+    ``has_unsanitizable_reactants`` are added.
+    """
+    base = rows.withColumns({"isotope": S.first_isotope("rsmi"), "_t": S.strip_mass_numbers("rsmi")})
+    first = M.drop_invalid_molecules(base.select("id", F.col("_t").alias("rsmi")), props)
+    step = cut_lineage(base.drop("_t").join(first.select(
+        "id", F.col("rsmi").alias("_t1"), "bad_molecules", F.col("lost_reactant").alias("_lost1")), "id"))
     roles = R.assign_roles(step.select("id", F.col("_t1").alias("rsmi")))
-    extra = R.remove_extra_atom_mapping(roles)
-    second = M.drop_invalid_molecules(extra, props).select(
+    neutral = M.neutralise_molecules(R.remove_extra_atom_mapping(roles), props)
+    second = M.drop_invalid_molecules(neutral, props).select(
         "id", F.col("rsmi").alias("_t2"), F.col("bad_molecules").alias("bad_molecules2"),
         F.col("lost_reactant").alias("_lost2"))
-    step = step.join(second, "id")
     t2 = F.col("_t2")
     kept_products = F.filter(S.molecules(S.product_field(t2)), lambda p: ~F.array_contains(
         S.unmap_all(F.concat(S.molecules(S.reactant_field(t2)), S.molecules(S.reagent_field(t2)))), S.unmap(p)))
     processed = F.concat(S.substring_before_last(t2, ">"), F.lit(">"), F.array_join(kept_products, "."))
-    step = cut_lineage(step.withColumn("rsmi_processed", F.when(t2.contains(">"), processed).otherwise(t2)))
+    lost = F.coalesce("_lost1", F.lit(False)) | F.coalesce("_lost2", F.lit(False))
+    return cut_lineage(step.join(second, "id").withColumns({
+        "rsmi_processed": F.when(t2.contains(">"), processed).otherwise(t2), "has_unsanitizable_reactants": lost})
+        .drop("_t1", "_t2", "_lost1", "_lost2"))
+
+
+def processed_rows(spark: SparkSession, d: str) -> DataFrame:
+    """Imported reactions with the processed text as ``rsmi``, as curation takes them."""
+    done = process_reactions(reaction_rows(spark, d), _props(spark, d))
+    return done.withColumn("rsmi", F.col("rsmi_processed")).select(
+        "id", "source", "date", "year", "rsmi", "classification", "document_id", "loaded_at",
+        "has_unsanitizable_reactants")
+
+
+def annotate_reactions(rows: DataFrame, props: DataFrame) -> DataFrame:
+    """Processed texts (see ``process_reactions``) with component and atom counts,
+    reaction hash, molecule flags, ring counts, new rings and bond changes."""
+    step = process_reactions(rows, props)
     p = F.col("rsmi_processed")
     counts = R.component_counts(p)
     stats = R.atom_statistics(step.select("id", F.col("rsmi_processed").alias("rsmi")))
@@ -62,9 +78,7 @@ def annotate_reactions(rows: DataFrame, props: DataFrame) -> DataFrame:
     rc = GO.ring_counts(step.select("id", F.col("rsmi_processed").alias("rsmi"))).select("id", "max_rings")
     bc = GO.bond_changes(step.select("id", F.col("rsmi_processed").alias("rsmi")))
     out = step.select("id", "source", "date", "classification", "document_id", "loaded_at", "rsmi",
-                      "rsmi_processed", "isotope", "bad_molecules", "bad_molecules2",
-                      (F.coalesce("_lost1", F.lit(False)) | F.coalesce("_lost2", F.lit(False)))
-                      .alias("has_unsanitizable_reactants"),
+                      "rsmi_processed", "isotope", "bad_molecules", "bad_molecules2", "has_unsanitizable_reactants",
                       S.reaction_hash(p).alias("reaction_hash"),
                       *[v.alias(k) for k, v in counts.items()])
     return (out.join(stats, "id").join(flags, "id").join(ring, "id").join(rc, "id").join(bc, "id")
@@ -83,16 +97,16 @@ def curate_reactions(rows: DataFrame, props: DataFrame, min_size_q: float = 0.03
     selected row before de-duplication), ``provenance`` and ``attrition``.
     """
     rows = cut_lineage(with_reaction_hash(rows))
-    stage1 = cut_lineage(C.structural_filter(rows, props))
+    stage1 = cut_lineage(C.structural_rules(rows, props))
     survivors = cut_lineage(rows.join(stage1.filter("passed").select("id"), "id", "left_semi"))
-    content = C.content_filter(survivors, props).select("id", F.col("rejected").alias("content_rejected"))
+    content = C.content_rules(survivors, props).select("id", *C.CONTENT_RULES)
     band = C.quantile_band_filter(survivors, min_size_q, max_size_q).select("id", F.col("keep").alias("in_band"))
     rare = C.rare_token_filter(survivors).select("id", F.col("rejected").alias("rare_rejected"))
     sib = C.sibling_filter(survivors).select("id").withColumn("_keep_sib", F.lit(True))
     stage2 = cut_lineage(survivors.select("id").join(content, "id").join(band, "id").join(rare, "id")
                          .join(sib, "id", "left")
                          .withColumn("sibling_rejected", F.col("_keep_sib").isNull()).drop("_keep_sib"))
-    keep = stage2.filter(~F.col("content_rejected") & F.col("in_band") & ~F.col("rare_rejected")
+    keep = stage2.filter(~F.array_contains(F.array(*C.CONTENT_RULES), True) & F.col("in_band") & ~F.col("rare_rejected")
                          & ~F.col("sibling_rejected")).select("id")
     selected = survivors.join(keep, "id", "left_semi")
     selected = cut_lineage(GO.ring_forming_columns(selected))
@@ -277,15 +291,15 @@ def annotate_reactions_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def curate_reactions_job(spark: SparkSession, d: str) -> DataFrame:
-    return curate_reactions(reaction_rows(spark, d), _props(spark, d))["corpus"]
+    return curate_reactions(processed_rows(spark, d), _props(spark, d))["corpus"]
 
 
 def rule_attrition_job(spark: SparkSession, d: str) -> DataFrame:
-    return curate_reactions(reaction_rows(spark, d), _props(spark, d))["attrition"]
+    return curate_reactions(processed_rows(spark, d), _props(spark, d))["attrition"]
 
 
 def build_template_library_job(spark: SparkSession, d: str) -> DataFrame:
-    return build_template_library(reaction_rows(spark, d), _props(spark, d), read_table(spark, d, "template_runs"),
+    return build_template_library(processed_rows(spark, d), _props(spark, d), read_table(spark, d, "template_runs"),
                                   read_table(spark, d, "raw_reactions"))
 
 
@@ -305,7 +319,7 @@ def bucket_profile_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def build_stereo_library_job(spark: SparkSession, d: str) -> DataFrame:
-    return build_stereo_library(reaction_rows(spark, d), _props(spark, d), read_table(spark, d, "template_runs"),
+    return build_stereo_library(processed_rows(spark, d), _props(spark, d), read_table(spark, d, "template_runs"),
                                 read_table(spark, d, "raw_reactions"))
 
 

@@ -27,8 +27,8 @@ def test_worked_example(spark):
     assert reaction["children"][1]["children"][0]["children"] == [{"type": "mol", "smiles": "A", "in_stock": True}]
 
 
-def test_chains_longer_than_a_compaction(spark):
-    n = mining.COMPACT_EVERY + 3
+def test_long_chain(spark):
+    n = 12
     _rows, found = routes_of(spark, [f"m{i}>>m{i + 1}" for i in range(n)], ["m0"])
     assert {k: v[0] for k, v in found.items()} == {f"m{i}": i for i in range(1, n + 1)}
 
