@@ -298,7 +298,7 @@ def ring_size_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_provenance(index: DataFrame, path: str) -> None:
     """The provenance lookup as JSON records ``{reaction_hash, ids, n_ids}``."""
-    index.write.mode("overwrite").json(path)
+    index.write.json(path)
 
 
 # ---- reference SQL (DuckDB) ---------------------------------------------------

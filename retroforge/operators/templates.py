@@ -367,18 +367,18 @@ def published_library_job(spark: SparkSession, d: str) -> DataFrame:
 
 def write_catalog(catalog: DataFrame, path: str) -> None:
     """The template catalog as JSON records."""
-    catalog.write.mode("overwrite").json(path)
+    catalog.write.json(path)
 
 
 def write_unique_templates(table: DataFrame, path: str) -> None:
-    """Tab-separated text with header, ordered by template code (one file)."""
-    (table.orderBy("template_code").coalesce(1).write.mode("overwrite")
+    """Tab-separated text with header, ordered by template code within and across the part files."""
+    (table.orderBy("template_code").write
      .option("header", True).option("sep", "\t").option("escape", '"').csv(path))
 
 
 def write_libraries(selected: DataFrame, path: str) -> None:
     """Kept and discarded libraries as Parquet, partitioned by library."""
-    selected.write.mode("overwrite").partitionBy("library").parquet(path)
+    selected.write.partitionBy("library").parquet(path)
 
 
 # ---- reference SQL (DuckDB) ---------------------------------------------------

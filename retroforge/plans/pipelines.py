@@ -338,7 +338,7 @@ def apply_steps_job(spark: SparkSession, d: str) -> DataFrame:
 
 def write_sequence_dataset(df: DataFrame, path: str) -> None:
     """Tab-separated text with header and the ``set`` column."""
-    (df.write.mode("overwrite").option("header", True).option("sep", "\t").option("escape", '"').csv(path))
+    (df.write.option("header", True).option("sep", "\t").option("escape", '"').csv(path))
 
 
 # Reference SQL (DuckDB) for the text columns of the sequence dataset; the

@@ -87,7 +87,7 @@ def import_reactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_imported(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
 
 
 def custom_source(importer: Callable[..., DataFrame], **options) -> DataFrame:

@@ -126,7 +126,7 @@ def read_delimited(spark: SparkSession, paths, schema: T.StructType | None = Non
 
 def write_delimited(df: DataFrame, path: str, compression: str | None = None, sep: str = "\t") -> None:
     """Tab-separated text with a header, optionally compressed."""
-    w = df.write.mode("overwrite").option("header", True).option("sep", sep).option("escape", '"')
+    w = df.write.option("header", True).option("sep", sep).option("escape", '"')
     if compression:
         w = w.option("compression", compression)
     w.csv(path)
@@ -134,7 +134,7 @@ def write_delimited(df: DataFrame, path: str, compression: str | None = None, se
 
 def write_json_records(df: DataFrame, path: str) -> None:
     """JSON Lines, one record per row."""
-    df.write.mode("overwrite").json(path)
+    df.write.json(path)
 
 
 def read_list(spark: SparkSession, path: str) -> DataFrame:

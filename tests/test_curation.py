@@ -70,3 +70,20 @@ def test_enrich_rows_runs_once_per_value_and_reports_errors(spark):
     out = {r.id: r for r in M.enrich_rows(df, "smiles", M.molecular_formula, M.FORMULA_SCHEMA).collect()}
     assert out["a"].formula == "C2O" and out["b"].n_atoms == 3
     assert out["c"].formula is None and "unbalanced" in out["c"].enrich_error
+
+
+def test_neutral_forms_keep_map_numbers(spark):
+    props = spark.createDataFrame([("[CH3]C([O-])=O", "[CH3]C([OH])=O"), ("C", "C"), ("[NH3+]", "[NH2]C")],
+                                  "smiles string, neutral_smiles string")
+    df = spark.createDataFrame([("a", "C.[CH3:1]C([O-:2])=O>>[CH3:1][OH:2]"), ("b", "C>[NH3+:4]>C"), ("c", None)],
+                               "id string, rsmi string")
+    # The second molecule's neutral form has another number of atoms, so it stays as written.
+    assert {r.id: r.rsmi for r in M.neutralise_molecules(df, props).collect()} == {
+        "a": "C.[CH3:1]C([OH:2])=O>>[CH3:1][OH:2]", "b": "C>[NH3+:4]>C", "c": None}
+
+
+def test_reaction_that_lost_a_reactant_fails_stage_one(spark):
+    props = spark.createDataFrame([("C", True)], "smiles string, valid boolean")
+    df = spark.createDataFrame([("a", "[CH3:1]Cl>>[CH4:1]", True), ("b", "[CH3:1]Cl>>[CH4:1]", False)],
+                               "id string, rsmi string, has_unsanitizable_reactants boolean")
+    assert {r.id: r.passed for r in C.structural_filter(df, props).collect()} == {"a": False, "b": True}

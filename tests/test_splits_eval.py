@@ -108,3 +108,9 @@ def test_ring_broken_nulls(spark, sf_small):
     df = EV.ring_broken_job(spark, sf_small)
     assert df.filter(~F.col("ring_breaking") & F.col("ring_broken").isNotNull()).count() == 0
     assert df.filter(F.col("ring_breaking") & F.col("ring_broken").isNull()).count() == 0
+
+
+def test_split_does_not_depend_on_the_number_of_buckets(spark):
+    df = spark.createDataFrame([(f"r{i}", f"g{i % 3}") for i in range(300)], "rxn_id string, template_hash string")
+    few, many = (SP.stratified_split(df, "template_hash", "rxn_id", buckets=b) for b in (16, 4096))
+    assert few.exceptAll(many).count() == 0
