@@ -1,20 +1,21 @@
 """Score texts with a smoothed bigram model as a weighted backoff automaton.
 
-Each frequent word is a state.  An arc leads from a state to the next word with
-the bigram's log-probability; where there is none, a failure arc with the
-state's backoff weight leads to the root, which has every word.  One traversal
-from left to right carries the state and adds up the weights.
-
-All training words are counted.  Words and bigrams above fixed shares of all
-words are in the automaton, so their number is bounded by the shares (a word
-above a millionth is one of a million at most).  The many rare words take their
-exact counts from the full vocabulary by a join.
+Each word is a state.  An arc leads from a state to the next word with the
+bigram's log-probability; where there is none, a failure arc with the state's
+backoff weight leads to the root, which has every word.  As a state is just the
+word before, all steps of a text are looked up at once and their weights added.
+
+All training words are counted, and every bigram seen LEAST_COUNT times is an
+arc, whatever the size of the corpus.  Tasks hold the weights of words and arcs
+above a fixed share of all words (a million of each at most); the many rare ones
+are in a table that grows with the corpus and is joined to the texts.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retroforge.llm.common import documents, pieces, whole_text
-from retroforge.llm.textarrays import SPACES, Words, words
-from retroforge.session import cut_lineage, scratch_path
+from retroforge.llm.textarrays import SPACES, Words, gram_hashes, words
+from retroforge.session import scratch_path
 
-#: Shares of all words from which a word is in the automaton, can form bigrams, and a bigram is an arc.
-WORD_SHARE, STATE_SHARE, ARC_SHARE = 1e-6, 5e-5, 1e-6
-DISCOUNT = 0.5
+#: How often a bigram is seen to be an arc, and what is taken off its count for unseen ones.
+LEAST_COUNT, DISCOUNT = 2, 0.5
+
+#: Share of all words from which tasks hold a word or an arc in memory; the others are joined.
+HELD_SHARE = 1e-6
 
 #: Stands for the end of a text, which counts as a word.
 END = np.uint64(1)
@@ -38,35 +41,60 @@ def with_ends(found: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(found.hashes, found.first[1:], END), found.first + np.arange(len(found.first))
 
 
-def count_by_task(texts: DataFrame, keys: Callable[[pa.RecordBatch], np.ndarray], held: int = 2_000_000) -> DataFrame:
-    """How often each 64-bit key occurs; tasks sum up what they can hold before the shuffle."""
+def bigrams(found: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each word with the next, and whether both are in one text."""
+    within = np.ones(max(len(found) - 1, 0), bool)
+    within[first[1:-1] - 1] = False
+    return gram_hashes(found, 2), within
+
+
+def count_by_task(texts: DataFrame, keys: Callable[[pa.RecordBatch], list[np.ndarray]], names: list[str],
+                  held: int = 2_000_000) -> DataFrame:
+    """How often each key occurs; tasks sum up what they can hold before the shuffle.
+
+    ``keys`` gives 64-bit hashes of the keys, then the columns ``names`` that make up a key.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        waiting: list[np.ndarray] = []
+        known, counts = [np.zeros(0, np.uint64)] * (len(names) + 1), np.zeros(0, np.int64)
+        waiting: list[list[np.ndarray]] = []
+
+        def merged() -> tuple[list[np.ndarray], np.ndarray]:
+            columns = [np.concatenate(parts) for parts in zip(known, *waiting)]
+            _, at, number, times = np.unique(columns[0], return_index=True, return_inverse=True, return_counts=True)
+            times[number[:len(counts)]] += counts - 1
+            return [c[at] for c in columns], times
 
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            every, number, times = np.unique(np.concatenate([known, *waiting]), return_inverse=True, return_counts=True)
-            times[number[:len(known)]] += counts - 1
-            return every, times
+        def rows() -> pa.RecordBatch:
+            return pa.record_batch([*(c.view(np.int64) for c in known[1:]), counts], [*names, "n"])
 
         for batch in pieces(batches):
             waiting.append(keys(batch))
-            if sum(map(len, waiting)) > held:
+            if sum(len(w[0]) for w in waiting) > held:
                 known, counts = merged()
                 waiting = []
-                if len(known) > held:
-                    yield pa.record_batch({"key": known.view(np.int64), "n": counts})
-                    known, counts = known[:0], counts[:0]
+                if len(counts) > held:
+                    yield rows()
+                    known, counts = [c[:0] for c in known], counts[:0]
         known, counts = merged()
-        yield pa.record_batch({"key": known.view(np.int64), "n": counts})
+        yield rows()
 
-    return texts.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    schema = ", ".join(f"{name} long" for name in [*names, "n"])
+    return texts.mapInArrow(run, schema).groupBy(*names).agg(F.sum("n").alias("n"))
 
 
-def sorted_counts(rows: list) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.array([r.key for r in rows], np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    return keys[order], np.array([r.n for r in rows], np.int64)[order]
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new scratch folder and read from there; its shuffle files are freed at once."""
+    spark, clean_up = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    path, before = scratch_path(spark, name), spark.conf.get(clean_up, None)
+    spark.conf.set(clean_up, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(clean_up)
+        else:
+            spark.conf.set(clean_up, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def numbers_of(values: np.ndarray, sorted_values: np.ndarray) -> np.ndarray:
@@ -77,47 +105,51 @@ def numbers_of(values: np.ndarray, sorted_values: np.ndarray) -> np.ndarray:
     return np.where(sorted_values[at] == values, at, -1)
 
 
-@dataclass
-class Automaton:
-    """Frequent words by hash, their log-probabilities at the root, and arcs between them.
+def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The hashes that ``bigrams`` gives for these pairs of words."""
+    return gram_hashes(np.column_stack([first, second]).view(np.uint64).ravel(), 2)[::2]
+
 
-    A state is the number of its word; the root is -1.
+def arc_weights(times: np.ndarray, spare: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """What an arc adds to the log10-probability of going by the root.
+
+    Absolute discounting: the bigram's share is (times - DISCOUNT) / count of its first
+    word, and what all arcs of that word leave over (``spare``) goes by the next word's share.
     """
+    return np.log10(1 + (times - DISCOUNT) / (spare * share))
+
+
+@dataclass
+class Automaton:
+    """Frequent words by hash with their log-probabilities at the root and backoff weights,
+    frequent arcs by hash with what they add, and the root's log-probability of an unseen word."""
 
     hashes: np.ndarray
     root: np.ndarray
-    arcs: dict[int, float] = field(default_factory=dict)
-    backoff: dict[int, float] = field(default_factory=dict)
-
-    def traverse(self, numbers: list[int], root: list[float]) -> float:
-        """Log10-probability of words by number; words that are no states weigh nothing here."""
-        total, state, size = 0.0, -1, len(self.hashes)
-        arcs, backoff = self.arcs, self.backoff
-        for number, weight in zip(numbers, root):
-            if state in backoff:
-                arc = arcs.get(state * size + number) if number >= 0 else None
-                total += backoff[state] + weight if arc is None else arc
-            else:
-                total += weight
-            state = number
-        return total
-
-
-def build_automaton(hashes: np.ndarray, counts: np.ndarray, n: int, distinct: int,
-                    pairs: np.ndarray, times: np.ndarray) -> Automaton:
-    """Absolute discounting: what kept bigrams of a state leave over goes to its failure arc.
-
-    ``pairs`` holds first * len(hashes) + second for each kept bigram.
-    """
-    share = (counts + 1) / (n + distinct + 1)
-    size = max(len(hashes), 1)
-    first, second = pairs // size, pairs % size
-    seen = (times - DISCOUNT) / counts[first] if len(pairs) else np.zeros(0)
-    left = 1 - np.bincount(first, seen, minlength=len(hashes)) if len(pairs) else np.ones(len(hashes))
-    arcs = np.log10(seen + left[first] * share[second])
-    states = np.unique(first)
-    return Automaton(hashes, np.log10(share), dict(zip(pairs.tolist(), arcs.tolist())),
-                     dict(zip(states.tolist(), np.log10(left[states]).tolist())))
+    backoff: np.ndarray
+    arcs: np.ndarray
+    added: np.ndarray
+    unseen: float
+
+
+def columns_of(df: DataFrame, *order: str) -> list[np.ndarray]:
+    """The columns of a small table as arrays."""
+    return [c.to_numpy() for c in df.select(*order).toArrow().columns]
+
+
+def build_automaton(vocabulary: DataFrame, pairs: DataFrame, n: int, distinct: int) -> Automaton:
+    """The part of the model that every task holds."""
+    total = n + distinct + 1
+    key, count, spare = columns_of(vocabulary.filter(F.col("n") >= n * HELD_SHARE), "key", "n", "spare")
+    order = np.argsort(key.view(np.uint64))
+    hashes, count, spare = key.view(np.uint64)[order], count[order], spare[order]
+    first, second, times = columns_of(pairs.filter(F.col("n") >= n * HELD_SHARE), "first", "second", "n")
+    # Both words of a frequent bigram are as frequent.
+    a, b = numbers_of(first.view(np.uint64), hashes), numbers_of(second.view(np.uint64), hashes)
+    arcs = pair_hashes(first, second)
+    by_hash = np.argsort(arcs)
+    return Automaton(hashes, np.log10((count + 1) / total), np.log10(spare / count), arcs[by_hash],
+                     arc_weights(times, spare[a], (count[b] + 1) / total)[by_hash], -math.log10(total))
 
 
 def held_out() -> Column:
@@ -127,34 +159,60 @@ def held_out() -> Column:
 
 @dataclass
 class Model:
+    """``vocabulary`` has key, n and spare (what the arcs of a word leave of its count),
+    ``pairs`` has first, second and n of each arc."""
+
     automaton: Automaton
     vocabulary: DataFrame
+    pairs: DataFrame
     n: int
     distinct: int
 
+    def rare_weights(self) -> DataFrame:
+        """Words and arcs that tasks do not hold: key, known (1 for words), and what each adds to base and path."""
+        total, least = self.n + self.distinct + 1, self.n * HELD_SHARE
+
+        def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                first, second, times, spare, count = (c.to_numpy() for c in batch.columns)
+                if len(first):
+                    added = arc_weights(times, spare, (count + 1) / total)
+                    none = np.zeros(len(first))
+                    yield pa.record_batch([pair_hashes(first, second).view(np.int64), none.astype(np.int64), none, added],
+                                          ["key", "known", "base", "path"])
+
+        # Frequent words have many arcs: the merge join lets Spark split them.
+        before = self.vocabulary.select(F.col("key").alias("first"), "spare").hint("merge")
+        after = self.vocabulary.select(F.col("key").alias("second"), F.col("n").alias("count")).hint("merge")
+        arcs = (self.pairs.filter(F.col("n") < least).join(before, "first").join(after, "second")
+                .select("first", "second", "n", "spare", "count").mapInArrow(weigh, "key long, known long, base double, path double"))
+        base = F.log10(F.col("n") + 1)
+        return self.vocabulary.filter(F.col("n") < least).select(
+            "key", F.lit(1).cast("long").alias("known"), base.alias("base"),
+            (base + F.log10(F.col("spare") / F.col("n"))).alias("path")).union(arcs)
+
 
 def train(docs: DataFrame) -> Model:
-    """Count all words of ``docs`` (text) and build the automaton."""
-    spark, texts = docs.sparkSession, docs.select(whole_text().alias("text"))
-    vocabulary = cut_lineage(count_by_task(texts, lambda b: with_ends(words(b.column("text"), SPACES))[0]))
-    sums = vocabulary.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("distinct")).first()
-    n, distinct = sums.n or 0, sums.distinct
-    hashes, counts = sorted_counts(vocabulary.filter(F.col("n") >= n * WORD_SHARE).collect())
-    size = len(hashes)
-    frequent = spark.sparkContext.broadcast((hashes, counts >= n * STATE_SHARE))
+    """Count all words and bigrams of ``docs`` (text) and build the automaton."""
+    texts = docs.select(whole_text().alias("text"))
 
-    def pairs(batch: pa.RecordBatch) -> np.ndarray:
-        known, is_state = frequent.value
-        found, first = with_ends(words(batch.column("text"), SPACES))
-        number = numbers_of(found, known)
-        state = (number >= 0) & is_state[number] if len(known) else number >= 0
-        both = state[:-1] & state[1:]
-        both[first[1:-1] - 1] = False  # no bigram reaches into the next text
-        return (number[:-1][both] * size + number[1:][both]).astype(np.uint64)
+    def single(batch: pa.RecordBatch) -> list[np.ndarray]:
+        found, _ = with_ends(words(batch.column("text"), SPACES))
+        return [found, found]
 
-    kept = count_by_task(texts, pairs).filter(F.col("n") >= max(2, n * ARC_SHARE)).collect()
-    bigrams, times = sorted_counts(kept)
-    return Model(build_automaton(hashes, counts, n, distinct, bigrams.astype(np.int64), times), vocabulary, n, distinct)
+    def double(batch: pa.RecordBatch) -> list[np.ndarray]:
+        found, first = with_ends(words(batch.column("text"), SPACES))
+        hashes, within = bigrams(found, first)
+        return [hashes[within], found[:-1][within], found[1:][within]]
+
+    # Few bigrams recur within a task, so holding more of them would only take memory.
+    pairs = stored(count_by_task(texts, double, ["first", "second"], held=400_000).filter(F.col("n") >= LEAST_COUNT), "bigrams")
+    taken = pairs.groupBy(F.col("first").alias("key")).agg(F.sum(F.col("n") - DISCOUNT).alias("taken"))
+    vocabulary = stored(count_by_task(texts, single, ["key"]).join(taken.hint("merge"), "key", "left").select(
+        "key", "n", (F.col("n") - F.coalesce("taken", F.lit(0.0))).alias("spare")), "words")
+    sums = vocabulary.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("distinct")).first()
+    n, distinct = sums.n or 0, sums.distinct
+    return Model(build_automaton(vocabulary, pairs, n, distinct), vocabulary, pairs, n, distinct)
 
 
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:
@@ -167,44 +225,45 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model.automaton)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each text with the sums of its frequent words, and one for each of its rare words."""
+        """A row for each text with the sums of what is held here, and one for each other word or bigram in it."""
         automaton = shared.value
         for batch in pieces(batches):
             found, first = with_ends(words(batch.column("text"), SPACES))
             number = numbers_of(found, automaton.hashes)
             rare = number < 0
-            root = np.where(rare, 0.0, automaton.root[number]) if len(automaton.root) else np.zeros(len(number))
-            numbers, weights = number.tolist(), root.tolist()
-            scores = [automaton.traverse(numbers[a:b], weights[a:b]) for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
-            text = np.repeat(np.arange(len(batch)), np.diff(first))[rare]
-            rows = batch.column("row").to_numpy()
-            n_texts, n_rare = len(batch), len(text)
-            known = np.add.reduceat(~rare, first[:-1], dtype=np.int64)
-            none = pa.nulls(n_rare, pa.int64())
+            base, path = np.full(len(found), automaton.unseen), np.full(len(found), automaton.unseen)
+            base[~rare] = automaton.root[number[~rare]]
+            path[~rare] = base[~rare] + automaton.backoff[number[~rare]]
+            hashes, within = bigrams(found, first)
+            arc = numbers_of(hashes, automaton.arcs)
+            held = within & (arc >= 0)
+            path[:-1][held] += automaton.added[arc[held]]
+            text, rows = np.repeat(np.arange(len(batch)), np.diff(first)), batch.column("row").to_numpy()
+            asked = within & (arc < 0)
+            keys = np.concatenate([found[rare], hashes[asked]]).view(np.int64)
+            places = np.concatenate([text[rare], text[:-1][asked]])
+            n_texts, none = len(batch), pa.nulls(len(keys), pa.int64())
+            sums = [np.add.reduceat(x, first[:-1]) for x in (base, path)]
             yield pa.record_batch({
-                "row": np.concatenate([rows, rows[text]]),
-                "word": pa.concat_arrays([pa.nulls(n_texts, pa.int64()), pa.array(found[rare].view(np.int64))]),
+                "row": np.concatenate([rows, rows[places]]),
+                "key": pa.concat_arrays([pa.nulls(n_texts, pa.int64()), pa.array(keys)]),
                 "doc_id": pa.concat_arrays([batch.column("doc_id"), none]),
                 "n_tokens": pa.concat_arrays([pa.array(np.diff(first)), none]),
-                "n_frequent": pa.concat_arrays([pa.array(known), none]),
-                "base": pa.concat_arrays([pa.array(np.add.reduceat(root, first[:-1])), pa.nulls(n_rare, pa.float64())]),
-                "path": pa.concat_arrays([pa.array(scores, pa.float64()), pa.nulls(n_rare, pa.float64())])})
+                "n_frequent": pa.concat_arrays([pa.array(np.add.reduceat(~rare, first[:-1], dtype=np.int64)), none]),
+                "base": pa.concat_arrays([pa.array(sums[0]), none.cast(pa.float64())]),
+                "path": pa.concat_arrays([pa.array(sums[1]), none.cast(pa.float64())])})
 
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"),
                         whole_text().alias("text"))
-    path = scratch_path(docs.sparkSession, "text-scores")
-    texts.mapInArrow(run, "row long, word long, doc_id long, n_tokens long, n_frequent long, base double, path double"
-                     ).write.parquet(path)
-    written = docs.sparkSession.read.parquet(path)
-    count = F.coalesce("n", F.lit(0))
-    rare = (written.filter("word is not null").select("row", "word")
-            .join(model.vocabulary.hint("merge"), F.col("word") == F.col("key"), "left")
-            .groupBy("row").agg(F.sum(F.log10((count + 1) / (model.n + model.distinct + 1))).alias("rare"),
-                                F.count("n").alias("n_rare")))
-    added = F.coalesce("rare", F.lit(0.0))
-    return (written.filter("word is null").join(rare, "row", "left")
-            .select("doc_id", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-                    (F.col("base") + added).alias("base_score"), (F.col("path") + added).alias("score")))
+    written = stored(texts.mapInArrow(run, "row long, key long, doc_id long, n_tokens long, n_frequent long, "
+                                           "base double, path double"), "text-scores")
+    rare = (written.filter("key is not null").select("row", "key").join(model.rare_weights().hint("merge"), "key")
+            .groupBy("row").agg(F.sum("known").alias("more_known"), F.sum("base").alias("more_base"),
+                                F.sum("path").alias("more_path")))
+    return (written.filter("key is null").join(rare, "row", "left")
+            .select("doc_id", "n_tokens", (F.col("n_frequent") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+                    (F.col("base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"),
+                    (F.col("path") + F.coalesce("more_path", F.lit(0.0))).alias("score")))
 
 
 def score_texts_job(spark: SparkSession, data_dir: str) -> DataFrame:
