@@ -2,7 +2,9 @@
 
 Fingerprints of the notices (winnowed hashes of word pairs) form an inverted
 index.  Where enough hashes of a text fall on nearly the same alignment with a
-notice, the two are aligned word by word within a band around it.
+notice, the two are aligned word by word within a band around it.  The phrases that
+tell a notice from those of other licences must stand in the text unchanged, and
+where notices of several licences match the same words, the best one counts.
 """
 
 from __future__ import annotations
@@ -17,21 +19,23 @@ from retroforge.llm.common import documents, map_texts, whole_text
 from retroforge.llm.decontaminate import winnow
 from retroforge.llm.textarrays import NOT_ALPHANUMERIC, gram_hashes, text_bytes, words
 
-#: Licences by their identifiers, each with a notice that grants it.
+#: Licences by their identifiers, each with a notice that grants it.  Phrases between
+#: asterisks (name, version, clause) tell the licence from others.
 NOTICES = (
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+    ("MIT", "Released under the *MIT* License."),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and *associated "
+            "documentation files* (the \"Software\"), to *deal in the Software* without restriction"),
+    ("Apache-2.0", "Licensed under the *Apache* License, Version *2.0*."),
+    ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
+                   "http://www.*apache.org/licenses/LICENSE-2.0*"),
+    ("GPL-3.0", "This work is licensed under the *GNU General Public License*, version *3*."),
+    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the *GNU General "
+                "Public License* as published by the Free Software Foundation, either *version 3* of the License, or (at your "
                 "option) any later version."),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+    ("BSD", "*Redistribution and use in source and binary forms*, with or without modification, are permitted provided that "
             "the following conditions are met"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-NC-4.0", "Licensed under *CC BY-NC 4.0*."),
+    ("CC-BY-4.0", "This work is licensed under a Creative *Commons Attribution 4.0* International License."),
 )
 
 PAIR, NEIGHBOURS = 2, 2
@@ -43,9 +47,10 @@ LEAST_HASHES, LEAST_COVERAGE = 0.3, 0.75
 
 @dataclass
 class NoticeIndex:
-    """Words of each notice, and its kept hashes in order with their notice and place."""
+    """Words and telling phrases of each notice, and its kept hashes in order with their notice and place."""
 
     words: list[list[int]]
+    phrases: list[list[list[int]]]
     hashes: np.ndarray
     notice: np.ndarray
     place: np.ndarray
@@ -53,15 +58,16 @@ class NoticeIndex:
 
 
 def index_notices(texts: list[str]) -> NoticeIndex:
-    rows, all_words = [], []
+    rows, all_words, phrases = [], [], []
     for number, text in enumerate(texts):
         hashes = words(pa.array([text]), NOT_ALPHANUMERIC).hashes
         all_words.append(hashes.tolist())
+        phrases.append([words(pa.array([p]), NOT_ALPHANUMERIC).hashes.tolist() for p in text.split("*")[1::2]])
         grams = gram_hashes(hashes, PAIR)
         rows += [(grams[p], number, p) for p in np.flatnonzero(winnow(grams, NEIGHBOURS))]
     rows.sort()
     notice = np.array([r[1] for r in rows])
-    return NoticeIndex(all_words, np.array([r[0] for r in rows], np.uint64), notice, np.array([r[2] for r in rows]),
+    return NoticeIndex(all_words, phrases, np.array([r[0] for r in rows], np.uint64), notice, np.array([r[2] for r in rows]),
                        np.bincount(notice, minlength=len(texts)))
 
 
@@ -89,6 +95,24 @@ def align(notice: list[int], text: list[int], shift: int) -> tuple[int, int, int
     return best[1], best[2], best[3]
 
 
+def has_phrases(phrases: list[list[int]], text: list[int]) -> bool:
+    """Whether the words of each phrase stand side by side in the text."""
+    return all(any(text[i:i + len(p)] == p for i in range(len(text) - len(p) + 1)) for p in phrases)
+
+
+def best_licenses(matches: list[tuple[int, float, int, int, int]], names: list[str], size: int) -> list[tuple]:
+    """Matches (words matched, coverage, notice, first and last word) without those that share
+    words with a better match of another licence."""
+    numbers = {name: i for i, name in enumerate(dict.fromkeys(names), 1)}
+    taken, kept = np.zeros(size, np.int32), []
+    for match in sorted(matches, key=lambda m: (-m[0], -m[1], *m[2:])):
+        number, span = numbers[names[match[2]]], taken[match[3]:match[4]]
+        if ((span == 0) | (span == number)).all():
+            span[:] = number
+            kept.append(match)
+    return kept
+
+
 def find_notices(batch: pa.RecordBatch, index: NoticeIndex, names: list[str]) -> pa.RecordBatch:
     found = words(batch.column("text"), NOT_ALPHANUMERIC)
     grams = gram_hashes(found.hashes, PAIR)
@@ -104,9 +128,7 @@ def find_notices(batch: pa.RecordBatch, index: NoticeIndex, names: list[str]) ->
     lane.sort()
     near = np.searchsorted(lane, lane + BAND, "right") - np.searchsorted(lane, lane)
     lanes = lane[near >= np.ceil(index.kept[lane // (2 * span)] * LEAST_HASHES)]
-    data, offsets = text_bytes(batch.column("text"))
-    points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-    rows, free = [], {}
+    matches, free = [], {}
     for value in np.unique(lanes).tolist():
         number, first = value // (2 * span), value % (2 * span) - span // 2
         length = len(index.words[number])
@@ -117,11 +139,17 @@ def find_notices(batch: pa.RecordBatch, index: NoticeIndex, names: list[str]) ->
             continue
         part = found.hashes[low_word:high_word].tolist()
         matched, a, b = align(index.words[number], part, first + BAND // 2 - low_word)
-        if matched >= LEAST_COVERAGE * length:
+        if matched >= LEAST_COVERAGE * length and has_phrases(index.phrases[number], part[a:b]):
             free[number] = low_word + b
-            origin = points[offsets[text]]
-            rows.append((text, names[number], matched / length, int(points[found.starts[low_word + a]] - origin),
-                         int(points[found.ends[low_word + b - 1]] - origin)))
+            matches.append((matched, matched / length, number, low_word + a, low_word + b))
+    data, offsets = text_bytes(batch.column("text"))
+    points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+    rows = []
+    for _, coverage, number, a, b in best_licenses(matches, names, len(found.hashes)):
+        text = int(np.searchsorted(found.first, a, "right")) - 1
+        origin = points[offsets[text]]
+        rows.append((text, names[number], coverage, int(points[found.starts[a]] - origin),
+                     int(points[found.ends[b - 1]] - origin)))
     rows.sort()
     text, license_, coverage, start, end = zip(*rows) if rows else ([], [], [], [], [])
     return pa.record_batch({
