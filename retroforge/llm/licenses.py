@@ -36,6 +36,31 @@ NOTICES = (
             "the following conditions are met"),
     ("CC-BY-NC-4.0", "Licensed under *CC BY-NC 4.0*."),
     ("CC-BY-4.0", "This work is licensed under a Creative *Commons Attribution 4.0* International License."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative *Commons Attribution-ShareAlike 4.0* International License."),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative *Commons Attribution-NonCommercial 4.0* International License."),
+    ("CC0-1.0", "To the extent possible under law, the author has *waived all copyright and related or neighboring rights* to "
+                "this work."),
+    ("BSD", "Released under the *BSD* License."),
+    ("GPL-2.0", "This work is licensed under the *GNU General Public License*, version *2*."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the *GNU General "
+                "Public License* as published by the Free Software Foundation; either *version 2* of the License, or (at your "
+                "option) any later version."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the *GNU Lesser "
+                 "General Public License* as published by the Free Software Foundation; either *version 2.1* of the License, "
+                 "or (at your option) any later version."),
+    ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the *GNU Lesser "
+                 "General Public License* as published by the Free Software Foundation, either *version 3* of the License, "
+                 "or (at your option) any later version."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the *GNU Affero "
+                 "General Public License* as published by the Free Software Foundation, either *version 3* of the License, "
+                 "or (at your option) any later version."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the *Mozilla Public License, v. 2.0*."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the *Eclipse Public "
+                "License* *2.0* which is available at"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose *with or without fee is hereby "
+            "granted, provided that* the above copyright notice and this permission notice appear in all copies."),
+    ("Unlicense", "This is free and *unencumbered software* released into the *public domain*."),
+    ("BSL-1.0", "Distributed under the *Boost Software License*, Version *1.0*."),
 )
 
 PAIR, NEIGHBOURS = 2, 2
