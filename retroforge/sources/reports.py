@@ -18,22 +18,35 @@ from pyspark.sql import functions as F
 from retroforge.functions.ordering import group_rank
 
 
+#: Size of a lookup file, and the folder level that numbers the files of a batch.
+LOOKUP_BYTES, LOOKUP_PART = 64_000_000, "lookup_part"
+
+
 def _whole_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, wholetext=True)
 
 
-def write_lookups(index: DataFrame, path: str, batch: str, key: str = "reaction_hash", values: str = "ids") -> None:
-    """One JSON object from ``key`` to the list ``values`` for each value of ``batch``.
+def write_lookups(index: DataFrame, path: str, batch: str, key: str = "reaction_hash", values: str = "ids",
+                  file_bytes: int = LOOKUP_BYTES) -> None:
+    """JSON objects from ``key`` to the list ``values`` for each value of ``batch``.
 
-    Each entry is a line of its own, so a batch passes through its task row by row.
+    A batch of more than ``file_bytes`` is dealt by the hash of its keys to several
+    files of about that size, each an object of its own, so that tasks share it.
+    Each entry is a line, so a file passes through its task row by row.
     """
-    order = Window.partitionBy(batch).orderBy(key)
-    entry = F.regexp_replace(F.to_json(F.create_map(key, values)), r"(?s)^\{(.*)\}$", "$1")
+    entries = index.select(batch, key, F.regexp_replace(F.to_json(F.create_map(key, values)), r"(?s)^\{(.*)\}$", "$1")
+                           .alias("_entry"))
+    # One row for each folder that the writer makes.
+    sizes = F.broadcast(entries.groupBy(F.col(batch).alias("_batch")).agg(
+        F.ceil(F.sum(F.octet_length("_entry")) / file_bytes).alias("_files")))
+    dealt = entries.join(sizes, F.col(batch).eqNullSafe(F.col("_batch"))).withColumn(
+        LOOKUP_PART, F.pmod(F.xxhash64(key), F.col("_files")))
+    order = Window.partitionBy(batch, LOOKUP_PART).orderBy(key)
     start = F.when(F.lag(key).over(order).isNull(), F.lit("{")).otherwise(F.lit(","))
     end = F.when(F.lead(key).over(order).isNull(), F.lit("}")).otherwise(F.lit(""))
     # The sort is there already; naming it keeps the writer from adding its own, which could reorder lines.
-    lines = index.withColumn("value", F.concat(start, entry, end)).sortWithinPartitions(batch, key)
-    lines.select(batch, "value").write.partitionBy(batch).text(path)
+    lines = dealt.withColumn("value", F.concat(start, "_entry", end)).sortWithinPartitions(batch, LOOKUP_PART, key)
+    lines.select(batch, LOOKUP_PART, "value").write.partitionBy(batch, LOOKUP_PART).text(path)
 
 
 def read_lookups(spark: SparkSession, path: str) -> DataFrame:
@@ -41,7 +54,7 @@ def read_lookups(spark: SparkSession, path: str) -> DataFrame:
 
     Texts come back character for character.  A file that is no such object is an error.
     """
-    files = _whole_files(spark, path)
+    files = _whole_files(spark, path).drop(LOOKUP_PART)
     batch = [c for c in files.columns if c != "value"]
     lookup = F.from_json("value", "map<string,array<string>>", {"mode": "FAILFAST"})
     lists = files.select(*batch, F.explode(lookup).alias("reaction_hash", "ids"))

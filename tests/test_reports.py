@@ -63,3 +63,16 @@ def test_metrics_without_values_keep_their_rows(spark, sf_small):
     report = EV.model_report(log, one_step, read_table(spark, sf_small, "search_runs").limit(0),
                              RT.recovery_report_job(spark, sf_small).limit(0)).collect()
     assert len(report) == 18 and all(r.value is None for r in report)
+
+
+def test_large_lookup_is_split_into_valid_files(spark, tmp_path):
+    rows = [("a", f"h{i}", [f"r{i}", f"s{i}"]) for i in range(300)] + [("b", "h1", ["x"])]
+    index = spark.createDataFrame(rows, "day string, reaction_hash string, ids array<string>")
+    path = str(tmp_path / "lookups")
+    reports.write_lookups(index, path, "day", file_bytes=1000)
+    files = [f.read_text() for f in (tmp_path / "lookups").glob("day=a/**/part-*")]
+    assert len(files) > 3 and max(map(len, files)) < 3000
+    assert sum(len(json.loads(f)) for f in files) == 300
+    found = reports.read_lookups(spark, path)
+    assert found.columns == ["day", "reaction_hash", "position", "id"]
+    assert sorted(map(tuple, found.collect())) == sorted((d, h, i, x) for d, h, ids in rows for i, x in enumerate(ids))
