@@ -27,9 +27,9 @@ from retroforge.session import cut_lineage
 
 BUCKETS = 10_000
 
-#: Bits of a digit, and of a place within a block: no task ranks more than 2**17 rows at once.
-DIGIT_BITS = 16
-BLOCK_BITS = 17
+#: Bits of a digit, and of a place within a block: rows with one digit are ranked by the 2**12 at most.
+DIGIT_BITS = 11
+BLOCK_BITS = 12
 
 
 def checksum_table() -> np.ndarray:

@@ -118,7 +118,7 @@ def test_resampling_matches_a_plain_sort(spark):
     assert drawn.columns == table(spark, []).columns and 80 < drawn.count() < 110
 
 
-@pytest.mark.parametrize("block_bits", [2, 17])
+@pytest.mark.parametrize("block_bits", [2, 12])
 def test_radix_ranks(spark, monkeypatch, block_bits):
     monkeypatch.setattr(resampling, "BLOCK_BITS", block_bits)
     r = random.Random(0)
