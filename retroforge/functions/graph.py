@@ -20,12 +20,6 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` (a local binding for
-    higher-order expressions, which would otherwise repeat the computation)."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def text_function(function, result: pa.DataType):
     """A column function that applies ``function`` to each text of a batch; null reads as empty."""
     def run(texts: pa.Array) -> pa.Array:

@@ -33,6 +33,14 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body``.
+
+    An expression used inside a lambda would otherwise be computed again for every element.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def count_char(col, ch: str) -> Column:
     """Number of occurrences of a single character."""
     c = _c(col)
@@ -222,9 +230,9 @@ def ring_closure_labels(mol) -> Column:
 
 def ring_count(mol) -> Column:
     """Ring-closure pairs of a molecule: each label opened and closed once counts one."""
-    labels = ring_closure_labels(mol)
-    return F.aggregate(F.array_distinct(labels), F.lit(0),
-                       lambda acc, lab: acc + F.floor(F.size(F.filter(labels, lambda x: x == lab)) / 2).cast("int"))
+    return let(ring_closure_labels(mol), lambda labels: F.aggregate(
+        F.array_distinct(labels), F.lit(0),
+        lambda acc, lab: acc + F.floor(F.size(F.filter(labels, lambda x: x == lab)) / 2).cast("int")))
 
 
 def total_rings(field) -> Column:

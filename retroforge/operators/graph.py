@@ -192,7 +192,7 @@ def tag_disconnections(df: DataFrame, col: str = "rsmi") -> DataFrame:
 
     work = df.select("id", F.col(col), G.reaction_changes(col)["centre"].alias("centre"))
     # The centre is bound once per row, not re-evaluated for every atom token.
-    out = work.select("id", G.let(F.col("centre"), tag).alias("tg"), S.unmap(prod).alias("product"),
+    out = work.select("id", S.let(F.col("centre"), tag).alias("tg"), S.unmap(prod).alias("product"),
                       S.unmap(S.reactant_field(col)).alias("reactants"))
     return out.select("id", "tg.tagged_product", "product", "reactants", "tg.n_tagged")
 

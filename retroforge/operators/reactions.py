@@ -54,16 +54,15 @@ def assign_roles_expr(col) -> F.Column:
     """Reaction text with roles reassigned (see ``assign_roles``)."""
     r = F.col(col) if isinstance(col, str) else col
     pool = F.concat(S.molecules(S.reactant_field(r)), S.molecules(S.reagent_field(r)))
-    products = S.molecules(S.product_field(r))
-    prod_maps = S.map_numbers(S.product_field(r))
+    products = F.array_join(S.molecules(S.product_field(r)), ".")
 
-    def shares(m):
-        return F.arrays_overlap(S.map_numbers(m), prod_maps)
+    def sides(prod_maps):
+        def shares(m):
+            return F.coalesce(F.arrays_overlap(S.map_numbers(m), prod_maps), F.lit(False))
+        return F.concat(F.array_join(F.filter(pool, shares), "."), F.lit(">"),
+                        F.array_join(F.filter(pool, lambda m: ~shares(m)), "."), F.lit(">"))
 
-    reactants = F.filter(pool, lambda m: F.coalesce(shares(m), F.lit(False)))
-    reagents = F.filter(pool, lambda m: ~F.coalesce(shares(m), F.lit(False)))
-    return F.concat(F.array_join(reactants, "."), F.lit(">"), F.array_join(reagents, "."), F.lit(">"),
-                    F.array_join(products, "."))
+    return F.concat(S.let(S.map_numbers(S.product_field(r)), sides), products)
 
 
 def remove_extra_atom_mapping(df: DataFrame, col: str = "rsmi") -> DataFrame:
@@ -77,23 +76,26 @@ def remove_extra_atom_mapping_expr(col) -> F.Column:
     has_arrow = r.contains(">")
     head = F.regexp_extract(r, r"(?s)^(.*)>[^>]*$", 1)
     product = S.product_field(r)
-    prod_maps = S.map_numbers(product)
     pieces = F.regexp_extract_all(head, F.lit(r"(\[[^\]]*\]|[^\[]+|\[)"), 1)
-    cleaned = F.transform(pieces, lambda p: F.when(
+    cleaned = S.let(S.map_numbers(product), lambda prod_maps: F.transform(pieces, lambda p: F.when(
         p.rlike(r"^\[.*:[0-9]+\]$")
         & ~F.array_contains(prod_maps, F.regexp_extract(p, r":([0-9]+)\]$", 1)),
-        F.regexp_replace(p, r":[0-9]+\]$", "]")).otherwise(p))
+        F.regexp_replace(p, r":[0-9]+\]$", "]")).otherwise(p)))
     return F.when(has_arrow, F.concat(F.array_join(cleaned, ""), F.lit(">"), product)).otherwise(r)
 
 
+def changed_products(r) -> F.Column:
+    """Product molecules whose unmapped text is not that of an input molecule."""
+    inputs = S.unmap_all(F.concat(S.molecules(S.reactant_field(r)), S.molecules(S.reagent_field(r))))
+    return S.let(inputs, lambda known: F.filter(
+        S.molecules(S.product_field(r)), lambda p: ~F.array_contains(known, S.unmap(p))))
+
+
 def remove_unchanged_products(df: DataFrame, col: str = "rsmi") -> DataFrame:
     """Drop products whose unmapped text equals an unmapped input molecule."""
-    r = F.col(col)
-    inputs = S.unmap_all(F.concat(S.molecules(S.reactant_field(r)), S.molecules(S.reagent_field(r))))
-    products = S.molecules(S.product_field(r))
-    kept = F.filter(products, lambda p: ~F.array_contains(inputs, S.unmap(p)))
+    kept = changed_products(F.col(col))
     return df.select("id", kept.alias("products_kept"),
-                     (F.size(products) - F.size(kept)).alias("n_removed"))
+                     (F.size(S.molecules(S.product_field(col))) - F.size(kept)).alias("n_removed"))
 
 
 def component_counts(r) -> dict:
@@ -123,15 +125,17 @@ def pseudo_reaction_hash(df: DataFrame, col: str = "rsmi") -> DataFrame:
 def element_counts(field) -> F.Column:
     """Atoms per element over the mapped molecules of a field, as a map."""
     mapped = F.filter(S.molecules(field), S.is_mapped)
-    els = F.flatten(F.transform(mapped, lambda m: S.elements(m, with_wildcard=False)))
-    return F.map_from_entries(F.transform(
-        F.array_distinct(els), lambda e: F.struct(e, F.size(F.filter(els, lambda x: x == e)))))
+    return S.let(F.flatten(F.transform(mapped, lambda m: S.elements(m, with_wildcard=False))),
+                 lambda els: F.map_from_entries(F.transform(
+                     F.array_distinct(els), lambda e: F.struct(e, F.size(F.filter(els, lambda x: x == e))))))
 
 
 def widow_atoms(r) -> F.Column:
     """Product map numbers missing from the reactant map numbers."""
-    react_maps = S.map_numbers(S.reactant_field(r))
-    return F.size(F.filter(S.map_numbers(S.product_field(r)), lambda m: ~F.array_contains(react_maps, m)))
+    numbers = S.map_numbers(S.product_field(r))
+    # Few numbers are missing, so looking each one up among those stays cheap for large molecules.
+    return S.let(F.array_except(numbers, S.map_numbers(S.reactant_field(r))),
+                 lambda missing: F.size(F.filter(numbers, lambda m: F.array_contains(missing, m))))
 
 
 def atom_statistics(df: DataFrame, col: str = "rsmi") -> DataFrame:

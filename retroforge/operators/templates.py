@@ -51,13 +51,15 @@ def outcome_matches(outcome, truth) -> F.Column:
 
 
 def reproduction_columns(outcomes: str = "outcomes", rxn: str = "mapped_rxn") -> dict:
-    truth = S.true_reactant_set(rxn)
     outs = F.coalesce(F.col(outcomes), F.array().cast("array<string>"))
+
+    def any_outcome(matches) -> F.Column:
+        return F.coalesce(S.let(S.true_reactant_set(rxn), lambda truth: F.exists(
+            outs, lambda o: matches(F.coalesce(outcome_matches(o, truth), F.lit(False))))), F.lit(False))
+
     return {
         "n_outcomes": F.size(F.array_distinct(outs)),
-        "gives_true": F.coalesce(F.exists(outs, lambda o: outcome_matches(o, truth)), F.lit(False)),
-        "gives_other": F.coalesce(F.exists(outs, lambda o: ~F.coalesce(outcome_matches(o, truth), F.lit(False))),
-                                  F.lit(False)),
+        "gives_true": any_outcome(lambda same: same), "gives_other": any_outcome(lambda same: ~same),
     }
 
 

@@ -13,7 +13,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retroforge.functions import graph as G
 from retroforge.functions import smiles as S
 from retroforge.operators import curation as C
 from retroforge.operators import graph as GO
@@ -48,8 +47,7 @@ def process_reactions(rows: DataFrame, props: DataFrame) -> DataFrame:
         "id", F.col("rsmi").alias("_t2"), F.col("bad_molecules").alias("bad_molecules2"),
         F.col("lost_reactant").alias("_lost2"))
     t2 = F.col("_t2")
-    kept_products = F.filter(S.molecules(S.product_field(t2)), lambda p: ~F.array_contains(
-        S.unmap_all(F.concat(S.molecules(S.reactant_field(t2)), S.molecules(S.reagent_field(t2)))), S.unmap(p)))
+    kept_products = R.changed_products(t2)
     processed = F.concat(S.substring_before_last(t2, ">"), F.lit(">"), F.array_join(kept_products, "."))
     lost = F.coalesce("_lost1", F.lit(False)) | F.coalesce("_lost2", F.lit(False))
     return cut_lineage(step.join(second, "id").withColumns({
@@ -247,7 +245,7 @@ def _step_registry() -> dict[str, Callable[..., DataFrame]]:
     """
     def rewrite(expr_fn):
         def run(df, col: str = "rsmi"):
-            return df.withColumn(col, G.let(F.col(col), expr_fn))
+            return df.withColumn(col, S.let(F.col(col), expr_fn))
         return run
 
     def query(df, expr: str):
