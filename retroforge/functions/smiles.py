@@ -69,6 +69,11 @@ def molecules(field) -> Column:
     return F.array_remove(F.split(_c(field), r"\."), "")
 
 
+def join_molecules(field) -> Column:
+    """A field's molecules without map numbers, joined by '.'; '' when there are none."""
+    return F.array_join(molecules(unmap(field)), ".")
+
+
 def unmap(col) -> Column:
     """Delete atom-map numbers (':digits' right before ']')."""
     return F.regexp_replace(_c(col), r":[0-9]+\]", "]")

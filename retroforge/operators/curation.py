@@ -15,6 +15,8 @@ one partial row per task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from retroforge.operators import graph as GO
 from retroforge.operators.molecules import molecule_occurrences
 from retroforge.operators.profiles import attach_totals, mapped_reactant_elements, with_reaction_hash
 from retroforge.operators.reactions import component_counts, widow_atoms
+from retroforge.session import cut_lineage
 from retroforge.sources.imports import ACCEPTED_ROWS_SQL, reaction_rows
 from retroforge.sources.tables import read_table
 
@@ -36,6 +39,22 @@ def _flag_rows(rows: DataFrame, occ: DataFrame, name: str) -> DataFrame:
     return rows.join(hits, "id", "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
 
 
+def filter_rows(df: DataFrame, indicators: Sequence[str] = (), condition: str | None = None,
+                dropped_to: str | None = None) -> DataFrame:
+    """Rows whose ``indicators`` are all true and for which the SQL ``condition`` holds; null is not true.
+
+    With ``dropped_to``, a new folder, all other rows are written there with ``failed``: the
+    names of the indicators that are not true, and the condition if it does not hold.
+    """
+    tests = {name: F.col(name) for name in indicators} | ({condition: F.expr(condition)} if condition else {})
+    failed = F.array_compact(F.array(*[F.when(~F.coalesce(test, F.lit(False)), F.lit(name)) for name, test in tests.items()]))
+    failed = failed.cast("array<string>")
+    if dropped_to:
+        df = cut_lineage(df)
+        df.withColumn("failed", failed).filter(F.size("failed") > 0).write.parquet(dropped_to)
+    return df.filter(F.size(failed) == 0)
+
+
 def structural_filter(rows: DataFrame, props: DataFrame, max_reactants: int = 5, max_unmapped: int = 3,
                       max_widows: int = 5, col: str = "rsmi") -> DataFrame:
     """Stage one: component counts, mapping defects and the pass flag."""

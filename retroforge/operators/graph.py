@@ -133,6 +133,13 @@ def stereo_changes(df: DataFrame, col: str = "rsmi") -> DataFrame:
     return df.select("id", G.stereo_flags(col).alias("s")).select("id", "s.*")
 
 
+def stereo_change_columns(r: Column) -> dict:
+    """The columns of ``stereo_changes`` (column expressions)."""
+    found = G.stereo_flags(r)
+    return {name: found[name] for name in ("stereo_centre_changes", "stereo_centre_created", "stereo_centre_removed",
+                                           "stereo_centre_outside")}
+
+
 # ---- fingerprints and keys ------------------------------------------------------
 
 def circular_fingerprint(df: DataFrame, col: str = "rsmi", radius: int = 2, bits: int = 2048) -> DataFrame:

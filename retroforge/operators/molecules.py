@@ -71,6 +71,17 @@ def annotate_molecules(df: DataFrame, props: DataFrame, col: str = "rsmi") -> Da
                       F.array_join(F.transform("_n", lambda x: x["s"]), ".").alias("neutral_reactants"))
 
 
+def sanitizable_sides(df: DataFrame, props: DataFrame, col: str = "rsmi") -> DataFrame:
+    """For reactants, reagents and products, whether each has no unreadable molecule.
+
+    Molecules missing from the property table and empty fields are fine.
+    """
+    bad = molecule_occurrences(df, col).join(bad_set(props), "smiles", "left_semi").groupBy("id").agg(
+        *[F.bool_or(F.col("field") == i).alias(f"bad_{name}") for i, name in enumerate(FIELD_NAMES)])
+    return df.select("id").join(bad, "id", "left").select("id", *[
+        (~F.coalesce(f"bad_{name}", F.lit(False))).alias(f"is_{name}_sanitizable") for name in FIELD_NAMES])
+
+
 def neutralise_molecules(df: DataFrame, props: DataFrame, col: str = "rsmi") -> DataFrame:
     """``id`` and the reaction text with molecules replaced by their neutral forms.
 

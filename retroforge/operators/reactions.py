@@ -140,21 +140,27 @@ def widow_atoms(r) -> F.Column:
 
 def atom_statistics(df: DataFrame, col: str = "rsmi") -> DataFrame:
     """Element counts of mapped reactants, product size, unmapped and widow product atoms."""
-    r = F.col(col)
+    return df.select("id", *[v.alias(k) for k, v in atom_counts(F.col(col)).items()])
+
+
+def atom_counts(r: F.Column) -> dict:
+    """The columns of ``atom_statistics`` (column expressions)."""
     product = S.product_field(r)
     unmapped = F.size(F.filter(S.atom_tokens(product, with_wildcard=False),
                                lambda t: ~t.rlike(r":[0-9]+\]$") & (S.token_element(t) != F.lit("H"))))
-    return df.select("id", element_counts(S.reactant_field(r)).alias("element_counts"),
-                     S.heavy_atom_count(product).alias("product_size"),
-                     unmapped.alias("unmapped_atoms"), widow_atoms(r).alias("widow_atoms"))
+    return {"element_counts": element_counts(S.reactant_field(r)), "product_size": S.heavy_atom_count(product),
+            "unmapped_atoms": unmapped, "widow_atoms": widow_atoms(r)}
 
 
 def stereo_presence(df: DataFrame, col: str = "rsmi") -> DataFrame:
     """Any chirality mark, and any chiral reagent molecule."""
-    r = F.col(col)
-    reagents = S.molecules(S.reagent_field(r))
-    return df.select("id", r.contains("@").alias("has_stereo"),
-                     F.exists(reagents, lambda m: m.contains("@")).alias("chiral_reagent"))
+    return df.select("id", *[v.alias(k) for k, v in stereo_marks(F.col(col)).items()])
+
+
+def stereo_marks(r: F.Column) -> dict:
+    """The columns of ``stereo_presence`` (column expressions)."""
+    return {"has_stereo": r.contains("@"),
+            "chiral_reagent": F.exists(S.molecules(S.reagent_field(r)), lambda m: m.contains("@"))}
 
 
 def flip_stereo_marks(templates: DataFrame, col: str = "retro_template") -> DataFrame:

@@ -8,7 +8,7 @@ hash and template hash.  The ``*_job`` functions read a table folder.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,8 @@ from retroforge.operators import reactions as R
 from retroforge.operators import splits as SP
 from retroforge.operators import templates as TL
 from retroforge.operators.profiles import with_reaction_hash
-from retroforge.session import cut_lineage
+from retroforge.plans.steps import ANNOTATION, STEREO_CHECKS, apply_steps, read_steps
+from retroforge.session import cut_lineage, scratch_path
 from retroforge.sources.imports import ACCEPTED_ROWS_SQL, reaction_rows
 from retroforge.sources.tables import read_table
 
@@ -29,30 +30,12 @@ from retroforge.sources.tables import read_table
 # ---- annotation ---------------------------------------------------------------------
 
 def process_reactions(rows: DataFrame, props: DataFrame) -> DataFrame:
-    """Reaction texts made ready for selection.
+    """Reaction texts made ready for selection, by the processing steps of ``steps/annotation.yaml``.
 
-    In order: isotope label and mass numbers removed; unreadable molecules dropped;
-    roles reassigned; extra map numbers removed; molecules neutralised; unreadable
-    molecules dropped again; unchanged products removed.  All columns of ``rows`` stay;
-    ``rsmi_processed``, ``isotope``, ``bad_molecules``, ``bad_molecules2`` and
-    ``has_unsanitizable_reactants`` are added.
+    All columns of ``rows`` stay; ``rsmi_processed``, ``isotope``, ``bad_molecules``,
+    ``bad_molecules2`` and ``has_unsanitizable_reactants`` are added.
     """
-    base = rows.withColumns({"isotope": S.first_isotope("rsmi"), "_t": S.strip_mass_numbers("rsmi")})
-    first = M.drop_invalid_molecules(base.select("id", F.col("_t").alias("rsmi")), props)
-    step = cut_lineage(base.drop("_t").join(first.select(
-        "id", F.col("rsmi").alias("_t1"), "bad_molecules", F.col("lost_reactant").alias("_lost1")), "id"))
-    roles = R.assign_roles(step.select("id", F.col("_t1").alias("rsmi")))
-    neutral = M.neutralise_molecules(R.remove_extra_atom_mapping(roles), props)
-    second = M.drop_invalid_molecules(neutral, props).select(
-        "id", F.col("rsmi").alias("_t2"), F.col("bad_molecules").alias("bad_molecules2"),
-        F.col("lost_reactant").alias("_lost2"))
-    t2 = F.col("_t2")
-    kept_products = R.changed_products(t2)
-    processed = F.concat(S.substring_before_last(t2, ">"), F.lit(">"), F.array_join(kept_products, "."))
-    lost = F.coalesce("_lost1", F.lit(False)) | F.coalesce("_lost2", F.lit(False))
-    return cut_lineage(step.join(second, "id").withColumns({
-        "rsmi_processed": F.when(t2.contains(">"), processed).otherwise(t2), "has_unsanitizable_reactants": lost})
-        .drop("_t1", "_t2", "_lost1", "_lost2"))
+    return cut_lineage(apply_steps(rows, read_steps(ANNOTATION, "processing"), props))
 
 
 def processed_rows(spark: SparkSession, d: str) -> DataFrame:
@@ -63,24 +46,21 @@ def processed_rows(spark: SparkSession, d: str) -> DataFrame:
         "has_unsanitizable_reactants")
 
 
-def annotate_reactions(rows: DataFrame, props: DataFrame) -> DataFrame:
+def annotate_reactions(rows: DataFrame, props: DataFrame, config: str = ANNOTATION) -> DataFrame:
     """Processed texts (see ``process_reactions``) with component and atom counts,
     reaction hash, molecule flags, ring counts, new rings and bond changes."""
-    step = process_reactions(rows, props)
-    p = F.col("rsmi_processed")
-    counts = R.component_counts(p)
-    stats = R.atom_statistics(step.select("id", F.col("rsmi_processed").alias("rsmi")))
-    flags = M.annotate_molecules(step.select("id", F.col("rsmi_processed").alias("rsmi")), props)
-    ring = GO.ring_forming_columns(step.select("id", F.col("rsmi_processed").alias("rsmi"))) \
-             .select("id", "ring_made_size", "ring_change", "ring_breaker")
-    rc = GO.ring_counts(step.select("id", F.col("rsmi_processed").alias("rsmi"))).select("id", "max_rings")
-    bc = GO.bond_changes(step.select("id", F.col("rsmi_processed").alias("rsmi")))
-    out = step.select("id", "source", "date", "classification", "document_id", "loaded_at", "rsmi",
-                      "rsmi_processed", "isotope", "bad_molecules", "bad_molecules2", "has_unsanitizable_reactants",
-                      S.reaction_hash(p).alias("reaction_hash"),
-                      *[v.alias(k) for k, v in counts.items()])
-    return (out.join(stats, "id").join(flags, "id").join(ring, "id").join(rc, "id").join(bc, "id")
-            .withColumn("ring_bond_made", F.col("ring_made_size").isNotNull()))
+    return apply_steps(rows, read_steps(config), props)
+
+
+def stereo_checks(rows: DataFrame, props: DataFrame, config: str = STEREO_CHECKS) -> DataFrame:
+    """The flags that sort stereocontrolled reactions, for every reaction with chirality marks.
+
+    Molecules without known properties count as neither chiral nor meso.
+    """
+    return apply_steps(rows, read_steps(config), props).select(
+        *rows.columns, "stereo_changed", F.col("stereo_centre_created").alias("centre_created"),
+        F.col("stereo_centre_removed").alias("centre_removed"), F.col("stereo_centre_outside").alias("stereo_outside"),
+        "chiral_reagent", "potential_stereo", "meso_product")
 
 
 # ---- curation -----------------------------------------------------------------------
@@ -236,45 +216,12 @@ def build_tagged_datasets(rows: DataFrame, props: DataFrame) -> DataFrame:
 
 # ---- configured step lists --------------------------------------------------------
 
-def _step_registry() -> dict[str, Callable[..., DataFrame]]:
-    """Named row-level steps usable in a configuration.  Each rewrites the
-    ``rsmi`` column in place (one projection, no join) or filters rows.
-
-    The step's input is bound once (``let``), so chained steps that collapse
-    into one projection do not repeat each other's work.
-    """
-    def rewrite(expr_fn):
-        def run(df, col: str = "rsmi"):
-            return df.withColumn(col, S.let(F.col(col), expr_fn))
-        return run
-
-    def query(df, expr: str):
-        return df.filter(F.expr(expr))
-
-    return {
-        "strip_isotopes": rewrite(S.strip_mass_numbers),
-        "assign_roles": rewrite(R.assign_roles_expr),
-        "remove_extra_atom_mapping": rewrite(R.remove_extra_atom_mapping_expr),
-        "remove_atom_mapping": rewrite(S.unmap),
-        "query": query,
-    }
-
-
-def apply_steps(df: DataFrame, steps: Sequence[dict], registry: dict | None = None) -> DataFrame:
-    """Apply an ordered list of ``{"name": ..., **parameters}`` steps; a name may repeat."""
-    reg = registry or _step_registry()
-    for step in steps:
-        params = {k: v for k, v in step.items() if k != "name"}
-        df = df.transform(lambda d, s=step, p=params: reg[s["name"]](d, **p))
-    return df
-
-
 DEFAULT_STEPS = [
     {"name": "strip_isotopes"},
     {"name": "assign_roles"},
     {"name": "remove_extra_atom_mapping"},
     {"name": "assign_roles"},
-    {"name": "query", "expr": "rsmi NOT LIKE '%*%'"},
+    {"name": "keep_rows", "condition": "rsmi NOT LIKE '%*%'"},
 ]
 
 
@@ -334,6 +281,26 @@ def apply_steps_job(spark: SparkSession, d: str) -> DataFrame:
     return apply_steps(reaction_rows(spark, d).select("id", "rsmi"), DEFAULT_STEPS)
 
 
+def stereo_checks_job(spark: SparkSession, d: str) -> DataFrame:
+    """Stereo checks of the imported reactions and of both tables of chiral molecules."""
+    tables = [reaction_rows(spark, d).select(F.lit("raw_reactions").alias("source_table"), "id", "rsmi")]
+    for name in ("stereo_reactions", "stereo_exchanges"):
+        texts = read_table(spark, d, name).filter("mapped_rxn IS NOT NULL").dropDuplicates(["rxn_id"])
+        tables.append(texts.select(F.lit(name).alias("source_table"), F.col("rxn_id").alias("id"), F.col("mapped_rxn").alias("rsmi")))
+    rows = reduce(DataFrame.unionByName, tables).select(
+        "source_table", F.col("id").alias("record"), F.concat_ws(":", "source_table", "id").alias("id"), "rsmi")
+    return stereo_checks(rows, _props(spark, d)).drop("id", "rsmi").withColumnRenamed("record", "id")
+
+
+def filter_rows_job(spark: SparkSession, d: str) -> DataFrame:
+    """Reactions without unreadable molecules, side by side; the others are written below the shared folder."""
+    sides = apply_steps(reaction_rows(spark, d).select("id", "rsmi"), [
+        {"name": "split_reaction"}, {"name": "sanitizable_sides"}, {"name": "drop_columns", "columns": ["rsmi"]}],
+        _props(spark, d))
+    indicators = [f"is_{name}_sanitizable" for name in M.FIELD_NAMES]
+    return C.filter_rows(sides, indicators, dropped_to=scratch_path(spark, "dropped-rows")).drop(*indicators)
+
+
 def write_sequence_dataset(df: DataFrame, path: str) -> None:
     """Tab-separated text with header and the ``set`` column."""
     (df.write.option("header", True).option("sep", "\t").option("escape", '"').csv(path))
