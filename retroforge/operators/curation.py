@@ -16,8 +16,10 @@ one partial row per task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retroforge.functions import graph as G
@@ -33,12 +35,6 @@ from retroforge.sources.tables import read_table
 BANNED_CLASS_PREFIXES = ("11.", "12.")
 
 
-def _flag_rows(rows: DataFrame, occ: DataFrame, name: str) -> DataFrame:
-    """Add boolean ``name``: the row has at least one occurrence in ``occ``."""
-    hits = occ.select("id").distinct().withColumn(name, F.lit(True))
-    return rows.join(hits, "id", "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
-
-
 def filter_rows(df: DataFrame, indicators: Sequence[str] = (), condition: str | None = None,
                 dropped_to: str | None = None) -> DataFrame:
     """Rows whose ``indicators`` are all true and for which the SQL ``condition`` holds; null is not true.
@@ -55,74 +51,86 @@ def filter_rows(df: DataFrame, indicators: Sequence[str] = (), condition: str |
     return df.filter(F.size(failed) == 0)
 
 
-def structural_filter(rows: DataFrame, props: DataFrame, max_reactants: int = 5, max_unmapped: int = 3,
-                      max_widows: int = 5, col: str = "rsmi") -> DataFrame:
-    """Stage one: component counts, mapping defects and the pass flag."""
-    return structural_rules(rows, props, max_reactants, max_unmapped, max_widows, col).select(
-        "id", "n_reactants", "n_mapped_reactants", "n_products", "n_mapped_products", "unmapped_prod_atoms",
-        "widow_atoms", "passed")
+def molecule_marks(rows: DataFrame, props: DataFrame, col: str = "rsmi") -> DataFrame:
+    """``id``, ``invalid_reactant`` and ``radical`` for reactions that hold such a molecule; others have no row."""
+    marked = props.filter(~F.coalesce("valid", F.lit(True)) | F.coalesce("unmapped_radical", F.lit(False)))
+    found = molecule_occurrences(rows, col).join(marked.select("smiles", "valid", "unmapped_radical"), "smiles")
+    return found.groupBy("id").agg(F.bool_or((F.col("field") == 0) & ~F.coalesce("valid", F.lit(True))).alias("invalid_reactant"),
+                                   F.bool_or(F.coalesce("unmapped_radical", F.lit(False))).alias("radical"))
 
 
-def structural_rules(rows: DataFrame, props: DataFrame, max_reactants: int = 5, max_unmapped: int = 3,
-                     max_widows: int = 5, col: str = "rsmi") -> DataFrame:
-    """The columns of ``structural_filter`` and ``invalid_reactant``.
+def with_molecule_marks(measured: DataFrame, rows: DataFrame, props: DataFrame, col: str) -> DataFrame:
+    """``measured`` with the columns of ``molecule_marks``, false where there is none.
 
     A reaction that lost a reactant while it was processed (``has_unsanitizable_reactants``,
     where ``rows`` has that column) counts as one with an invalid reactant.
     """
-    lost = "has_unsanitizable_reactants" in rows.columns
-    r = F.col(col)
+    lost = F.col("has_unsanitizable_reactants") if "has_unsanitizable_reactants" in measured.columns else F.lit(False)
+    return measured.join(molecule_marks(rows, props, col), "id", "left").withColumns({
+        "invalid_reactant": F.coalesce("invalid_reactant", F.lit(False)) | F.coalesce(lost, F.lit(False)),
+        "radical": F.coalesce("radical", F.lit(False))})
+
+
+def structural_columns(r: Column) -> dict[str, Column]:
+    """Component counts and mapping defects of a reaction text, as stage one asks for them."""
     counts = component_counts(r)
-    product = S.product_field(r)
-    unmapped = F.size(F.filter(S.atom_tokens(product, with_wildcard=True),
+    del counts["n_reagents"]
+    unmapped = F.size(F.filter(S.atom_tokens(S.product_field(r), with_wildcard=True),
                                lambda t: ~t.rlike(r":[0-9]+\]$") & (S.token_element(t) != F.lit("H"))))
-    base = rows.select("id", col, *[counts[k].alias(k) for k in
-                                    ("n_reactants", "n_mapped_reactants", "n_products", "n_mapped_products")],
-                       unmapped.alias("unmapped_prod_atoms"), widow_atoms(r).alias("widow_atoms"))
-    invalid = (molecule_occurrences(rows, col).filter(F.col("field") == 0)
-               .join(props.filter(~F.col("valid")).select("smiles"), "smiles", "left_semi"))
-    if lost:
-        invalid = invalid.select("id").unionByName(rows.filter("has_unsanitizable_reactants").select("id"))
-    flagged = _flag_rows(base, invalid, "invalid_reactant")
-    passed = ~((F.col("n_products") != 1) | (F.col("n_mapped_products") == 0) | (F.col("n_reactants") == 0)
-               | (F.col("n_mapped_reactants") == 0) | (F.col("n_mapped_reactants") > max_reactants)
-               | (F.col("unmapped_prod_atoms") > max_unmapped) | (F.col("widow_atoms") > max_widows)
-               | F.col("invalid_reactant"))
-    return flagged.withColumn("passed", passed)
+    return counts | {"unmapped_prod_atoms": unmapped, "widow_atoms": widow_atoms(r)}
+
+
+def structural_hits(max_reactants: int = 5, max_unmapped: int = 3, max_widows: int = 5) -> dict[str, Column]:
+    """Stage one: for each rule, whether it rejects a row with ``structural_columns`` and ``invalid_reactant``."""
+    return {"several_or_no_products": F.col("n_products") != 1,
+            "no_mapped_product": F.col("n_mapped_products") == 0,
+            "no_reactant": F.col("n_reactants") == 0,
+            "no_mapped_reactant": F.col("n_mapped_reactants") == 0,
+            "too_many_mapped_reactants": F.col("n_mapped_reactants") > max_reactants,
+            "too_many_unmapped_product_atoms": F.col("unmapped_prod_atoms") > max_unmapped,
+            "too_many_widow_atoms": F.col("widow_atoms") > max_widows,
+            "invalid_reactant": F.col("invalid_reactant")}
+
+
+def any_rule(hits: dict[str, Column]) -> Column:
+    return reduce(or_, hits.values())
+
+
+def structural_filter(rows: DataFrame, props: DataFrame, max_reactants: int = 5, max_unmapped: int = 3,
+                      max_widows: int = 5, col: str = "rsmi") -> DataFrame:
+    """Stage one: component counts, mapping defects and the pass flag."""
+    columns = structural_columns(F.col(col))
+    lost = [c for c in ("has_unsanitizable_reactants",) if c in rows.columns]
+    measured = rows.select("id", *lost, *[c.alias(name) for name, c in columns.items()])
+    marked = with_molecule_marks(measured, rows, props, col)
+    return marked.select("id", *columns, (~any_rule(structural_hits(max_reactants, max_unmapped, max_widows))).alias("passed"))
+
+
+def content_columns(r: Column) -> dict[str, Column]:
+    """What stage two asks of a reaction text; ``changes`` is read from its graph once."""
+    sides = S.reaction_hash(r)
+    return {"changes": G.reaction_changes(r), "max_rings": GO.ring_count_columns(r)["max_rings"],
+            "same_sides": F.substring_index(sides, ">>", 1) == F.substring_index(sides, ">>", -1),
+            "wildcard": r.contains("*")}
+
+
+def content_hits(max_dynamic: int = 10, max_rings: int = 12, banned=BANNED_CLASS_PREFIXES) -> dict[str, Column]:
+    """Stage two, row-local rules: whether each rejects a row with ``content_columns`` and ``radical``."""
+    cls = F.trim(F.col("classification"))
+    in_banned = reduce(or_, [F.coalesce(cls.startswith(prefix), F.lit(False)) for prefix in banned], F.lit(False))
+    return {"same_sides": F.col("same_sides"), "wildcard": F.col("wildcard"), "radical": F.col("radical"),
+            "banned_class": in_banned, "repeated_maps": ~F.col("changes.maps_unique"),
+            "too_many_changed_bonds": F.col("changes.n_dynamic") > max_dynamic,
+            "too_many_rings": F.col("max_rings") > max_rings}
 
 
 def content_filter(rows: DataFrame, props: DataFrame, max_dynamic: int = 10, max_rings: int = 12,
                    banned=BANNED_CLASS_PREFIXES, col: str = "rsmi") -> DataFrame:
     """Stage two, row-local rules: ``n_dynamic``, ``max_rings`` and ``rejected``."""
-    return content_rules(rows, props, max_dynamic, max_rings, banned, col).select(
-        "id", "n_dynamic", "max_rings", F.array_contains(F.array(*CONTENT_RULES), True).alias("rejected"))
-
-
-#: Row-local rules of stage two, as flag columns of ``content_rules``.
-CONTENT_RULES = ("same_sides", "wildcard", "radical", "banned_class", "repeated_maps", "too_many_changed_bonds",
-                 "too_many_rings")
-
-
-def content_rules(rows: DataFrame, props: DataFrame, max_dynamic: int = 10, max_rings: int = 12,
-                  banned=BANNED_CLASS_PREFIXES, col: str = "rsmi") -> DataFrame:
-    """``n_dynamic``, ``max_rings`` and a flag for each of ``CONTENT_RULES``."""
-    r = F.col(col)
-    h = S.reaction_hash(r)
-    rc = GO.ring_count_columns(col)
-    base = rows.select("id", "classification", G.reaction_changes(col).alias("bc"), rc["max_rings"].alias("max_rings"),
-                    (F.substring_index(h, ">>", 1) == F.substring_index(h, ">>", -1)).alias("same_sides"),
-                    r.contains("*").alias("wildcard"))
-    radicals = molecule_occurrences(rows, col).join(
-        props.filter(F.coalesce("unmapped_radical", F.lit(False))).select("smiles"), "smiles", "left_semi")
-    flagged = _flag_rows(base, radicals, "radical")
-    cls = F.trim(F.col("classification"))
-    banned_cls = F.lit(False)
-    for prefix in banned:
-        banned_cls = banned_cls | F.coalesce(cls.startswith(prefix), F.lit(False))
-    return flagged.select("id", F.col("bc.n_dynamic").alias("n_dynamic"), "max_rings", "same_sides", "wildcard", "radical",
-                          banned_cls.alias("banned_class"), (~F.col("bc.maps_unique")).alias("repeated_maps"),
-                          (F.col("bc.n_dynamic") > max_dynamic).alias("too_many_changed_bonds"),
-                          (F.col("max_rings") > max_rings).alias("too_many_rings"))
+    measured = rows.select("id", "classification", *[c.alias(name) for name, c in content_columns(F.col(col)).items()])
+    return with_molecule_marks(measured, rows, props, col).select(
+        "id", F.col("changes.n_dynamic").alias("n_dynamic"), "max_rings",
+        any_rule(content_hits(max_dynamic, max_rings, banned)).alias("rejected"))
 
 
 def product_size(col: str = "rsmi") -> F.Column:
@@ -182,32 +190,37 @@ def rare_token_filter(rows: DataFrame, limit: float = 1e-5, col: str = "rsmi",
     return out.select("id", (unclassified & F.arrays_overlap("_els", "rare")).alias("rejected"))
 
 
-def sibling_filter(rows: DataFrame, max_product_no: int = 2) -> DataFrame:
-    """Remove every row of a document that has a product numbered above
-    ``max_product_no`` (single digit after ``_P`` at the end of the id)."""
+def sibling_documents(rows: DataFrame, max_product_no: int = 2) -> DataFrame:
+    """Distinct ``document_id`` of documents with a product numbered above ``max_product_no``
+    (single digit after ``_P`` at the end of the id)."""
     digit = F.regexp_extract("id", r"_P([0-9])$", 1).cast("int")
     pos = F.expr("locate(concat('_', source, '_'), id)")
     document = F.when(pos > 0, F.expr("substring(id, 1, locate(concat('_', source, '_'), id) - 1)"))
-    docs = (rows.filter(F.col("id").rlike(r"_P[0-9]$"))
+    return (rows.filter(F.col("id").rlike(r"_P[0-9]$"))
             .select(document.alias("document_id"), digit.alias("_p"))
             .filter((F.col("_p") > max_product_no) & F.col("document_id").isNotNull())
             .select("document_id").distinct())
-    return rows.join(docs, "document_id", "left_anti").select("id", "document_id")
+
+
+def sibling_filter(rows: DataFrame, max_product_no: int = 2) -> DataFrame:
+    """Remove every row of a document that has a product numbered above ``max_product_no``."""
+    return rows.join(sibling_documents(rows, max_product_no), "document_id", "left_anti").select("id", "document_id")
 
 
 def relabel_and_dedup(rows: DataFrame, key: str = "reaction_hash", label: str = "classification",
-                      order=("loaded_at", "id")) -> DataFrame:
+                      order=("loaded_at", "id"), carry: Sequence[str] = ()) -> DataFrame:
     """One row per reaction: first record's id, majority class (ties to the
-    class seen first) and the number of records merged.  Two partial
-    aggregations; no window over a whole reaction group."""
-    first = F.struct(*[F.col(c) for c in order])
+    class seen first), the number of records merged and the first record's
+    ``carry`` columns.  Two partial aggregations; no window over a whole reaction group."""
+    first = F.struct(*[F.col(c) for c in (*order, *carry)])
     per_class = rows.groupBy(key, label).agg(F.count(F.lit(1)).alias("_n"), F.min(first).alias("_first"))
     best = F.struct((-F.col("_n")).alias("neg"), F.col("_first").alias("first"))
     out = per_class.groupBy(key).agg(
         F.min_by(label, best).alias(label),
         F.min("_first").alias("_first_row"),
         F.sum("_n").alias("n_rows"))
-    return out.select(key, F.col("_first_row.id").alias("id"), label, "n_rows")
+    return out.select(key, F.col("_first_row.id").alias("id"), label, "n_rows",
+                      *[F.col(f"_first_row.{c}").alias(c) for c in carry])
 
 
 def provenance_index(rows: DataFrame, key: str | list[str] = "reaction_hash", order=("loaded_at", "id")) -> DataFrame:
@@ -241,36 +254,9 @@ def ring_size_profile(flags: DataFrame) -> DataFrame:
     return out.select("ring_size", n.alias("n_rows"), pct.alias("pct"), "n_ring_forming", "pct_ring_forming")
 
 
-def rule_attrition(stage1: DataFrame, stage2: DataFrame) -> DataFrame:
-    """Rows hit by each selection rule, one row per ``(stage, rule)``.
-
-    ``stage1`` is ``structural_rules`` output; ``stage2`` holds the stage-two
-    flags of stage-one survivors (``CONTENT_RULES``, band, rare, sibling).
-    Rules of one stage overlap, so the counts are not additive.
-    """
-    s1 = stage1.agg(
-        F.count_if(F.col("n_products") != 1).alias("several_or_no_products"),
-        F.count_if(F.col("n_mapped_products") == 0).alias("no_mapped_product"),
-        F.count_if(F.col("n_reactants") == 0).alias("no_reactant"),
-        F.count_if(F.col("n_mapped_reactants") == 0).alias("no_mapped_reactant"),
-        F.count_if(F.col("n_mapped_reactants") > 5).alias("too_many_mapped_reactants"),
-        F.count_if(F.col("unmapped_prod_atoms") > 3).alias("too_many_unmapped_product_atoms"),
-        F.count_if(F.col("widow_atoms") > 5).alias("too_many_widow_atoms"),
-        F.count_if("invalid_reactant").alias("invalid_reactant"),
-        F.count_if(~F.col("passed")).alias("any_rule"))
-    content_rejected = F.array_contains(F.array(*CONTENT_RULES), True)
-    s2 = stage2.agg(
-        *[F.count_if(rule).alias(rule) for rule in CONTENT_RULES],
-        F.count_if(~F.col("in_band")).alias("product_size_band"),
-        F.count_if("rare_rejected").alias("rare_element"),
-        F.count_if("sibling_rejected").alias("sibling_product"),
-        F.count_if(content_rejected | ~F.col("in_band") | F.col("rare_rejected")
-                   | F.col("sibling_rejected")).alias("any_rule"))
-    one = [c for c in s1.columns]
-    two = [c for c in s2.columns]
-    u1 = s1.unpivot([], one, "rule", "n_rows").withColumn("stage", F.lit(1))
-    u2 = s2.unpivot([], two, "rule", "n_rows").withColumn("stage", F.lit(2))
-    return u1.unionByName(u2).select("stage", "rule", "n_rows")
+def rule_counts(hits: dict[str, Column]) -> list[Column]:
+    """Aggregates that count the rows each rule rejects, and those that any does."""
+    return [F.count_if(hit).alias(name) for name, hit in (hits | {"any_rule": any_rule(hits)}).items()]
 
 
 # ---- jobs -----------------------------------------------------------------------

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from retroforge.functions import smiles as S
@@ -20,7 +20,7 @@ from retroforge.operators import molecules as M
 from retroforge.operators import reactions as R
 from retroforge.operators import splits as SP
 from retroforge.operators import templates as TL
-from retroforge.operators.profiles import with_reaction_hash
+from retroforge.operators.profiles import attach_totals, mapped_reactant_elements, with_reaction_hash
 from retroforge.plans.steps import ANNOTATION, STEREO_CHECKS, apply_steps, read_steps
 from retroforge.session import cut_lineage, scratch_path
 from retroforge.sources.imports import ACCEPTED_ROWS_SQL, reaction_rows
@@ -65,34 +65,55 @@ def stereo_checks(rows: DataFrame, props: DataFrame, config: str = STEREO_CHECKS
 
 # ---- curation -----------------------------------------------------------------------
 
-def curate_reactions(rows: DataFrame, props: DataFrame, min_size_q: float = 0.03,
-                     max_size_q: float = 0.97) -> dict[str, DataFrame]:
+def measure_reactions(rows: DataFrame, props: DataFrame, col: str = "rsmi") -> DataFrame:
+    """``rows`` with all that the selection rules ask of a reaction: one pass over the texts, one molecule lookup."""
+    r = F.col(col)
+    columns = C.structural_columns(r) | C.content_columns(r) | {"product_size": C.product_size(col)}
+    return C.with_molecule_marks(rows.withColumns(columns), rows, props, col)
+
+
+def counted(df: DataFrame, hits: dict[str, Column]) -> tuple[DataFrame, dict[str, int]]:
+    """``df``, written to the shared folder, and how many rows each rule rejects, observed while it is written."""
+    seen = Observation()
+    path = scratch_path(df.sparkSession, "selection")
+    df.observe(seen, *C.rule_counts(hits)).write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), seen.get
+
+
+def curate_reactions(rows: DataFrame, props: DataFrame, min_size_q: float = 0.03, max_size_q: float = 0.97,
+                     rare_limit: float = 1e-5) -> dict[str, DataFrame]:
     """Stage one, then the stage-two rules evaluated together on its
     survivors, then ring flags, provenance, majority relabelling and
     de-duplication.
 
-    Returns ``corpus`` (one row per reaction hash), ``all_rows`` (every
-    selected row before de-duplication), ``provenance`` and ``attrition``.
+    Rows are measured once and keep their measures, so no rule joins by ``id`` again.
+    Returns ``corpus`` (one row per reaction hash), ``all_rows`` (every selected row before
+    de-duplication), ``provenance`` and ``attrition`` (rows rejected by each rule of each stage;
+    rules of one stage overlap, so the counts are not additive).
     """
-    rows = cut_lineage(with_reaction_hash(rows))
-    stage1 = cut_lineage(C.structural_rules(rows, props))
-    survivors = cut_lineage(rows.join(stage1.filter("passed").select("id"), "id", "left_semi"))
-    content = C.content_rules(survivors, props).select("id", *C.CONTENT_RULES)
-    band = C.quantile_band_filter(survivors, min_size_q, max_size_q).select("id", F.col("keep").alias("in_band"))
-    rare = C.rare_token_filter(survivors).select("id", F.col("rejected").alias("rare_rejected"))
-    sib = C.sibling_filter(survivors).select("id").withColumn("_keep_sib", F.lit(True))
-    stage2 = cut_lineage(survivors.select("id").join(content, "id").join(band, "id").join(rare, "id")
-                         .join(sib, "id", "left")
-                         .withColumn("sibling_rejected", F.col("_keep_sib").isNull()).drop("_keep_sib"))
-    keep = stage2.filter(~F.array_contains(F.array(*C.CONTENT_RULES), True) & F.col("in_band") & ~F.col("rare_rejected")
-                         & ~F.col("sibling_rejected")).select("id")
-    selected = survivors.join(keep, "id", "left_semi")
-    selected = cut_lineage(GO.ring_forming_columns(selected))
-    provenance = C.provenance_index(selected)
-    relabelled = C.relabel_and_dedup(selected)
-    corpus = relabelled.join(selected.select("id", "rsmi", "source", "date", "ring_breaker"), "id")
-    return {"corpus": corpus, "all_rows": selected, "provenance": provenance,
-            "attrition": C.rule_attrition(stage1, stage2)}
+    rows = with_reaction_hash(rows)
+    structural = C.structural_hits()
+    measured, first_counts = counted(measure_reactions(rows, props), structural)
+    survivors = measured.filter(~C.any_rule(structural))
+
+    band = survivors.agg(F.percentile("product_size", F.array(F.lit(min_size_q), F.lit(max_size_q))).alias("band"))
+    documents = C.sibling_documents(survivors).withColumn("sibling", F.lit(True))
+    judged = attach_totals(attach_totals(survivors, band), C.rare_elements(survivors, rare_limit)) \
+        .join(documents, "document_id", "left")
+    content = C.content_hits() | {
+        "product_size_band": ~F.col("product_size").between(F.col("band")[0], F.col("band")[1]),
+        "rare_element": (S.clean_class("classification") == S.UNRECOGNIZED)
+        & F.arrays_overlap(mapped_reactant_elements("rsmi"), "rare"),
+        "sibling_product": F.col("sibling").isNotNull()}
+    judged = judged.select(*rows.columns, "changes", *[F.coalesce(hit, F.lit(False)).alias(name) for name, hit in content.items()])
+    judged, second_counts = counted(judged, {name: F.col(name) for name in content})
+    selected = judged.filter(~C.any_rule({name: F.col(name) for name in content})).select(
+        *rows.columns, *[f"changes.{name}" for name in ("ring_made_size", "ring_change", "ring_breaker")])
+
+    counts = [(stage, rule, n) for stage, found in ((1, first_counts), (2, second_counts)) for rule, n in found.items()]
+    return {"corpus": C.relabel_and_dedup(selected, carry=("rsmi", "source", "date", "ring_breaker")), "all_rows": selected,
+            "provenance": C.provenance_index(selected),
+            "attrition": rows.sparkSession.createDataFrame(counts, "stage int, rule string, n_rows long")}
 
 
 # ---- template libraries -------------------------------------------------------------
