@@ -374,3 +374,17 @@ rare AS (SELECT coalesce(list(el), []) AS r FROM shares WHERE share < 1e-5)
 SELECT id, classification = '0.0 Unrecognized' AND len(list_intersect(e, (SELECT r FROM rare))) > 0 AS rejected
 FROM els
 """
+
+FILTER_ROWS_SQL = f"""
+WITH {ACCEPTED_ROWS_SQL},
+sides AS (
+  SELECT id, list_filter(string_split(regexp_replace(split_part(rsmi, '>', 1), ':[0-9]+\\]', ']', 'g'), '.'), lambda x: x <> '') AS r,
+         list_filter(string_split(regexp_replace(regexp_extract(rsmi, '^[^>]*>(.*)>[^>]*$', 1), ':[0-9]+\\]', ']', 'g'), '.'),
+                     lambda x: x <> '') AS g,
+         list_filter(string_split(regexp_replace(regexp_extract(rsmi, '[^>]*$'), ':[0-9]+\\]', ']', 'g'), '.'), lambda x: x <> '') AS p
+  FROM rx
+),
+bad AS (SELECT coalesce(list(smiles), []) AS b FROM molecule_props WHERE NOT valid)
+SELECT id, array_to_string(r, '.') AS reactants, array_to_string(g, '.') AS reagents, array_to_string(p, '.') AS products
+FROM sides, bad WHERE len(list_intersect(list_concat(r, g, p), b)) = 0
+"""

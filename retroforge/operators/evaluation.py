@@ -69,14 +69,37 @@ def one_step_summary(matched: DataFrame) -> DataFrame:
                        F.avg("non_applicable").cast("double").alias("mean_non_applicable"))
 
 
-def topk_accuracy(preds: DataFrame, runs: DataFrame, ks=TOPK) -> DataFrame:
-    """Share of targets whose recorded template ranks within ``k``."""
+def template_ranks(preds: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per target, ``template_rank`` and ``score`` of the first proposal of its recorded template; null without one."""
     w = Window.partitionBy("rxn_id").orderBy(F.desc("score"), F.asc("template_hash"), F.asc("outcomes"))
-    ranked = preds.select("rxn_id", "template_hash", F.row_number().over(w).alias("_pos"))
+    ranked = preds.select("rxn_id", "template_hash", "score", F.row_number().over(w).alias("_pos"))
     truth = runs.select("rxn_id", F.col("template_hash").alias("_true"))
     hits = ranked.join(truth, "rxn_id").filter(F.col("template_hash") == F.col("_true")) \
-                 .groupBy("rxn_id").agg(F.min("_pos").alias("template_rank"))
-    targets = preds.select("rxn_id").distinct().join(hits, "rxn_id", "left")
+                 .groupBy("rxn_id").agg(F.min("_pos").alias("template_rank"), F.min_by("score", "_pos").alias("score"))
+    return preds.select("rxn_id").distinct().join(hits, "rxn_id", "left")
+
+
+def accuracy_by_class(preds: DataFrame, runs: DataFrame, raw: DataFrame, ks=TOPK, floor: float = 1e-7) -> DataFrame:
+    """Top-k accuracy and cross-entropy of each parent class, and of all targets together ('all').
+
+    A target without its recorded template among the proposals is a miss and scores 0; scores
+    are held between ``floor`` and 1 - ``floor`` before the logarithm.  Targets without a raw
+    record have the class '0.0'.
+    """
+    classes = raw_by_id(raw).select("rxn_id", S.parent_class(S.clean_class("classification")).alias("parent_class"))
+    targets = template_ranks(preds, runs).join(classes, "rxn_id", "left").withColumn(
+        "parent_class", F.coalesce("parent_class", F.lit("0.0")))
+    score = F.least(F.greatest(F.coalesce("score", F.lit(0.0)), F.lit(floor)), F.lit(1 - floor))
+    out = targets.rollup("parent_class").agg(
+        F.count(F.lit(1)).alias("n_targets"),
+        *[F.avg(F.coalesce(F.col("template_rank") <= k, F.lit(False)).cast("double")).alias(f"top{k}") for k in ks],
+        F.avg(-F.log(score)).alias("cross_entropy"))
+    return out.withColumn("parent_class", F.coalesce("parent_class", F.lit("all"))).filter("n_targets > 0")
+
+
+def topk_accuracy(preds: DataFrame, runs: DataFrame, ks=TOPK) -> DataFrame:
+    """Share of targets whose recorded template ranks within ``k``."""
+    targets = template_ranks(preds, runs)
     agg = targets.agg(F.count(F.lit(1)).alias("n_targets"),
                       *[F.count_if(F.col("template_rank") <= k).alias(f"k{k}") for k in ks])
     long = agg.unpivot(["n_targets"], [f"k{k}" for k in ks], "_k", "_hits")
@@ -198,6 +221,11 @@ def one_step_summary_job(spark: SparkSession, d: str) -> DataFrame:
     return one_step_summary(match_predictions_job(spark, d))
 
 
+def accuracy_by_class_job(spark: SparkSession, d: str) -> DataFrame:
+    return accuracy_by_class(read_table(spark, d, "predictions"), read_table(spark, d, "template_runs"),
+                             read_table(spark, d, "raw_reactions"))
+
+
 def topk_accuracy_job(spark: SparkSession, d: str) -> DataFrame:
     return topk_accuracy(read_table(spark, d, "predictions"), read_table(spark, d, "template_runs"))
 
@@ -289,6 +317,24 @@ SELECT count(*) AS n_targets, 100.0 * avg(CASE WHEN found THEN 1 ELSE 0 END) AS
 FROM mp
 """
 
+ACCURACY_BY_CLASS_SQL = """
+WITH r AS (SELECT rxn_id, template_hash, score,
+                  row_number() OVER (PARTITION BY rxn_id ORDER BY score DESC, template_hash) AS pos
+           FROM predictions),
+h AS (SELECT r.rxn_id, min(pos) AS tr, arg_min(score, pos) AS p FROM r JOIN template_runs t ON t.rxn_id = r.rxn_id
+      AND t.template_hash = r.template_hash GROUP BY 1),
+c AS (SELECT DISTINCT rxn_id, coalesce(nullif(regexp_replace(classification, '^\\s+|\\s+$', '', 'g'), ''), '0.0 Unrecognized') AS cls
+      FROM raw_reactions),
+tg AS (SELECT d.rxn_id, coalesce(array_to_string(string_split(split_part(cls, ' ', 1), '.')[1:2], '.'), '0.0') AS parent_class,
+              tr, least(greatest(coalesce(p, 0), 1e-7), 1 - 1e-7) AS p
+       FROM (SELECT DISTINCT rxn_id FROM predictions) d LEFT JOIN h USING (rxn_id) LEFT JOIN c USING (rxn_id))
+SELECT coalesce(parent_class, 'all') AS parent_class, count(*) AS n_targets,
+       count(*) FILTER (WHERE tr <= 1) / count(*) AS top1, count(*) FILTER (WHERE tr <= 5) / count(*) AS top5,
+       count(*) FILTER (WHERE tr <= 10) / count(*) AS top10, count(*) FILTER (WHERE tr <= 50) / count(*) AS top50,
+       avg(-ln(p)) AS cross_entropy
+FROM tg GROUP BY ROLLUP (parent_class) HAVING count(*) > 0
+"""
+
 TOPK_ACCURACY_SQL = """
 WITH r AS (SELECT rxn_id, template_hash,
                   row_number() OVER (PARTITION BY rxn_id ORDER BY score DESC, template_hash) AS pos

@@ -147,8 +147,7 @@ def bad_molecule_summary(df: DataFrame, props: DataFrame, col: str = "rsmi") ->
                     F.count_distinct("id").alias("n_rows_with_bad"))
 
 
-def enrich_rows(df: DataFrame, input_col: str, fn: Callable[[str], dict], schema: T.StructType,
-                max_records_per_batch: int = 4096) -> DataFrame:
+def enrich_rows(df: DataFrame, input_col: str, fn: Callable[[str], dict], schema: T.StructType) -> DataFrame:
     """Run a user function once per distinct input value and join the results back.
 
     ``fn`` maps one input value to a dict of the ``schema`` fields.  It runs in
@@ -185,8 +184,6 @@ def enrich_rows(df: DataFrame, input_col: str, fn: Callable[[str], dict], schema
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
     distinct = df.select(F.col(input_col).alias("_input")).filter(F.col("_input").isNotNull()).distinct()
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(max_records_per_batch))
     results = distinct.mapInArrow(run, out_schema)
     return df.join(results, df[input_col] == results["_input"], "left").drop("_input")
 

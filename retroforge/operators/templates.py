@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retroforge.functions import graph as G
@@ -213,8 +213,12 @@ def first_rows(lib: DataFrame, raw: DataFrame) -> DataFrame:
     """The first row's template text per template, rows ordered by load time then id."""
     loaded = raw.groupBy("rxn_id").agg(F.min("loaded_at").alias("loaded_at"))
     j = lib.join(loaded, "rxn_id", "left")
-    return j.groupBy("template_hash").agg(
-        F.min_by("retro_template", F.struct("loaded_at", "rxn_id")).alias("retro_template"))
+    return j.groupBy("template_hash").agg(F.min_by("retro_template", load_order()).alias("retro_template"))
+
+
+def load_order() -> F.Column:
+    """Library rows by the load time of their raw record, those without one last, then by id."""
+    return F.struct(F.col("loaded_at").isNull(), "loaded_at", "rxn_id")
 
 
 def template_catalog(lib: DataFrame, raw: DataFrame) -> DataFrame:
@@ -230,18 +234,54 @@ def template_catalog(lib: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def unique_templates(lib: DataFrame, raw: DataFrame) -> DataFrame:
-    """Code, hash, first template text and total provenance count per template.
-
-    Uses the long provenance form only (no reference arrays are built).
-    """
+    """Code, hash, first template text and total provenance count per template."""
     codes = sorted_codes(lib, "template_hash", "template_code")
     first = first_rows(lib, raw)
-    occ = reference_counts(lib, raw).groupBy("template_hash").agg(F.sum("m").alias("library_occurence"))
+    # Sources are counted for each reaction first, so no row is made for each of them.
+    sources = source_records(raw)
+    counts = sources.groupBy("reaction_hash").agg(F.count(F.lit(1)).alias("n"))
+    own = lib.select("rxn_id", "template_hash").join(sources.withColumnRenamed("src_id", "rxn_id"), "rxn_id")
+    occ = own.groupBy("template_hash", "reaction_hash").agg(F.count(F.lit(1)).alias("m")).join(counts, "reaction_hash") \
+             .groupBy("template_hash").agg(F.sum(F.col("m") * F.col("n")).alias("library_occurence"))
     out = codes.join(first, "template_hash").join(occ, "template_hash", "left")
     return out.select("template_code", "template_hash", "retro_template",
                       F.coalesce("library_occurence", F.lit(0)).cast("long").alias("library_occurence"))
 
 
+def template_cards(lib: DataFrame, raw: DataFrame, metadata: Sequence[str] = ("classification",)) -> DataFrame:
+    """``unique_templates`` with what helps to judge a template.
+
+    That is: the ``metadata`` columns of the raw record of the template's first library row,
+    ``n_rows`` (library rows) and ``reagents``, the number of those rows that record each reagent molecule.
+    """
+    texts = raw_by_id(raw).select("rxn_id", "loaded_at", "mapped_rxn", *metadata)
+    rows = lib.select("rxn_id", "template_hash").join(texts, "rxn_id", "left")
+    cards = rows.groupBy("template_hash").agg(*[F.min_by(c, load_order()).alias(c) for c in metadata],
+                                              F.count(F.lit(1)).alias("n_rows"))
+    molecules = F.array_distinct(S.molecules(S.unmap(S.reagent_field("mapped_rxn"))))
+    reagents = (rows.select("template_hash", F.explode(molecules).alias("molecule"))
+                .groupBy("template_hash", "molecule").agg(F.count(F.lit(1)).alias("n"))
+                .groupBy("template_hash").agg(F.map_from_entries(F.collect_list(F.struct("molecule", "n"))).alias("reagents")))
+    out = unique_templates(lib, raw).join(cards, "template_hash").join(reagents, "template_hash", "left")
+    return out.select("template_code", "template_hash", "retro_template", *metadata, "library_occurence", "n_rows",
+                      F.coalesce("reagents", F.create_map().cast("map<string,bigint>")).alias("reagents"))
+
+
+def library_backtest(selected: DataFrame, raw: DataFrame, min_support: int = 10) -> DataFrame:
+    """How well the library of all earlier years covers each year's rows.
+
+    ``n_known`` rows have a template of an earlier year, ``n_covered`` one with at least
+    ``min_support`` earlier rows.  Rows without a year are left out.
+    """
+    years = raw_by_id(raw).filter(F.col("year") >= 1).select("rxn_id", "year")
+    per_year = selected.join(years, "rxn_id").groupBy("template_hash", "year").agg(F.count(F.lit(1)).alias("n"))
+    earlier = F.sum("n").over(Window.partitionBy("template_hash").orderBy("year")) - F.col("n")
+    out = per_year.withColumn("earlier", earlier).groupBy("year").agg(
+        F.sum("n").alias("n_rows"), F.sum(F.when(F.col("earlier") > 0, F.col("n")).otherwise(0)).alias("n_known"),
+        F.sum(F.when(F.col("earlier") >= min_support, F.col("n")).otherwise(0)).alias("n_covered"))
+    return out.withColumn("pct_covered", 100.0 * F.col("n_covered") / F.col("n_rows"))
+
+
 def augment_flipped(lib: DataFrame) -> DataFrame:
     """Add mirror-image templates of single-stereocentre templates whose new
     hash is not already a template of the selected rows."""
@@ -256,13 +296,15 @@ def augment_flipped(lib: DataFrame) -> DataFrame:
             .select("rxn_id", "flipped_stereo", "retro_template", "template_hash"))
 
 
-def ring_library(selected: DataFrame, ring_flags: DataFrame) -> DataFrame:
-    """Kept rows whose reaction forms a ring; support is not recounted."""
-    kept = selected.filter(F.col("library") == "kept")
-    # Materialised before filtering, so the filter is not pushed into the graph expressions.
-    rings = cut_lineage(ring_flags.select("id", "ring_breaker")).filter("ring_breaker") \
-        .select(F.col("id").alias("rxn_id"))
-    return kept.join(rings, "rxn_id", "left_semi").select("rxn_id", "template_hash", "support")
+def ring_library(selected: DataFrame, raw: DataFrame) -> DataFrame:
+    """Kept rows whose reaction forms a ring; support is not recounted.
+
+    Only reactions of kept rows are read as graphs.
+    """
+    kept = cut_lineage(selected.filter(F.col("library") == "kept").select("rxn_id", "template_hash", "support"))
+    texts = raw_by_id(raw.filter(F.col("mapped_rxn").isNotNull()).join(kept.select("rxn_id"), "rxn_id", "left_semi"))
+    rings = texts.select("rxn_id", G.reaction_changes("mapped_rxn")["ring_breaker"].alias("ring_breaker"))
+    return kept.join(rings.filter("ring_breaker"), "rxn_id", "left_semi")
 
 
 def reshape_columns(df: DataFrame, keep: Sequence[str], names: dict[str, str] | None = None,
@@ -310,6 +352,15 @@ def template_quality_filter_job(spark: SparkSession, d: str) -> DataFrame:
     return template_quality_filter(_runs(spark, d), _raw(spark, d))
 
 
+def template_cards_job(spark: SparkSession, d: str) -> DataFrame:
+    cards = template_cards(library_rows(_runs(spark, d)), _raw(spark, d))
+    return cards.withColumn("classification", S.clean_class("classification"))
+
+
+def library_backtest_job(spark: SparkSession, d: str) -> DataFrame:
+    return library_backtest(select_templates(_runs(spark, d), _raw(spark, d)), _raw(spark, d))
+
+
 def min_support_filter_job(spark: SparkSession, d: str) -> DataFrame:
     rows = library_rows(_runs(spark, d))
     return min_support_filter(rows).select("rxn_id", "template_hash", "support", "kept")
@@ -356,11 +407,8 @@ def augment_flipped_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def ring_library_job(spark: SparkSession, d: str) -> DataFrame:
-    from retroforge.operators.graph import flag_ring_forming
     raw = _raw(spark, d)
-    texts = raw_by_id(raw.filter(F.col("mapped_rxn").isNotNull())).select(F.col("rxn_id").alias("id"),
-                                                                           F.col("mapped_rxn").alias("rsmi"))
-    return ring_library(select_templates(_runs(spark, d), raw), flag_ring_forming(texts))
+    return ring_library(select_templates(_runs(spark, d), raw), raw)
 
 
 def published_library_job(spark: SparkSession, d: str) -> DataFrame:
@@ -408,6 +456,17 @@ SELECT rxn_id, template_hash, retro_template, count(*) OVER (PARTITION BY templa
 FROM p
 """
 
+LIBRARY_BACKTEST_SQL = f"""
+WITH s AS (
+  SELECT s.template_hash, r.year FROM ({SELECT_TEMPLATES_SQL}) s
+  JOIN (SELECT DISTINCT rxn_id, year FROM raw_reactions WHERE year >= 1) r USING (rxn_id)
+),
+e AS (SELECT a.year, (SELECT count(*) FROM s b WHERE b.template_hash = a.template_hash AND b.year < a.year) AS earlier FROM s a)
+SELECT year, count(*) AS n_rows, count(*) FILTER (WHERE earlier > 0) AS n_known,
+       count(*) FILTER (WHERE earlier >= 10) AS n_covered, 100.0 * count(*) FILTER (WHERE earlier >= 10) / count(*) AS pct_covered
+FROM e GROUP BY year
+"""
+
 TEMPLATE_QUALITY_FILTER_SQL = f"""
 SELECT t.rxn_id, r2.reason, r2.reason IS NULL AS accepted
 FROM template_runs t LEFT JOIN {_RAW1} r USING (rxn_id),
