@@ -17,6 +17,7 @@ CASES = [
     (EV.top_n_predictions_job, EV.TOP_N_PREDICTIONS_SQL),
     (EV.one_step_summary_job, EV.ONE_STEP_SUMMARY_SQL),
     (EV.topk_accuracy_job, EV.TOPK_ACCURACY_SQL),
+    (EV.accuracy_by_class_job, EV.ACCURACY_BY_CLASS_SQL),
     (EV.training_log_tail_job, EV.TRAINING_LOG_TAIL_SQL),
     (EV.best_epoch_job, EV.BEST_EPOCH_SQL),
 ]

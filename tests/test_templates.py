@@ -22,6 +22,7 @@ CASES = [
     (TL.unique_templates_job, TL.UNIQUE_TEMPLATES_SQL),
     (TL.augment_flipped_job, TL.AUGMENT_FLIPPED_SQL),
     (TL.library_summary_job, TL.LIBRARY_SUMMARY_SQL),
+    (TL.library_backtest_job, TL.LIBRARY_BACKTEST_SQL),
 ]
 
 
@@ -63,3 +64,33 @@ def test_published_library_is_written_and_read_back(spark, sf_small, tmp_path):
     kept = TL.select_templates_job(spark, sf_small).filter("library = 'kept'")
     assert back.count() == kept.count() > 0
     assert back.exceptAll(library).count() == 0
+
+
+def test_backtest_example(spark):
+    # A template on 6 rows in 1990, 4 in 1991 and 3 in 1993 is known in 1991 and covered only in 1993.
+    years = [1990] * 6 + [1991] * 4 + [1993] * 3 + [0, None]
+    raw = spark.createDataFrame([(f"r{i}", y) for i, y in enumerate(years)] * 2, "rxn_id string, year int")
+    selected = spark.createDataFrame([(f"r{i}", "t") for i in range(len(years))], "rxn_id string, template_hash string")
+    rows = sorted(tuple(r) for r in TL.library_backtest(selected, raw).collect())
+    assert rows == [(1990, 6, 0, 0, 0.0), (1991, 4, 4, 0, 0.0), (1993, 3, 3, 3, 100.0)]
+
+
+def test_cards_take_metadata_from_the_first_row(spark):
+    # Copied raw rows count once; "c" has no raw row and comes last; b is loaded first.
+    raw = spark.createDataFrame([("a", "2024-01-02", "[CH3:1]>O.O.[Cl:5]>C", "1.1 A"), ("b", "2024-01-01", "[CH3:1]>O>C", " 2.2 B ")] * 2,
+                                "rxn_id string, loaded_at string, mapped_rxn string, classification string")
+    lib = spark.createDataFrame([("a", "t", "ta"), ("b", "t", "tb"), ("c", "t", "tc"), ("c", "u", "uc")],
+                                "rxn_id string, template_hash string, retro_template string")
+    rows = {r.template_hash: r for r in TL.template_cards(lib, raw, ["classification", "loaded_at"]).collect()}
+    first, second = rows["t"], rows["u"]
+    assert (first.retro_template, first.classification, first.loaded_at, first.n_rows) == ("tb", " 2.2 B ", "2024-01-01", 3)
+    assert first.reagents == {"O": 2, "[Cl]": 1} and second.reagents == {} and second.classification is None
+    assert (first.template_code, second.template_code, first.library_occurence, second.library_occurence) == (0, 1, 4, 0)
+
+
+def test_ring_library_holds_kept_ring_forming_rows(spark, sf_small):
+    kept = TL.select_templates_job(spark, sf_small).filter("library = 'kept'")
+    rings = TL.published_library(kept, TL._raw(spark, sf_small)).filter("ring_breaker")
+    library = TL.ring_library_job(spark, sf_small)
+    assert library.count() == rings.count() > 0
+    assert library.select("rxn_id", "support").exceptAll(kept.select("rxn_id", "support")).isEmpty()
