@@ -34,6 +34,25 @@ def broadcast_if_small(df: DataFrame, rows: int, limit: int = BROADCAST_ROWS) ->
     return F.broadcast(df) if rows <= limit else df
 
 
+def free_prefix(df: DataFrame) -> str:
+    """A text with which no column name of ``df`` begins, for columns to join it with."""
+    prefix = "key_"
+    while any(c.lower().startswith(prefix) for c in df.columns):
+        prefix = "_" + prefix
+    return prefix
+
+
+def join_rows(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """``docs`` joined to ``found`` by ``doc_id`` and by ``text_key``, the hash of the text; null ids are equal.
+
+    Semi and anti joins leave the columns of ``docs`` alone, whatever their names.
+    """
+    prefix = free_prefix(docs)
+    found = found.withColumnsRenamed({"doc_id": prefix + "id", "text_key": prefix + "text"})
+    same = F.col("doc_id").eqNullSafe(F.col(prefix + "id")) & (F.xxhash64("text") == F.col(prefix + "text"))
+    return docs.join(found, same, how)
+
+
 def pieces(batches: Iterator[pa.RecordBatch], text: str = "text",
            size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows with about ``size`` bytes of text; a longer text is a run of its own."""

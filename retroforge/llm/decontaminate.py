@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retroforge.llm.common import documents, map_texts, whole_text
+from retroforge.llm.common import documents, join_rows, map_texts, whole_text
 from retroforge.llm.textarrays import NOT_ALPHANUMERIC, gram_hashes, starts_of_grams, words
 
 WINDOW = 13
@@ -184,10 +184,8 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, block_chars: int
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without contaminated documents, all columns kept."""
-    hit = (contamination_report(docs, benchmark).filter("contaminated")
-           .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")))
-    return docs.join(hit, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left_anti")
+    """``docs`` without contaminated documents, all columns kept; null texts and texts without words stay."""
+    return join_rows(docs, contamination_report(docs, benchmark).filter("contaminated").select("doc_id", "text_key"), "left_anti")
 
 
 def contamination_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retroforge.llm.common import documents, whole_text
+from retroforge.llm.common import documents, free_prefix, whole_text
 from retroforge.session import scratch_path
 
 #: The directory has at most 2**MAX_DEPTH slots, so its size on the driver is bounded.
@@ -88,12 +88,15 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row for each distinct text, as :func:`find_copies` decides."""
-    kept = find_copies(docs).filter("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"))
-    keyed = docs.withColumn("_text_sha", F.sha2(F.encode(whole_text(), "UTF-8"), 256))
-    return (keyed.join(kept, (F.col("_text_sha") == F.col("_sha")) & F.col("doc_id").eqNullSafe(F.col("_id")),
-                       "left_semi")
-            .dropDuplicates(["_text_sha"]).drop("_text_sha"))
+    """``docs`` with one row for each distinct text, as :func:`find_copies` decides, all columns kept.
+
+    Null and empty texts are copies of each other, so one of them stays.
+    """
+    sha, kept_id, kept_sha = (free_prefix(docs) + name for name in ("sha", "kept_id", "kept_sha"))
+    kept = find_copies(docs).filter("kept").select(F.col("doc_id").alias(kept_id), F.col("text_sha256").alias(kept_sha))
+    keyed = docs.withColumn(sha, F.sha2(F.encode(whole_text(), "UTF-8"), 256))
+    return (keyed.join(kept, (F.col(sha) == F.col(kept_sha)) & F.col("doc_id").eqNullSafe(F.col(kept_id)), "left_semi")
+            .dropDuplicates([sha]).drop(sha))
 
 
 def find_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retroforge.functions.ordering import group_rank, seeded_hash
-from retroforge.llm.common import WORDS, broadcast_if_small, documents, whole_text
+from retroforge.llm.common import WORDS, broadcast_if_small, documents, join_rows, whole_text
 from retroforge.session import cut_lineage
 
 GOLDEN = (math.sqrt(5) - 1) / 2
@@ -135,12 +135,11 @@ def words_taken(docs: DataFrame, **options) -> DataFrame:
 def take_mix(docs: DataFrame, **options) -> DataFrame:
     """The documents that the mix uses, with all their columns and ``taken``,
     the words to take from each (more than its size: repeat it).  A column of
-    that name in ``docs`` is replaced."""
+    that name in ``docs`` is replaced.  Nothing is taken from null texts and texts without words."""
     taken = (words_taken(docs, **options).filter("taken > 0")
-             .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(F.max("taken").alias("taken")))
+             .groupBy("doc_id", "text_key").agg(F.max("taken").alias("taken")))
     docs = docs.drop("taken")
-    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")))
-            .select(*docs.columns, "taken"))
+    return join_rows(docs, taken, "inner").select(*docs.columns, "taken")
 
 
 def words_taken_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retroforge.llm.common import documents, map_texts, whole_text
+from retroforge.llm.common import documents, join_rows, map_texts, whole_text
 from retroforge.llm.textarrays import SPACES, Words, gram_hashes, mix, words
 from retroforge.session import cut_lineage, scratch_path
 
@@ -272,9 +272,11 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near copies, all columns kept."""
-    kept = near_copies(docs).filter("kept").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left_semi")
+    """``docs`` with one document of each group of near copies, all columns kept.
+
+    Null texts and texts without words are near copies of nothing and stay; repeated rows stay or go together.
+    """
+    return join_rows(docs, near_copies(docs).filter("kept").select("doc_id", "text_key"), "left_semi")
 
 
 def near_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:

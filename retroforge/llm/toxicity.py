@@ -11,6 +11,7 @@ regression on these scores gives the probability.
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from dataclasses import dataclass, field
 
@@ -156,10 +157,25 @@ def features(text: str, lexicon: Lexicon) -> list[float]:
     return [worst, np.log1p(total), 100 * total / (len(words) + 20), np.log1p(quotation), float(len(terms))]
 
 
-def learn_lexicon(texts: list[str], toxic: np.ndarray, most: int = 300) -> Lexicon:
-    """Words and stems that tell toxic from clean texts, the best of each first four letters.
+def first_of_copies(texts: list[str], seeds: int = 4) -> list[bool]:
+    """Whether each text shares none of its least hashes of five words with a text before it.
 
-    A term that clean texts often seem to misspell has lookalikes, and is taken only as it is spelled.
+    Copies would count a chance word many times over as evidence.
+    """
+    seen, fresh = set(), []
+    for text in texts:
+        words = WORD.findall(text.lower())
+        runs = [" ".join(words[i:i + 5]).encode() for i in range(max(1, len(words) - 4))]
+        least = {(seed, min(zlib.crc32(run, seed) for run in runs)) for seed in range(seeds)}
+        fresh.append(not least & seen)
+        seen |= least
+    return fresh
+
+
+def learn_lexicon(texts: list[str], toxic: np.ndarray) -> Lexicon:
+    """Words that tell toxic from clean texts, and stems that do so better than any word with the same first four letters.
+
+    Words stay beside their stem: only they are found when misspelled.  A term that clean texts often seem to misspell has lookalikes, and is taken only as it is spelled.
     """
     counts = {0: Counter(), 1: Counter()}
     for text, label in zip(texts, toxic):
@@ -167,16 +183,18 @@ def learn_lexicon(texts: list[str], toxic: np.ndarray, most: int = 300) -> Lexic
         counts[label].update(words | {w[:n] + "*" for w in words for n in STEM_LENGTHS if len(w) > n})
     n1, n0 = toxic.sum(), len(toxic) - toxic.sum()
     best: dict[str, tuple] = {}
+    weights: dict[str, float] = {}
     for term, p in counts[1].items():
         n = counts[0][term]
         odds = np.log((p + 0.5) / (n1 + 1) / ((n + 0.5) / (n0 + 1)))
-        if odds > 1.5 and len(term) >= 4:
+        if odds > 1.5:
             chance = n1 / len(toxic)
             evidence = p * np.log(p / (p + n) / chance) + (n and n * np.log(n / (p + n) / (1 - chance)))
             if evidence > EVIDENCE:
-                best[term[:4]] = max(best.get(term[:4], (0,)), (evidence, not term.endswith("*"), len(term), term, odds))
-    chosen = sorted(best.values(), reverse=True)[:most]
-    lexicon = Lexicon({term: float(min(odds, 6)) for *_, term, odds in chosen})
+                best[term[:4]] = max(best.get(term[:4], (0,)), (evidence, not term.endswith("*"), len(term), term))
+                weights[term] = float(min(odds, 6))
+    stems = {term for *_, term in best.values()}
+    lexicon = Lexicon({term: weight for term, weight in weights.items() if not term.endswith("*") or term in stems})
     lookalikes = Counter()
     for text, label in zip(texts, toxic):
         if not label:
@@ -209,10 +227,11 @@ def fit(texts: list[str], toxic: list[int], importance: list[float]) -> Model:
     y, importance = np.array(toxic, int), np.array(importance)
     if len(set(toxic)) < 2:
         return Model(Lexicon({}), np.zeros(5), np.ones(5), np.array([-30.0] + [0.0] * 5))
+    fresh = np.array(first_of_copies(texts))
     half = np.arange(len(y)) % 2 == 0
     rows = []
     for learned, weighed in ((half, ~half), (~half, half)):
-        lexicon = learn_lexicon([t for t, u in zip(texts, learned) if u], y[learned])
+        lexicon = learn_lexicon([t for t, u in zip(texts, learned & fresh) if u], y[learned & fresh])
         rows += [(i, features(texts[i], lexicon)) for i in np.flatnonzero(weighed)]
     x = np.array([f for _, f in sorted(rows, key=lambda r: r[0])])
     centre, scale = x.mean(0), x.std(0) + 1e-3
@@ -222,7 +241,7 @@ def fit(texts: list[str], toxic: list[int], importance: list[float]) -> Model:
         p = 1 / (1 + np.exp(-np.clip(z @ weights, -30, 30)))
         slope = importance * p * (1 - p)
         weights = weights + np.linalg.solve(z.T * slope @ z + ridge, z.T @ (importance * (y - p)) - ridge @ weights)
-    return Model(learn_lexicon(texts, y), centre, scale, weights)
+    return Model(learn_lexicon([t for t, u in zip(texts, fresh) if u], y[fresh]), centre, scale, weights)
 
 
 def held_out() -> Column:
@@ -265,7 +284,7 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` without documents that score 0.5 or more, all columns kept."""
+    """``docs`` without documents that score 0.5 or more, all columns kept; null texts are scored as empty ones."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
