@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,9 @@ LEAST_COUNT, DISCOUNT = 2, 0.5
 #: Share of all words from which tasks hold a word or an arc in memory; the others are joined.
 HELD_SHARE = 1e-6
 
+#: Rounds in which rare words and arcs are looked up: each shuffles its part of them.
+LOOK_UP_ROUNDS = 4
+
 #: Stands for the end of a text, which counts as a word.
 END = np.uint64(1)
 
@@ -215,6 +219,20 @@ def train(docs: DataFrame) -> Model:
     return Model(build_automaton(vocabulary, pairs, n, distinct), vocabulary, pairs, n, distinct)
 
 
+def look_up(asked: DataFrame, weights: DataFrame) -> DataFrame:
+    """Sums of the weights that each row asks for: row, more_known, more_base and more_path.
+
+    Keys are dealt over rounds by their value, and a round's shuffle files are freed before the next.
+    """
+    sums = {"known": "more_known", "base": "more_base", "path": "more_path"}
+    rounds = []
+    for number in range(LOOK_UP_ROUNDS):
+        mine = F.pmod("key", F.lit(LOOK_UP_ROUNDS)) == number
+        found = asked.filter(mine).join(weights.filter(mine).hint("merge"), "key")
+        rounds.append(stored(found.groupBy("row").agg(*[F.sum(c).alias(c) for c in sums]), "rare-scores"))
+    return reduce(DataFrame.union, rounds).groupBy("row").agg(*[F.sum(c).alias(name) for c, name in sums.items()])
+
+
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     """Log10-probabilities of each text, one row for each input row.
 
@@ -257,9 +275,7 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
                         whole_text().alias("text"))
     written = stored(texts.mapInArrow(run, "row long, key long, doc_id long, n_tokens long, n_frequent long, "
                                            "base double, path double"), "text-scores")
-    rare = (written.filter("key is not null").select("row", "key").join(model.rare_weights().hint("merge"), "key")
-            .groupBy("row").agg(F.sum("known").alias("more_known"), F.sum("base").alias("more_base"),
-                                F.sum("path").alias("more_path")))
+    rare = look_up(written.filter("key is not null").select("row", "key"), stored(model.rare_weights(), "rare-weights"))
     return (written.filter("key is null").join(rare, "row", "left")
             .select("doc_id", "n_tokens", (F.col("n_frequent") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
                     (F.col("base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"),
