@@ -223,12 +223,13 @@ def look_up(asked: DataFrame, weights: DataFrame) -> DataFrame:
     """Sums of the weights that each row asks for: row, more_known, more_base and more_path.
 
     Keys are dealt over rounds by their value, and a round's shuffle files are freed before the next.
+    Weights are the smaller side, with one row a key, so tasks hash their part of them and sort nothing.
     """
     sums = {"known": "more_known", "base": "more_base", "path": "more_path"}
     rounds = []
     for number in range(LOOK_UP_ROUNDS):
         mine = F.pmod("key", F.lit(LOOK_UP_ROUNDS)) == number
-        found = asked.filter(mine).join(weights.filter(mine).hint("merge"), "key")
+        found = asked.filter(mine).join(weights.filter(mine).hint("shuffle_hash"), "key")
         rounds.append(stored(found.groupBy("row").agg(*[F.sum(c).alias(c) for c in sums]), "rare-scores"))
     return reduce(DataFrame.union, rounds).groupBy("row").agg(*[F.sum(c).alias(name) for c, name in sums.items()])
 
