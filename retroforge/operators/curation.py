@@ -53,6 +53,8 @@ def filter_rows(df: DataFrame, indicators: Sequence[str] = (), condition: str |
 
 def molecule_marks(rows: DataFrame, props: DataFrame, col: str = "rsmi") -> DataFrame:
     """``id``, ``invalid_reactant`` and ``radical`` for reactions that hold such a molecule; others have no row."""
+    if "unmapped_radical" not in props.columns:  # stage one asks for validity alone
+        props = props.withColumn("unmapped_radical", F.lit(False))
     marked = props.filter(~F.coalesce("valid", F.lit(True)) | F.coalesce("unmapped_radical", F.lit(False)))
     found = molecule_occurrences(rows, col).join(marked.select("smiles", "valid", "unmapped_radical"), "smiles")
     return found.groupBy("id").agg(F.bool_or((F.col("field") == 0) & ~F.coalesce("valid", F.lit(True))).alias("invalid_reactant"),
