@@ -1,9 +1,9 @@
 """Molecule and reaction graphs as columns.
 
-``structure`` reads a text once, in time linear in its length.  The functions
-here run it over Arrow batches inside each task and return everything asked of
-one text together, so a corpus of any size is one narrow map stage without a
-shuffle.  Questions about single atom tokens are native Spark expressions.
+A small Python reader (``structure``) turns a text into arrays of atoms and
+bonds, in Arrow batches inside each task.  All that is asked of these arrays,
+from changed bonds to structure keys, is computed by Spark expressions, so a
+corpus of any size is one narrow map stage without a shuffle.
 """
 
 from __future__ import annotations
@@ -14,13 +14,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from retroforge.functions import structure as ST
+from retroforge.functions.smiles import let
+
+MOLECULE = pa.struct([
+    ("atoms", pa.list_(pa.string())), ("maps", pa.list_(pa.int64())),
+    ("bonds", pa.list_(pa.struct([
+        ("a", pa.int32()), ("b", pa.int32()), ("order", pa.string()), ("map_a", pa.int64()), ("map_b", pa.int64())]))),
+    ("around", pa.list_(pa.list_(pa.struct([("atom", pa.int32()), ("order", pa.string())])))),
+    ("rings", pa.int32()), ("malformed", pa.bool_())])
+
+MOLECULE_WITH_RINGS = pa.struct([*MOLECULE, ("ring_sizes", pa.list_(pa.list_(pa.int32())))])
+
+REACTION = pa.struct([(field, pa.list_(MOLECULE)) for field in ("reactants", "reagents", "products")])
+
+#: Atoms as text: an explicit hydrogen, and carbon or hydrogen.
+HYDROGEN = r"^\[[0-9]*H[+-]?[0-9]*(:[0-9]+)?\]$"
+CARBON_OR_HYDROGEN = r"^(\[[0-9]*)?[CcH](?![a-z])"
 
 
 def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def text_function(function, result: pa.DataType):
+def _reader(function, result: pa.DataType):
     """A column function that applies ``function`` to each text of a batch; null reads as empty."""
     def run(texts: pa.Array) -> pa.Array:
         return pa.array([function(t or "") for t in texts.to_pylist()], result)
@@ -28,94 +44,352 @@ def text_function(function, result: pa.DataType):
     return F.arrow_udf(run, from_arrow_type(result))
 
 
-BONDS = pa.struct([
-    ("malformed", pa.bool_()),
-    ("bonds", pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32()), ("order", pa.string())])))])
+def read_molecule(mol) -> Column:
+    """Atoms, bonds and neighbours of a molecule text (see ``MOLECULE``); atoms count from 0."""
+    return _reader(ST.read_molecule, MOLECULE)(_c(mol))
+
+
+def read_reaction(rxn) -> Column:
+    """The molecules of each field of a reaction text (see ``REACTION``)."""
+    return _reader(ST.read_reaction, REACTION)(_c(rxn))
+
+
+# ---- small array helpers --------------------------------------------------------
+
+def _last(array: Column) -> Column:
+    return F.element_at(array, -1)
 
-CHANGES = pa.struct([
-    ("n_formed", pa.int32()), ("n_broken", pa.int32()), ("n_changed", pa.int32()), ("n_dynamic", pa.int32()),
-    ("maps_unique", pa.bool_()), ("malformed", pa.bool_()), ("centre", pa.list_(pa.int64())),
-    ("ring_made_size", pa.int32()), ("ring_change", pa.int32()), ("ring_breaker", pa.bool_())])
 
-STEREO = pa.struct([
-    ("stereo_centre_changes", pa.int32()), ("stereo_centre_created", pa.bool_()),
-    ("stereo_centre_removed", pa.bool_()), ("stereo_centre_outside", pa.bool_())])
+def _near(around: Column, atom: Column) -> Column:
+    """Atoms bonded to ``atom``."""
+    return F.get(around, atom)["atom"]
 
-SIGNATURE = pa.struct([("template", pa.string()), ("error", pa.string())])
 
+def _total(array: Column) -> Column:
+    return F.aggregate(array, F.lit(0), lambda total, n: total + n)
+
+
+def _all_different(array: Column) -> Column:
+    return F.size(F.array_distinct(array)) == F.size(array)
+
+
+def _map_numbers(molecules: Column) -> Column:
+    return F.array_compact(F.flatten(molecules["maps"]))
+
+
+# ---- rings ------------------------------------------------------------------------
+
+def ring_through(around: Column, a: Column, b: Column) -> Column:
+    """Atoms of the smallest ring that holds the bond between ``a`` and ``b``; null if none does.
+
+    A search in levels from ``a`` that may not take the bond itself; from ``b`` the
+    way back takes the first atom of each level that is bonded to the one before.
+    Neighbours of a level stand in it, before it or behind it, so only the last two
+    are compared.  ``around`` should be a lambda variable, as it is used for every atom.
+    """
+    first = F.array_distinct(F.filter(_near(around, a), lambda n: (n != a) & (n != b)))
 
-def is_ring_forming(found: ST.Changes) -> bool:
-    """A formed bond closes a ring of 3 to 7 atoms and there are more rings than before."""
-    return 3 <= len(found.ring) <= 7 and found.ring_change >= 1
+    def widen(levels: Column, _) -> Column:
+        edge = _last(levels)
+        found = F.array_except(F.flatten(F.transform(edge, lambda n: _near(around, n))),
+                               F.concat(edge, F.element_at(levels, -2)))
+        return F.when((F.size(edge) == 0) | F.array_contains(edge, b), levels).otherwise(F.concat(levels, F.array(found)))
 
+    def back(ring: Column, level: Column) -> Column:
+        return F.concat(ring, F.slice(F.filter(level, lambda n: F.array_contains(_near(around, n), _last(ring))), 1, 1))
 
-def _bonds(text: str) -> tuple:
-    m = ST.read_molecule(text)
-    return m.malformed, m.bonds
+    searched = F.aggregate(F.sequence(F.lit(1), F.size(around)), F.array(F.array(a), first), widen)
+    return let(searched, lambda levels: F.when((a != b) & F.array_contains(_last(levels), b), F.aggregate(
+        F.reverse(F.slice(levels, F.lit(1), F.size(levels) - 1)), F.array(b), back)))
 
 
-def _changes(text: str) -> tuple:
-    c = ST.compare_sides(*ST.read_reaction(text))
-    return (c.n_formed, c.n_broken, c.n_changed, c.n_formed + c.n_broken + c.n_changed, c.maps_unique, c.malformed,
-            c.centre, len(c.ring) or None, c.ring_change, is_ring_forming(c))
+# ---- what a reaction changes ------------------------------------------------------
 
+def _mapped_bonds(molecules: Column) -> Column:
+    """All bonds with the number of their molecule.  ``key`` names the pair of map numbers,
+    which have 30 bits at most, and is null without two."""
+    def keyed(i: Column, b: Column) -> Column:
+        key = F.shiftleft(F.least(b["map_a"], b["map_b"]), 30) + F.greatest(b["map_a"], b["map_b"])
+        return F.struct(i.alias("mol"), b.alias("bond"), F.when(b["map_a"].isNotNull() & b["map_b"].isNotNull(), key).alias("key"))
 
-def _stereo(text: str) -> tuple:
-    reactants, reagents, products = ST.read_reaction(text)
-    s = ST.stereo_changes(reactants + reagents, products)
-    moved = s.created + s.inverted
-    outside = bool(moved) and not set(moved) <= set(ST.compare_sides(reactants, reagents, products).centre)
-    return len(s.created + s.removed + s.inverted), bool(s.created), bool(s.removed), outside
+    return F.flatten(F.transform(molecules, lambda m, i: F.transform(m["bonds"], lambda b: keyed(i, b))))
 
 
-def _environments(field: str, radius: int) -> list[int]:
-    found = {h for m in field.split(".") if m
-             for ring in ST.atom_environments(ST.read_molecule(m), radius) for h in ring}
-    return sorted(found)
+def _keyed_orders(bonds: Column) -> Column:
+    """``key`` and order of each mapped bond as one text."""
+    return F.transform(bonds, lambda b: F.concat(b["key"].cast("string"), b["bond"]["order"]))
 
 
-def _signature(text: str, radius: int) -> tuple:
-    reactants, reagents, products = ST.read_reaction(text)
-    c = ST.compare_sides(reactants, reagents, products)
-    error = ("malformed molecule" if c.malformed else "repeated map numbers" if not c.maps_unique
-             else "no changed bond" if not c.centre else None)
-    if error:
-        return None, error
-    ring = is_ring_forming(c)
-    seeds = set(c.centre) | ({n for n in c.ring if n is not None} if ring else set())
-    sides = [ST.centre_signature(side, seeds, 0 if ring else radius, ring) for side in (products, reactants + reagents)]
-    return ">>".join(sides), None
+def _closed_ring(products: Column, formed: Column) -> Column:
+    """Map numbers (null if unmapped) of the smallest ring that a formed bond closes; null without one."""
+    def ring(bond: Column, i: Column) -> Column:
+        def find(m: Column) -> Column:
+            atoms = F.when(m["rings"] > 0, let(m["around"], lambda around: ring_through(around, bond["bond"]["a"], bond["bond"]["b"])))
+            return let(atoms, lambda r: F.when(r.isNotNull(), F.struct(
+                F.size(r).alias("size"), i.alias("place"), F.transform(r, lambda n: F.get(m["maps"], n)).alias("maps"))))
+        return let(F.get(products, bond["mol"]), find)
 
+    return F.array_min(F.transform(formed, ring))["maps"]
 
-def molecule_bonds(mol) -> Column:
-    """``struct<malformed, bonds: array<struct<a, b, order>>>`` of a molecule text,
-    atoms counted from 0; a malformed molecule has no bonds."""
-    return text_function(_bonds, BONDS)(_c(mol))
+
+def compare_sides(r: Column) -> Column:
+    """Bonds between mapped atoms of the product side against reactants and reagents.
+
+    ``r`` is a reaction as :func:`read_reaction` returns it.  ``centre`` has the map
+    numbers of atoms whose bonds change, ``ring`` those of the smallest new ring.
+    A ring breaker, read backwards, closes a ring of 3 to 7 atoms and gains rings.
+    Rings of malformed molecules do not count.
+    """
+    inputs = F.concat(r["reactants"], r["reagents"])
+    sides = F.struct(_mapped_bonds(inputs).alias("old"), _mapped_bonds(r["products"]).alias("new"),
+                     _map_numbers(inputs).alias("old_maps"), _map_numbers(r["products"]).alias("new_maps"))
+
+    def differences(s: Column) -> Column:
+        old, new = s["old"], s["new"]
+        orders = F.struct(_keyed_orders(old).alias("old"), _keyed_orders(new).alias("new"))
+        keys = let(orders, lambda o: F.struct(
+            F.array_compact(F.array_except(new["key"], old["key"])).alias("made"),
+            F.array_compact(F.array_except(old["key"], new["key"])).alias("lost"),
+            F.array_compact(F.array_except(o["new"], o["old"])).alias("reordered"),
+            (F.size(F.array_distinct(old["key"])) == F.size(F.array_distinct(o["old"]))).alias("one_order")))
+
+        def changed(k: Column, b: Column) -> Column:
+            # Only where a pair has two orders can a bond differ from one and equal another.
+            return (~k["one_order"] | (F.size(k["reordered"]) > 0) & F.array_contains(k["reordered"], F.concat(b["key"].cast("string"), b["bond"]["order"]))) & F.exists(
+                old, lambda o: (o["key"] == b["key"]) & (o["bond"]["order"] != b["bond"]["order"]))
+
+        return let(keys, lambda k: F.struct(
+            F.filter(new, lambda b: F.array_contains(k["made"], b["key"])).alias("formed"),
+            F.filter(old, lambda b: F.array_contains(k["lost"], b["key"])).alias("broken"),
+            F.filter(new, lambda b: changed(k, b)).alias("changed"),
+            F.filter(F.transform(F.filter(old, lambda b: b["key"].isNull()), lambda b: F.coalesce(
+                b["bond"]["map_a"], b["bond"]["map_b"])), lambda n: F.array_contains(s["new_maps"], n)).alias("cut"),
+            (_all_different(s["old_maps"]) & _all_different(s["new_maps"])).alias("maps_unique")))
+
+    def summary(d: Column) -> Column:
+        moved = F.concat(d["formed"], d["broken"], d["changed"])["bond"]
+        counts = [F.size(d["formed"]), F.size(d["broken"]) + F.size(d["cut"]), F.size(d["changed"])]
+        return F.struct(
+            *[n.alias(name) for n, name in zip(counts, ("n_formed", "n_broken", "n_changed"))],
+            sum(counts[1:], counts[0]).alias("n_dynamic"), d["maps_unique"].alias("maps_unique"),
+            F.exists(F.concat(inputs, r["products"])["malformed"], lambda bad: bad).alias("malformed"),
+            F.array_sort(F.array_distinct(F.concat(moved["map_a"], moved["map_b"], d["cut"]))).alias("centre"),
+            _closed_ring(r["products"], d["formed"]).alias("ring"),
+            (_total(r["products"]["rings"]) - _total(r["reactants"]["rings"])).alias("ring_change"))
+
+    def with_ring_flags(c: Column) -> Column:
+        size = F.when(c["ring"].isNotNull(), F.size(c["ring"]))
+        breaker = F.coalesce(size.between(3, 7), F.lit(False)) & (c["ring_change"] >= 1)
+        return c.withField("ring_made_size", size).withField("ring_breaker", breaker)
+
+    return let(let(let(sides, differences), summary), with_ring_flags)
 
 
 def reaction_changes(rxn) -> Column:
-    """Everything that a reaction text tells of bonds and rings, as one struct (see ``CHANGES``)."""
-    return text_function(_changes, CHANGES)(_c(rxn))
+    """Everything that a reaction text tells of bonds and rings, as one struct (see :func:`compare_sides`)."""
+    return let(read_reaction(rxn), compare_sides)
+
+
+# ---- chirality ----------------------------------------------------------------------
+
+def _even_order(one: Column, other: Column) -> Column:
+    """Whether an even number of swaps turns one order into the other.
+
+    One neighbour may differ: it stands where the one it replaces stood.  Null
+    when more differ or some are alike, as the orders then cannot be compared.
+    """
+    def known(x: Column, there: Column) -> Column:
+        return F.coalesce(F.array_contains(there, x), F.lit(False))
+
+    def compare(left: Column) -> Column:
+        places = F.transform(other, lambda x: F.when(known(x, one), F.array_position(one, x))
+                             .otherwise(F.coalesce(F.get(left, F.lit(0)), F.lit(-1))))
+        swaps = let(places, lambda p: F.when(_all_different(p), _total(F.transform(
+            p, lambda x, i: F.size(F.filter(F.slice(p, i + 2, F.size(p)), lambda y: y < x))))))
+        return F.when((F.size(one) == F.size(other)) & (F.size(left) <= 1), swaps % 2 == 0)
+
+    left = F.array_compact(F.transform(one, lambda x, i: F.when(~known(x, other), (i + 1).cast("long"))))
+    return let(left, compare)
+
+
+def _with_hydrogen(near: Column, atom: Column, hydrogen: Column) -> Column:
+    """Three neighbours stand with a hydrogen or lone pair, which follows the atom before the centre."""
+    return F.when(F.size(near) == 3, F.array_insert(near, F.least(atom, F.lit(1)) + 1, hydrogen)).otherwise(near)
+
+
+def _centres(molecules: Column) -> Column:
+    """Mapped atoms of well-formed molecules: map number, chirality mark and neighbours as the mark counts them."""
+    def label(m: Column, n: Column) -> Column:
+        number = F.get(m["maps"], n).cast("string")
+        return F.when(number.isNull() & F.get(m["atoms"], n).rlike(HYDROGEN), F.lit("H")).otherwise(number)
+
+    def centre(m: Column, number: Column, i: Column) -> Column:
+        mark = F.coalesce(atom_chirality(F.get(m["atoms"], i)), F.lit(""))
+        near = F.transform(_near(m["around"], i), lambda n: label(m, n))
+        return F.when(number.isNotNull(), F.struct(
+            number.alias("map"), mark.alias("mark"),
+            F.when(mark != "", _with_hydrogen(near, i, F.lit("H"))).alias("near")))
+
+    return F.array_compact(F.flatten(F.transform(F.filter(molecules, lambda m: ~m["malformed"]), lambda m: F.transform(
+        m["maps"], lambda number, i: centre(m, number, i)))))
+
+
+def _compare_centres(r: Column) -> Column:
+    """Map numbers of stereocentres that a reaction creates, removes or inverts."""
+    def marked(s: Column) -> Column:
+        """Only the atoms with a mark on some side."""
+        maps = F.filter(F.concat(s["old"], s["new"]), lambda c: c["mark"] != "")["map"]
+        return let(F.array_distinct(maps), lambda found: F.struct(*[
+            F.filter(s[side], lambda c: F.array_contains(found, c["map"])).alias(side) for side in ("old", "new")]))
+
+    def compare(s: Column) -> Column:
+        def kind(now: Column) -> Column:
+            # Of atoms that share a map number, the last counts.
+            before = F.get(F.reverse(F.filter(s["old"], lambda o: o["map"] == now["map"])), F.lit(0))
+            return let(before, lambda was: F.when(
+                was.isNull() | ((was["mark"] == "") & (now["mark"] == "")), F.lit(None).cast("string"))
+                .when(was["mark"] == "", "created").when(now["mark"] == "", "removed")
+                .when(_even_order(was["near"], now["near"]) != (was["mark"] == now["mark"]), "inverted"))
+
+        kinds = F.transform(s["new"], lambda now: F.struct(now["map"].alias("map"), kind(now).alias("kind")))
+        return F.filter(kinds, lambda k: k["kind"].isNotNull())
+
+    inputs = F.concat(r["reactants"], r["reagents"])
+    return let(let(F.struct(_centres(inputs).alias("old"), _centres(r["products"]).alias("new")), marked), compare)
 
 
 def stereo_flags(rxn) -> Column:
     """How many stereocentres change, and whether some are created, removed or outside the reaction centre."""
-    return text_function(_stereo, STEREO)(_c(rxn))
+    def flags(r: Column) -> Column:
+        def describe(found: Column) -> Column:
+            moved = F.filter(found, lambda k: k["kind"] != "removed")["map"]
+            outside = F.size(F.array_except(moved, compare_sides(r)["centre"])) > 0
+            return F.struct(
+                F.size(found).alias("stereo_centre_changes"),
+                F.array_contains(found["kind"], "created").alias("stereo_centre_created"),
+                F.array_contains(found["kind"], "removed").alias("stereo_centre_removed"),
+                F.when(F.size(moved) > 0, outside).otherwise(False).alias("stereo_centre_outside"))
+        return let(_compare_centres(r), describe)
+
+    none = F.struct(F.lit(0).alias("stereo_centre_changes"), *[F.lit(False).alias(f"stereo_centre_{name}")
+                                                             for name in ("created", "removed", "outside")])
+    return F.when(F.coalesce(_c(rxn).contains("@"), F.lit(False)), let(read_reaction(rxn), flags)).otherwise(none)
+
+
+# ---- identity of atoms and molecules --------------------------------------------------
+
+def _plain(atom: Column) -> Column:
+    """An atom without its map number."""
+    return F.regexp_replace(atom, r":[0-9]+\]", "]")
+
+
+def _widen(ids: Column, around: Column) -> Column:
+    """Each atom's hash joined with those of its neighbours, whatever their order.
+    ``ids`` should be a lambda variable, as it is used for every atom."""
+    return F.transform(around, lambda near, i: F.xxhash64(F.get(ids, i), F.array_sort(F.transform(
+        near, lambda n: F.xxhash64(n["order"], F.get(ids, n["atom"]))))))
+
+
+def _own_hashes(m: Column, more) -> Column:
+    """Hashes of the atoms without map numbers and chirality, each joined with ``more(atom number)``."""
+    return F.transform(m["atoms"], lambda atom, i: F.xxhash64(F.replace(_plain(atom), F.lit("@"), F.lit("")), more(i)))
 
 
 def environments(field, radius: int = 2) -> Column:
     """Distinct hashes of the surroundings of every atom of a reaction field, up to ``radius`` bonds."""
-    return text_function(lambda t: _environments(t, radius), pa.list_(pa.int64()))(_c(field))
-
+    def molecule(m: Column) -> Column:
+        start = F.array(_own_hashes(m, lambda i: F.size(F.get(m["around"], i))))
+        grown = F.aggregate(F.sequence(F.lit(1), F.lit(radius)), start, lambda rounds, _: F.concat(
+            rounds, F.array(let(_last(rounds), lambda ids: _widen(ids, m["around"]))))) if radius else start
+        return F.flatten(grown)
 
-def centre_signature(rxn, radius: int = 1) -> Column:
-    """``struct<template, error>``: the atoms around a reaction's changed bonds, product side first."""
-    return text_function(lambda t: _signature(t, radius), SIGNATURE)(_c(rxn))
+    molecules = read_reaction(F.concat(F.coalesce(_c(field), F.lit("")), F.lit(">>")))["reactants"]
+    return F.array_sort(F.array_distinct(F.flatten(F.transform(molecules, molecule))))
 
 
 def molecule_key(mol) -> Column:
-    """Structure key of a molecule text, free of atom order and map numbers."""
-    return text_function(ST.molecule_key, pa.string())(_c(mol))
+    """A key of 16 hex digits that does not depend on atom order or map numbers.
+
+    Atoms start from the sizes of the rings through their bonds, and surroundings
+    grow until they tell no more atoms apart.  Chirality counts where all
+    neighbours differ.
+    """
+    def refine(m: Column) -> Column:
+        ids = _own_hashes(m, lambda i: F.array_sort(F.get(m["ring_sizes"], i)))
+        start = F.struct(ids.alias("ids"), F.lit(0).alias("told"))
+
+        def grow(s: Column, _) -> Column:
+            count = F.size(F.array_distinct(s["ids"]))
+            return F.when(count > s["told"], F.struct(_widen(s["ids"], m["around"]).alias("ids"), count.alias("told"))
+                          ).otherwise(s)
+
+        return F.aggregate(F.sequence(F.lit(0), F.size(m["atoms"])), start, grow)["ids"]
+
+    def turn(m: Column, ids: Column, atom: Column, i: Column) -> Column:
+        near = _with_hydrogen(F.transform(_near(m["around"], i), lambda n: F.get(ids, n)), i, F.lit(0).cast("long"))
+        clockwise = let(near, lambda n: _even_order(n, F.array_sort(n))) == (atom_chirality(atom) == "@")
+        return F.when(atom.contains("@"), F.coalesce(F.when(clockwise, 1).otherwise(F.when(~clockwise, 2)), F.lit(0))
+                      ).otherwise(0)
+
+    def turned(m: Column, ids: Column) -> Column:
+        turns = F.transform(m["atoms"], lambda atom, i: turn(m, ids, atom, i))
+        marked = let(turns, lambda t: F.when(F.exists(t, lambda x: x > 0), F.zip_with(ids, t, lambda own, x: F.xxhash64(own, x))))
+        return let(marked, lambda ids2: F.when(ids2.isNotNull(), let(
+            _widen(ids2, m["around"]), lambda wider: _widen(wider, m["around"]))).otherwise(ids))
+
+    def key(m: Column) -> Column:
+        ids = let(refine(m), lambda found: turned(m, found))
+        return F.lower(F.lpad(F.hex(F.xxhash64(F.size(m["bonds"]), F.array_sort(ids))), 16, "0"))
+
+    return let(_reader(ST.read_with_rings, MOLECULE_WITH_RINGS)(_c(mol)), key)
+
+
+# ---- reaction centres -------------------------------------------------------------------
+
+def _signature(molecules: Column, seeds: Column, radius: int, hetero: bool) -> Column:
+    """Atoms within ``radius`` bonds of the seeds (with ``hetero``, also atoms other
+    than carbon and hydrogen bonded to them) and the bonds between them, sorted."""
+    def wider(m: Column, region: Column) -> Column:
+        return F.flatten(F.transform(region, lambda i: _near(m["around"], i)))
+
+    def region(m: Column) -> Column:
+        found = F.array_compact(F.transform(m["maps"], lambda n, i: F.when(F.array_contains(seeds, n), i)))
+        for _ in range(radius):
+            found = let(found, lambda r: F.array_union(r, wider(m, r)))
+        if hetero:
+            found = let(found, lambda r: F.array_union(r, F.filter(
+                wider(m, r), lambda n: ~F.get(m["atoms"], n).rlike(CARBON_OR_HYDROGEN))))
+        return found
+
+    def text(m: Column, found: Column) -> Column:
+        def bond(b: Column) -> Column:
+            ends = F.array(_plain(F.get(m["atoms"], b["a"])), _plain(F.get(m["atoms"], b["b"])))
+            return F.concat_ws("~", F.array_sort(ends), b["order"])
+
+        inside = F.filter(m["bonds"], lambda b: F.array_contains(found, b["a"]) & F.array_contains(found, b["b"]))
+        atoms = F.transform(found, lambda i: _plain(F.get(m["atoms"], i)))
+        return F.when(F.size(found) > 0, F.concat(
+            F.array_join(F.array_sort(atoms), ","), F.lit("|"),
+            F.array_join(F.array_sort(F.transform(inside, bond)), ",")))
+
+    parts = F.transform(molecules, lambda m: let(region(m), lambda found: text(m, found)))
+    return F.array_join(F.array_sort(F.array_compact(parts)), ".")
+
+
+def centre_signature(rxn, radius: int = 1) -> Column:
+    """``struct<template, error>``: the atoms around a reaction's changed bonds, product side first."""
+    def describe(r: Column, c: Column) -> Column:
+        def sides(seeds: Column, radius: int, hetero: bool) -> Column:
+            return let(seeds, lambda s: F.concat_ws(">>", *[_signature(side, s, radius, hetero) for side in (
+                r["products"], F.concat(r["reactants"], r["reagents"]))]))
+
+        error = (F.when(c["malformed"], "malformed molecule").when(~c["maps_unique"], "repeated map numbers")
+                 .when(F.size(c["centre"]) == 0, "no changed bond"))
+        template = F.when(c["ring_breaker"], sides(F.array_union(c["centre"], F.array_compact(c["ring"])), 0, True)
+                          ).otherwise(sides(c["centre"], radius, False))
+        return F.struct(F.when(error.isNull(), template).alias("template"), error.alias("error"))
+
+    return let(read_reaction(rxn), lambda r: let(compare_sides(r), lambda c: describe(r, c)))
 
 
 def atom_is_aromatic(tok: Column) -> Column:

@@ -1,10 +1,10 @@
 """Corpus-wide structure jobs over reaction graphs.
 
-Every reaction text is read once (``retroforge.functions.graph``) for all
-structural questions of curation: bond changes between mapped atoms, rings
-closed by formed bonds, stereo changes, circular fingerprints and
-reaction-centre signatures.  Each is a narrow map over Arrow batches: no
-shuffle, and linear in the corpus.  Only ``atom_table``, ``bond_table`` and
+Every reaction text is read once into arrays of atoms and bonds; Spark
+expressions (``retroforge.functions.graph``) then answer the structural
+questions of curation: bond changes between mapped atoms, rings closed by
+formed bonds, stereo changes, circular fingerprints and reaction-centre
+signatures.  Each is a narrow map: no shuffle, and linear in the corpus.  Only ``atom_table``, ``bond_table`` and
 ``molecule_keys`` change the row grain (explode, or distinct molecules).
 
 Connectivity is taken as written, without chemical perception, so keys and
@@ -61,10 +61,8 @@ def bond_table(df: DataFrame, col: str = "rsmi") -> DataFrame:
     """One row per bond as written; a malformed molecule gives one row with
     ``malformed`` true and null atoms."""
     mols = _molecule_rows(df, col).select("id", "role", F.col("mol").cast("int").alias("mol"),
-                                          G.molecule_bonds("smiles").alias("g"))
-    null_bond = F.array(F.struct(F.lit(None).cast("int").alias("a"), F.lit(None).cast("int").alias("b"),
-                                 F.lit(None).cast("string").alias("order")))
-    bonds = F.when(F.col("g.malformed"), null_bond).otherwise(F.col("g.bonds"))
+                                          G.read_molecule("smiles").alias("g"))
+    bonds = F.when(F.col("g.malformed"), F.array(F.lit(None))).otherwise(F.col("g.bonds"))
     out = mols.select("id", "role", "mol", F.col("g.malformed").alias("malformed"), F.explode(bonds).alias("b"))
     return out.select("id", "role", "mol", F.col("b.a").alias("atom_a"), F.col("b.b").alias("atom_b"),
                       F.col("b.order").alias("bond_order"), "malformed")
