@@ -38,11 +38,10 @@ def rewritten(expression: Callable[[Column], Column]) -> Callable[[Column], dict
     return lambda text: {"text": S.let(text, expression)}
 
 
-def reaction_graph(text: Column) -> dict[str, Column]:
-    """Changed bonds and new rings; the reaction is read once."""
-    found = G.reaction_changes(text)
-    fields = ("n_formed", "n_broken", "n_changed", "n_dynamic", "maps_unique", "ring_made_size", "ring_change", "ring_breaker")
-    return {name: found[name] for name in fields} | {"ring_bond_made": found["ring_made_size"].isNotNull()}
+def reaction_graph(text: Column) -> Column:
+    """Changed bonds and new rings, as one struct, so that the sides are compared once."""
+    return S.let(G.reaction_changes(text), lambda c: c.withField(
+        "ring_bond_made", c["ring_made_size"].isNotNull()).dropFields("malformed", "centre", "ring"))
 
 
 def without_unchanged_products(text: Column) -> Column:
@@ -51,7 +50,7 @@ def without_unchanged_products(text: Column) -> Column:
 
 
 #: Functions of the text (and further parameters) to the columns they add; ``text`` stands for the text itself.
-ROW_STEPS: dict[str, Callable[..., dict[str, Column]]] = {
+ROW_STEPS: dict[str, Callable[..., dict[str, Column] | Column]] = {
     "strip_isotopes": lambda text: {"isotope": S.first_isotope(text), "text": S.strip_mass_numbers(text)},
     "assign_roles": rewritten(R.assign_roles_expr),
     "remove_extra_atom_mapping": rewritten(R.remove_extra_atom_mapping_expr),
@@ -108,7 +107,11 @@ def apply_steps(df: DataFrame, steps: Sequence[dict], props: DataFrame | None =
         out, names = params.pop("out", text), params.pop("names", {})
         if name in ROW_STEPS:
             added = ROW_STEPS[name](F.col(text), **params)
-            df = df.withColumns({out if key == "text" else names.get(key, key): value for key, value in added.items()})
+            if isinstance(added, Column):  # a struct, whose fields are the columns
+                df = df.withColumn("step_result", added)
+                fields = df.schema["step_result"].dataType.names
+                added = {field: F.col("step_result")[field] for field in fields}
+            df = df.withColumns({out if key == "text" else names.get(key, key): value for key, value in added.items()}).drop("step_result")
         elif name in JOIN_STEPS:
             if joined:  # both sides of the join below read the table, so what an earlier join cost is not paid twice
                 df = cut_lineage(df)
