@@ -3,8 +3,11 @@ over whole test tables (including the odd rows), plus hand-worked cases."""
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 
+from retroforge.functions import graph as G
+from retroforge.functions import structure as ST
 from retroforge.operators import graph as GO
 from retroforge.sources.imports import reaction_rows
 from tests import brute_smiles as B
@@ -168,3 +171,24 @@ def test_centre_templates(spark):
 def test_tagged_products_mark_changed_atoms(spark):
     row = GO.tag_disconnections(_one(spark, "[CH3:1][CH2:2]Br.[OH2:3]>>[CH3:1][CH2:2][OH:3]")).collect()[0]
     assert tuple(row)[1:] == ("[CH3][CH2:1][OH:1]", "[CH3][CH2][OH]", "[CH3][CH2]Br.[OH2]", 2)
+
+
+def test_large_batches_are_read_in_parts():
+    sizes = []
+
+    def read(texts):
+        sizes.append(len(texts))
+        return ST.read_sides(texts)
+
+    sides = G.read_in_parts(read, pa.array(["[CH3:1][OH:2]>>[CH3:1][OH:2]", None] * 1200))
+    assert len(sides) == 2400 and max(sizes) <= G.TEXTS_AT_ONCE < 2400
+    assert sides[2398].as_py()["old"] == sides[0].as_py()["new"] != [] == sides[2399].as_py()["old"]
+
+
+@pytest.mark.parametrize("text, bonds", [
+    ("C(C)(C)C", [(0, 1), (0, 2), (0, 3)]), ("C((C)C)C", [(0, 1), (0, 2), (0, 3)]), ("C(C)1CC1", [(0, 1), (0, 2), (2, 3), (0, 3)]),
+    ("C(C(C)C)C.CC", [(0, 1), (1, 2), (1, 3), (0, 4)]), ("C1CC", []), ("C)C(", []), ("1CC1", []), ("", [])])
+def test_bonds_follow_branches_and_ring_labels(text, bonds):
+    molecules = ST.read_molecules([text, "CC"])[0].as_py()
+    assert [(b["a"], b["b"]) for b in molecules[0]["bonds"]] == bonds
+    assert molecules[0]["malformed"] == (not bonds and text != "")
