@@ -192,3 +192,30 @@ def test_bonds_follow_branches_and_ring_labels(text, bonds):
     molecules = ST.read_molecules([text, "CC"])[0].as_py()
     assert [(b["a"], b["b"]) for b in molecules[0]["bonds"]] == bonds
     assert molecules[0]["malformed"] == (not bonds and text != "")
+
+
+def test_parts_are_cut_by_length_too():
+    texts = pa.array(["C" * (G.CHARACTERS_AT_ONCE // 2 + 1)] * 5 + [None, "C"])
+    parts = list(G.cut_by_length(texts))
+    assert pa.concat_arrays(parts).equals(texts) and [len(part) for part in parts] == [1, 2, 4]
+    assert not list(G.cut_by_length(texts[:0]))
+
+
+def test_a_parenthesis_that_closes_before_it_opens_is_malformed():
+    molecules = ST.read_molecules(["C)(C", "CC"])
+    assert [m[0]["malformed"] for m in molecules.to_pylist()] == [True, False]
+
+
+def test_ring_search_stays_within_the_ring():
+    """Rings in a row are joined by single bonds, which are on no ring, so a search for a ring never takes them."""
+    g = ST.read_graphs(["C1CC1" * 200 + "(CC)O", "C1CC2CC1C2"])
+    ring = g.on_ring[g.molecule[g.around[0]] == 0]
+    assert ring.sum() == 200 * 3 * 2 and g.on_ring.sum() - ring.sum() == 7 * 2
+    assert set(ST.ring_sizes(g)[:len(ring)][ring]) == {3}
+
+
+def test_bonds_that_stay_are_not_compared():
+    same, other = ST.read_sides(["[CH3:1][CH2:2][OH:3]>>[CH3:1][CH2:2]=[O:3]", "[CH3:1][CH3:1][CH3:1]>>[CH3:1][CH3:1]"],
+                                kept=False).to_pylist()
+    assert len(same["old"]) == len(same["new"]) == len(same["ends"]) == 1 and same["maps_unique"]
+    assert len(other["old"]) == 2 and len(other["new"]) == 1 and not other["maps_unique"]
