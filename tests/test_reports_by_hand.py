@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from retroforge.operators import curation as C
+from retroforge.operators import graph as GO
 from retroforge.operators import profiles as P
 from retroforge.operators import splits as SP
 from retroforge.plans import pipelines as PL
@@ -67,3 +68,9 @@ def test_tagged_datasets_pair_up(spark, sf_tiny):
     assert both.count() == tagged.count() == autotag.count() > 0
     untagged = F.regexp_replace("products", r":1\]", "]")
     assert both.filter((F.col("products") != F.col("same")) | (untagged != F.col("plain"))).isEmpty()
+
+
+def test_ring_sizes_are_counted_in_one_reading(spark):
+    flags = GO.flag_ring_forming(spark.createDataFrame([("a", "[CH3:1][CH3:2]>>[CH3:1][CH3:2]")], "id string, rsmi string"))
+    plan = C.ring_size_profile(flags)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
