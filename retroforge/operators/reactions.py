@@ -57,10 +57,13 @@ def assign_roles_expr(col) -> F.Column:
     products = F.array_join(S.molecules(S.product_field(r)), ".")
 
     def sides(prod_maps):
-        def shares(m):
-            return F.coalesce(F.arrays_overlap(S.map_numbers(m), prod_maps), F.lit(False))
-        return F.concat(F.array_join(F.filter(pool, shares), "."), F.lit(">"),
-                        F.array_join(F.filter(pool, lambda m: ~shares(m)), "."), F.lit(">"))
+        def marked(m):
+            return F.struct(m.alias("text"), F.coalesce(F.arrays_overlap(S.map_numbers(m), prod_maps), F.lit(False)).alias("shares"))
+
+        def joined(found, shares):
+            return F.array_join(F.filter(found, lambda m: m["shares"] == shares)["text"], ".")
+        return S.let(F.transform(pool, marked), lambda found: F.concat(
+            joined(found, True), F.lit(">"), joined(found, False), F.lit(">")))
 
     return F.concat(S.let(S.map_numbers(S.product_field(r)), sides), products)
 
@@ -71,17 +74,15 @@ def remove_extra_atom_mapping(df: DataFrame, col: str = "rsmi") -> DataFrame:
 
 
 def remove_extra_atom_mapping_expr(col) -> F.Column:
-    """Reaction text without input map numbers missing from the product."""
+    """Reaction text without input map numbers missing from the product.
+
+    One pattern of the missing numbers removes them all, so large molecules are not taken apart.
+    """
     r = F.col(col) if isinstance(col, str) else col
-    has_arrow = r.contains(">")
-    head = F.regexp_extract(r, r"(?s)^(.*)>[^>]*$", 1)
-    product = S.product_field(r)
-    pieces = F.regexp_extract_all(head, F.lit(r"(\[[^\]]*\]|[^\[]+|\[)"), 1)
-    cleaned = S.let(S.map_numbers(product), lambda prod_maps: F.transform(pieces, lambda p: F.when(
-        p.rlike(r"^\[.*:[0-9]+\]$")
-        & ~F.array_contains(prod_maps, F.regexp_extract(p, r":([0-9]+)\]$", 1)),
-        F.regexp_replace(p, r":[0-9]+\]$", "]")).otherwise(p)))
-    return F.when(has_arrow, F.concat(F.array_join(cleaned, ""), F.lit(">"), product)).otherwise(r)
+    head = S.substring_before_last(r, ">")
+    missing = F.array_except(S.map_numbers(head), S.map_numbers(S.product_field(r)))
+    return S.let(missing, lambda numbers: F.when(F.size(numbers) > 0, F.concat(
+        F.regexp_replace(head, S.mapped_atoms(F.array_join(numbers, "|")), F.lit("$1]")), F.lit(">"), S.product_field(r))).otherwise(r))
 
 
 def changed_products(r) -> F.Column:
@@ -146,8 +147,7 @@ def atom_statistics(df: DataFrame, col: str = "rsmi") -> DataFrame:
 def atom_counts(r: F.Column) -> dict:
     """The columns of ``atom_statistics`` (column expressions)."""
     product = S.product_field(r)
-    unmapped = F.size(F.filter(S.atom_tokens(product, with_wildcard=False),
-                               lambda t: ~t.rlike(r":[0-9]+\]$") & (S.token_element(t) != F.lit("H"))))
+    unmapped = S.unmapped_heavy_atoms(product, with_wildcard=False)
     return {"element_counts": element_counts(S.reactant_field(r)), "product_size": S.heavy_atom_count(product),
             "unmapped_atoms": unmapped, "widow_atoms": widow_atoms(r)}
 

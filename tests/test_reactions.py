@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from retroforge.functions import smiles as S
 from retroforge.operators import reactions as R
 from tests.oracle import assert_same
 
@@ -51,6 +52,13 @@ def test_atom_statistics_hand_worked(spark):
     assert row.widow_atoms == 1
 
 
+@pytest.mark.parametrize("text,heavy,unmapped", [
+    ("[H][H:1].[2H]C[He][Hg:2][nH]", 4, 3), ("ClCBr*", 3, 4), ("C[H]l[", 1, 1), ("[[H]]", 1, 1), ("", 0, 0)])
+def test_heavy_atoms_of_odd_texts(spark, text, heavy, unmapped):
+    row = spark.createDataFrame([(text,)], "text string").select(S.heavy_atom_count("text"), S.unmapped_heavy_atoms("text")).first()
+    assert tuple(row) == (heavy, unmapped)
+
+
 def test_flip_twice_restores(spark):
     df = spark.createDataFrame([("a", "[C@@H:1][C@H:2]>>[C@H:1]")], "rxn_id string, retro_template string")
     once = R.flip_stereo_marks(df).collect()[0]

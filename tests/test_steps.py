@@ -41,6 +41,14 @@ def test_annotation_equals_its_operators(spark, sf_tiny):
         assert done.select(*single.columns).exceptAll(single).isEmpty()
 
 
+def test_a_condition_on_a_rewritten_text_does_not_rewrite_it_twice(spark):
+    rows = apply_steps(reactions(spark, "[13CH4]>>C", "*>>C"), [
+        {"name": "strip_isotopes"}, {"name": "keep_rows", "condition": "rsmi NOT LIKE '%*%'"}])
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == 1
+    assert [(r.id, r.rsmi) for r in rows.collect()] == [("r0", "[CH4]>>C")]
+
+
 def test_steps_may_repeat_with_other_columns(spark):
     steps = [{"name": "stereo_presence"}, {"name": "strip_isotopes", "out": "plain"},
              {"name": "stereo_presence", "text": "plain", "names": {"has_stereo": "again", "chiral_reagent": "reagent"}},
