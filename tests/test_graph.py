@@ -173,6 +173,13 @@ def test_tagged_products_mark_changed_atoms(spark):
     assert tuple(row)[1:] == ("[CH3][CH2:1][OH:1]", "[CH3][CH2][OH]", "[CH3][CH2]Br.[OH2]", 2)
 
 
+def test_tagging_does_not_take_products_apart(spark):
+    tagged = GO.tag_disconnections(_one(spark, "[CH3:1][CH2:12]Br.[OH2:3]>>[CH3:1][CH2:012][OH:3]"))
+    assert "regexp_extract_all" not in tagged._jdf.queryExecution().optimizedPlan().toString()
+    row = tagged.first()
+    assert (row.tagged_product, row.product, row.n_tagged) == ("[CH3][CH2:1][OH:1]", "[CH3][CH2][OH]", 2)
+
+
 def test_large_batches_are_read_in_parts():
     sizes = []
 
