@@ -227,7 +227,8 @@ def build_tagged_datasets(rows: DataFrame, props: DataFrame) -> DataFrame:
     ``tagged`` (tagged product as source, reactants as target) and
     ``autotag`` (untagged product as source, tagged product as target)."""
     valid = M.annotate_molecules(rows, props).filter("reactants_valid").select("id")
-    tagged = cut_lineage(GO.tag_disconnections(rows.join(valid, "id", "left_semi")).filter(F.col("n_tagged") > 0))
+    # Filtered once stored: a filter would move below the join and read every reaction twice.
+    tagged = cut_lineage(GO.tag_disconnections(rows.join(valid, "id", "left_semi"))).filter(F.col("n_tagged") > 0)
     first = tagged.select("id", F.lit("tagged").alias("dataset"), F.col("tagged_product").alias("products"),
                           F.col("reactants").alias("reactants"))
     second = tagged.select("id", F.lit("autotag").alias("dataset"), F.col("tagged_product").alias("products"),

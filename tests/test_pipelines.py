@@ -27,3 +27,14 @@ def test_curated_corpus_is_one_row_per_reaction(spark, sf_small):
     corpus = PL.curate_reactions_job(spark, sf_small)
     assert corpus.count() == corpus.select("reaction_hash").distinct().count()
     assert corpus.filter(F.col("n_rows") < 1).count() == 0
+
+
+def test_tagging_reads_each_reaction_once(spark, monkeypatch):
+    props = spark.createDataFrame([("[CH4]", True, None, False, False, False)],
+                                  "smiles string, valid boolean, neutral_smiles string, unmapped_radical boolean, potential_stereo boolean, meso boolean")
+    rows = spark.createDataFrame([("a", "[CH3:1]Br.[OH2:2]>>[CH3:1][OH:2]"), ("b", "[CH4:1]>>[CH4:1]")], "id string, rsmi string")
+    stored = []
+    monkeypatch.setattr(PL, "cut_lineage", lambda df: stored.append(df) or df)
+    tagged = PL.build_tagged_datasets(rows, props)
+    assert stored[0]._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert sorted((r.id, r.dataset) for r in tagged.collect()) == [("a", "autotag"), ("a", "tagged")]
