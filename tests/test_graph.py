@@ -226,3 +226,13 @@ def test_bonds_that_stay_are_not_compared():
                                 kept=False).to_pylist()
     assert len(same["old"]) == len(same["new"]) == len(same["ends"]) == 1 and same["maps_unique"]
     assert len(other["old"]) == 2 and len(other["new"]) == 1 and not other["maps_unique"]
+
+
+def test_stereocentres_are_read_without_the_rest_of_the_molecule():
+    chain = "".join(f"[CH2:{n}]" for n in range(10, 400))
+    texts = [f"[CH3:1][C@H:2]([OH:3]){chain}>>[CH3:1][C@@H:2]([OH:3]){chain}", "[H][C@:2]([CH3:1])([OH:3])F>>[C:2][CH3:1]"]
+    one, other = ST.read_stereo(texts).to_pylist()
+    centre = {"map": 2, "leads": False, "near": [1, 3, 10]}
+    assert one["old_centres"] == [centre | {"mark": "@"}] and one["new_centres"] == [centre | {"mark": "@@", "before": 0}]
+    assert other["old_centres"] == [{"map": 2, "mark": "@", "leads": False, "near": [ST.HYDROGEN, 1, 3, None]}]
+    assert "inputs" not in one
