@@ -236,3 +236,11 @@ def test_stereocentres_are_read_without_the_rest_of_the_molecule():
     assert one["old_centres"] == [centre | {"mark": "@"}] and one["new_centres"] == [centre | {"mark": "@@", "before": 0}]
     assert other["old_centres"] == [{"map": 2, "mark": "@", "leads": False, "near": [ST.HYDROGEN, 1, 3, None]}]
     assert "inputs" not in one
+
+
+def test_stereo_changes_are_added_without_a_join(spark):
+    df = spark.createDataFrame([("a", "[CH3:1][C@H:2]([OH:3])[F:4]>>[CH3:1][C@@H:2]([OH:3])[F:4]", 5)], "id string, rsmi string, n int")
+    found = GO.with_stereo_changes(df)
+    assert "Join" not in found._jdf.queryExecution().toString()
+    row = found.first()
+    assert (row.id, row.n, row.stereo_centre_changes, row.stereo_centre_created) == ("a", 5, 1, False)
