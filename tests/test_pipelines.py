@@ -38,3 +38,9 @@ def test_tagging_reads_each_reaction_once(spark, monkeypatch):
     tagged = PL.build_tagged_datasets(rows, props)
     assert stored[0]._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
     assert sorted((r.id, r.dataset) for r in tagged.collect()) == [("a", "autotag"), ("a", "tagged")]
+
+
+def test_stereo_profile_reads_each_reaction_once(spark, sf_tiny):
+    from retroforge.operators.profiles import stereo_source_profile_job
+    plan = stereo_source_profile_job(spark, sf_tiny)._jdf.queryExecution().toString()
+    assert "ArrowEvalPython" not in plan  # the flags are stored before the profile reads them several times
