@@ -244,3 +244,9 @@ def test_stereo_changes_are_added_without_a_join(spark):
     assert "Join" not in found._jdf.queryExecution().toString()
     row = found.first()
     assert (row.id, row.n, row.stereo_centre_changes, row.stereo_centre_created) == ("a", 5, 1, False)
+
+
+def test_bonds_of_a_reaction_are_listed_by_atom():
+    found = ST.read_reactions(["[CH3:1][CH2:2][OH:3]>>[CH2:2]=[O:3]"]).to_pylist()[0]
+    assert found["inputs"][0]["bonds"] == [[{"b": 1, "order": "single"}], [{"b": 2, "order": "single"}], []]
+    assert found["products"][0]["bonds"] == [[{"b": 1, "order": "double"}], []]
