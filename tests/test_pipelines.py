@@ -4,11 +4,14 @@ sizes, and laws of the curated corpus."""
 from __future__ import annotations
 
 import math
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from retroforge.operators.profiles import stereo_source_profile_job
 from retroforge.plans import pipelines as PL
+from retroforge.sources.tables import MOLECULE_PROPS_SCHEMA, RAW_REACTIONS_SCHEMA
 from tests.oracle import assert_same
 
 
@@ -40,7 +43,11 @@ def test_tagging_reads_each_reaction_once(spark, monkeypatch):
     assert sorted((r.id, r.dataset) for r in tagged.collect()) == [("a", "autotag"), ("a", "tagged")]
 
 
-def test_stereo_profile_reads_each_reaction_once(spark, sf_tiny):
-    from retroforge.operators.profiles import stereo_source_profile_job
-    plan = stereo_source_profile_job(spark, sf_tiny)._jdf.queryExecution().toString()
-    assert "ArrowEvalPython" not in plan  # the flags are stored before the profile reads them several times
+def test_stereo_profile_reads_each_reaction_once(spark, tmp_path):
+    text = "[CH3:1][C@H:2]([OH:3])[F:4]>>[CH3:1][C@@H:2]([OH:3])[F:4]"
+    raw = [("a", "one", None, 2001, text, 0.9, None, datetime(2020, 1, 1))]
+    spark.createDataFrame(raw, RAW_REACTIONS_SCHEMA).write.parquet(f"{tmp_path}/raw_reactions.parquet")
+    spark.createDataFrame([], MOLECULE_PROPS_SCHEMA).write.parquet(f"{tmp_path}/molecule_props.parquet")
+    found = stereo_source_profile_job(spark, str(tmp_path))
+    assert "ArrowEvalPython" not in found._jdf.queryExecution().toString()  # flags are stored before the profile reads them twice
+    assert {r.n_stereo for r in found.collect()} == {1}
