@@ -3,6 +3,8 @@ over whole test tables (including the odd rows), plus hand-worked cases."""
 
 from __future__ import annotations
 
+import re
+
 import pyarrow as pa
 import pytest
 
@@ -90,6 +92,21 @@ def test_atom_table_fields(spark):
     assert atoms[("product", 0, 1)].aromatic is True
 
 
+def test_atom_table_of_odd_atoms(spark):
+    # Deliberately misspelt atoms, made up for this test.
+    df = spark.createDataFrame([("odd", "[OH:20(].[:1].[[c].[cH+2:7].[C@@@H].[N:3-].[H].[HH12]>>*"), ("none", None)], "id string, rsmi string")
+    rows = GO.atom_table(df).filter("role = 'reactant'").orderBy("mol").collect()
+    assert [tuple(r)[4:] for r in rows] == [
+        ("O", False, 0, 1, None, None), ("", False, 0, 0, None, 1), ("", False, 0, 0, None, None), ("C", True, 2, 1, None, 7),
+        ("C", False, 0, 0, "@@", None), ("N", False, 0, 0, None, None), ("H", False, 0, 0, None, None), ("H", False, 0, 12, None, None)]
+
+
+def test_atom_table_looks_once_for_symbol_and_map_number(spark):
+    plan = GO.atom_table(_one(spark, "C>>C"))._jdf.queryExecution().optimizedPlan().toString()
+    for pattern in (r"^\[[0-9]*([A-Z][a-z]?|[a-z]|\*)", r":([0-9]+)\]$"):
+        assert len(re.findall(rf"tok#[0-9]+, {re.escape(pattern)}", plan)) == 1
+
+
 def test_malformed_molecule_gives_one_row(spark):
     rows = GO.bond_table(_one(spark, "C(C>>CC")).collect()
     reactant = [r for r in rows if r.role == "reactant"]
