@@ -113,6 +113,12 @@ def test_malformed_molecule_gives_one_row(spark):
     assert len(reactant) == 1 and reactant[0].malformed and reactant[0].atom_a is None
 
 
+def test_bonds_alone_equal_those_of_whole_molecules():
+    texts = ["C1CC1.C(C", "", "C)(C", "c1ccccc1O", "[CH3:1][C:2](=[O:3])/C=C%12.N%12", ".", "1C", "C11"]
+    whole, bonds = ST.read_molecules(texts).to_pylist(), ST.read_molecules(texts, only_bonds=True).to_pylist()
+    assert bonds == [[{name: m[name] for name in ("bonds", "malformed")} for m in molecules] for molecules in whole]
+
+
 def test_molecule_key_ignores_atom_order_and_maps(spark):
     df = spark.createDataFrame([("a", "[CH3:1][CH2:2][OH:3]>>C"), ("b", "[OH:7][CH2:5][CH3:9]>>C")],
                                "id string, rsmi string")
