stereo_checks: look up only the products, in molecules that have a flag

Symptom: stereo_checks writes 260 MB of shuffle data for 0.08 GB of input.
Evidence: Every molecule of every reaction was shuffled by its text to meet all molecule properties (1.39 million rows), although only products decide the two flags that the checks use.
Fix: annotate_molecules can be asked for the product flags alone; it then drops other molecules, and properties without a flag, before the join. The configuration of the checks asks for this.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1404 -> 1466 s, shuffle 2.76 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 46 -> 54 s, peak JVM execution memory of a task 608 -> 377 MB; at 6 GB of input CPU 7522 -> 6984 s, shuffle 17.16 -> 11.21 GB, spill 0.22 -> 0.00 GB, read 3.94 -> 3.94 GB, longest task 41 -> 48 s, peak JVM execution memory of a task 1560 -> 721 MB; with hot keys, at 1 GB of input CPU 1299 -> 1276 s, shuffle 2.76 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 46 -> 48 s, peak JVM execution memory of a task 608 -> 377 MB.

@@ -42,7 +42,7 @@ def molecule_occurrences(df: DataFrame, col: str = "rsmi") -> DataFrame:
                       S.unmap("mapped").alias("smiles"), "mapped")
 
 
-def annotate_molecules(df: DataFrame, props: DataFrame, col: str = "rsmi") -> DataFrame:
+def annotate_molecules(df: DataFrame, props: DataFrame, col: str = "rsmi", only_products: bool = False) -> DataFrame:
     """Roll molecule properties up to each reaction.
 
     ``all_known``: every molecule is in the property table;
@@ -50,8 +50,11 @@ def annotate_molecules(df: DataFrame, props: DataFrame, col: str = "rsmi") -> Da
     some known molecule has an unmapped radical; ``potential_stereo`` and
     ``meso_product``: some known product has the flag (null flags are false);
     ``neutral_reactants``: reactants replaced by their neutral form when known.
+    With ``only_products``, just the two product flags are given, and no other molecule is looked up.
     """
     occ = molecule_occurrences(df, col)
+    if only_products:  # every reaction keeps a row, if only with a null molecule
+        occ, props = occ.filter("field = 2"), props.filter("potential_stereo OR meso")
     p = props.select("smiles", F.lit(True).alias("_known"), "valid", "neutral_smiles",
                      "unmapped_radical", "potential_stereo", "meso")
     j = occ.join(p, on="smiles", how="left")
@@ -67,6 +70,8 @@ def annotate_molecules(df: DataFrame, props: DataFrame, col: str = "rsmi") -> Da
         F.coalesce(F.bool_or(product & F.coalesce("potential_stereo", F.lit(False))), F.lit(False)).alias("potential_stereo"),
         F.coalesce(F.bool_or(product & F.coalesce("meso", F.lit(False))), F.lit(False)).alias("meso_product"),
         F.array_sort(F.collect_list(neutral)).alias("_n"))
+    if only_products:
+        return agg.select("id", "potential_stereo", "meso_product")
     return agg.select("id", "all_known", "reactants_valid", "unmapped_radical", "potential_stereo", "meso_product",
                       F.array_join(F.transform("_n", lambda x: x["s"]), ".").alias("neutral_reactants"))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from retroforge.operators import curation as C
@@ -74,6 +76,24 @@ def test_stereo_checks(spark):
     assert same[0].exceptAll(same[1]).isEmpty() and same[0].count() == 2
 
 
+def test_stereo_checks_look_up_only_products_with_a_flag(spark):
+    props = spark.createDataFrame([("[CH4]", True, None, None, True, None)], PROPS)
+    plan = PL.stereo_checks(reactions(spark, "C>>C").drop("classification"), props)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Filter \(field#[0-9]+ = 2\)", plan)
+    assert re.search(r"Filter .*potential_stereo#[0-9]+ OR meso#[0-9]+", plan)
+
+
+def test_product_flags_alone_equal_those_of_all_molecules(spark):
+    props = spark.createDataFrame([("C", True, None, True, True, None), ("N", False, None, None, None, True), ("O", True, "O", False, None, None),
+                                   ("F", True, None, None, False, False), ("", True, None, None, True, True)], PROPS)
+    rows = spark.createDataFrame([("a", "N>C>[CH4:1].O"), ("b", "O>>C.N"), ("c", "C>N>"), ("d", None), ("e", ""), ("f", "C"), (None, "C>>N"),
+                                  ("same", "C>>F"), ("same", "C>>N"), ("g", "F>>F.S")], "id string, rsmi string")
+    found = M.annotate_molecules(rows, props, only_products=True)
+    whole = M.annotate_molecules(rows, props).select(*found.columns)
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, whole.collect()))
+    assert {r.id for r in found.collect()} == {None, "same", *"abcdefg"}
+
+
 def test_filter_rows_names_what_failed(spark, tmp_path):
     rows = spark.createDataFrame([(1, True, True, 5), (2, False, None, 5), (3, True, True, None)], "id int, a boolean, b boolean, n int")
     path = str(tmp_path / "dropped")
